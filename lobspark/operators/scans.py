@@ -71,15 +71,23 @@ def lead_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  cols: Sequence[str], chunk: Column, suffix: str = "_carried") -> DataFrame:
+                  cols: Sequence[str], chunk: Column, suffix: str = "_carried",
+                  dedup_on: str | None = None) -> DataFrame:
     """Add ``<c><suffix>``: the last non-null value of ``c`` up to and including the
-    current row of the series (an as-of lookup of the latest known value)."""
+    current row of the series (an as-of lookup of the latest known value).
+
+    With ``dedup_on`` (the last ``order`` column), exact copies sharing that value are
+    kept once, inside the same window exchange.
+    """
     df = _with_chunk(df, chunk)
     w = (Window.partitionBy(*keys, _CHUNK).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    src = df
+    if dedup_on:
+        df = _drop_adjacent_copies(df, Window.partitionBy(*keys, _CHUNK).orderBy(*order), dedup_on)
     out = df.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_loc_{c}") for c in cols])
     ordkey = F.struct(*[F.col(o) for o in order])
-    tails = df.groupBy(*keys, _CHUNK).agg(
+    tails = src.groupBy(*keys, _CHUNK).agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordkey)).alias(f"_t_{c}") for c in cols])
     wc = (Window.partitionBy(*keys).orderBy(_CHUNK)
           .rowsBetween(Window.unboundedPreceding, -1))

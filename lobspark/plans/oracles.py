@@ -1,0 +1,7 @@
+"""Index of the DuckDB reference SQL kept beside each query's code."""
+
+from __future__ import annotations
+
+
+def oracle_sql() -> dict[str, str]:
+    return {}
