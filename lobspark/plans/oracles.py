@@ -1,7 +1,9 @@
-"""Index of the DuckDB reference SQL kept beside each query's code."""
+"""Index of the DuckDB reference SQL kept beside the jobs."""
 
 from __future__ import annotations
 
+from lobspark.plans.reference_sql import all_statements
+
 
 def oracle_sql() -> dict[str, str]:
-    return {}
+    return all_statements()
