@@ -23,13 +23,17 @@ The replay is written as data-parallel steps, never as a loop over a series:
 2. ``level_volumes`` -- the floored running sum per (series, side, price), computed
    chunk by chunk (``scans.floored_running_sum``).
 3. ``top_of_book`` -- each level volume is live from its change until the level's next
-   change.  Events are cut into buckets of at most ``bucket_size`` events; a level
+   change.  Events are cut into consecutive buckets of ``bucket_size`` events; a level
    interval is copied into the buckets it spans, and in each bucket only the
    ``depth + bucket_size`` best levels live at the bucket's start can reach the top
    ``depth`` during that bucket (each event changes at most one level).  An equi-join on
    (series, bucket) plus an interval test then yields the candidate levels of every
    event, ranked with a limited window.  No step holds a whole series in one task and
    the join never pairs an event with more than ``2 * (depth + bucket_size)`` levels.
+
+The replayed events and the level intervals are each read by two later steps, so they
+are written once with a reliable ``checkpoint`` (to the session's checkpoint folder)
+rather than recomputed; this also bounds the work lost when an executor goes away.
 """
 
 from __future__ import annotations
@@ -106,8 +110,15 @@ def series_regimes(log: DataFrame) -> DataFrame:
 
 
 def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_SIZE,
-           level_chunk_ns: int = LEVEL_CHUNK_NS) -> Replay:
-    """Run the replay steps up to level volumes."""
+           level_chunk_ns: int = LEVEL_CHUNK_NS, materialize: bool = True) -> Replay:
+    """Run the replay steps up to level volumes.
+
+    With ``materialize`` the replayed events are checkpointed (written once to the
+    session's checkpoint folder) because several later steps read them.
+    """
+    from lobspark.session import checkpoint_root
+    if materialize:
+        checkpoint_root(log.sparkSession)
     typed = _typed(order_events(log))
     valid = typed.filter(F.col("valid"))
     events, last_bucket = scans.bucket_in_series(
@@ -146,6 +157,10 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     w_prev = Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
     ev = ev.withColumn("_open_after", F.coalesce(open_after, F.lit(False))) \
         .withColumn("reused_id", F.col("is_sub") & F.coalesce(F.lag("_open_after").over(w_prev), F.lit(False)))
+    if materialize:
+        # The replayed events feed both the level scan and the final per-event join;
+        # a reliable checkpoint stores them once instead of recomputing the windows.
+        ev = ev.checkpoint(eager=True)
 
     deltas = ev.filter(F.col("is_sub") | F.col("is_open")).select(
         *SERIES, "seq", "event_time", "bucket", "order_id", "event_type",
@@ -157,7 +172,8 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
 
     levels = scans.floored_running_sum(
         deltas, [*SERIES, "side", "price"], list(ORDER), "delta",
-        F.floor(F.col("event_time") / F.lit(level_chunk_ns)), out="volume")
+        F.floor(F.col("event_time") / F.lit(level_chunk_ns)), out="volume",
+        lead_cols=["event_time", "seq", "bucket"], lead_prefix="end_")
 
     return Replay(events=ev, deltas=deltas, levels=levels, last_bucket=last_bucket,
                   regimes=series_regimes(log), typed=typed)
@@ -178,10 +194,7 @@ def level_volumes(log: DataFrame) -> DataFrame:
 
 
 def _intervals(r: Replay, level_chunk_ns: int) -> DataFrame:
-    nxt = scans.lead_in_order(
-        r.levels, [*SERIES, "side", "price"], list(ORDER), ["event_time", "seq", "bucket"],
-        F.floor(F.col("event_time") / F.lit(level_chunk_ns)), prefix="end_")
-    return (nxt.filter(F.col("volume") > 0)
+    return (r.levels.filter(F.col("volume") > 0)
             .join(r.last_bucket, on=list(SERIES), how="left")
             .select(*SERIES, "side", "price", "volume", F.col("bucket").alias("start_b"),
                     F.col("event_time").alias("st_t"), F.col("seq").alias("st_seq"),
@@ -202,7 +215,8 @@ def top_of_book(log: DataFrame, depth: int = LEVELS, bucket_size: int = BUCKET_S
 
 
 def _top_from_replay(r: Replay, depth: int, bucket_size: int, level_chunk_ns: int) -> DataFrame:
-    iv = _intervals(r, level_chunk_ns)
+    # level intervals are read twice (own bucket and carried copies): store them once
+    iv = _intervals(r, level_chunk_ns).checkpoint(eager=True)
     cols = ["symbol", "day_id", "side", "price", "volume", "st_t", "st_seq", "en_t", "en_seq"]
     in_bucket = iv.select(*cols, F.col("start_b").alias("b"))
     carried = (iv.filter(F.col("end_b") > F.col("start_b"))

@@ -49,27 +49,6 @@ def lag_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop("_first", "_ptail", _CHUNK)
 
 
-def lead_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  cols: Sequence[str], chunk: Column, prefix: str = "next_") -> DataFrame:
-    """Add ``next_<c>``: the value of ``c`` on the next row of the series (null on the
-    last row).  The last row of a chunk takes the first row of the next chunk."""
-    df = _with_chunk(df, chunk)
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    out = df.select("*", F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-                    *[F.lead(c).over(w).alias(f"{prefix}{c}") for c in cols])
-    ordkey = F.struct(*[F.col(o) for o in order])
-    heads = (df.groupBy(*keys, _CHUNK)
-             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), ordkey).alias("_head")))
-    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
-    heads = heads.select(*keys, _CHUNK, F.lead("_head").over(wc).alias("_nhead"))
-    joined = out.join(heads, on=[*keys, _CHUNK], how="left")
-    for c in cols:
-        joined = joined.withColumn(
-            f"{prefix}{c}",
-            F.when(F.col("_last"), F.col("_nhead")[c]).otherwise(F.col(f"{prefix}{c}")))
-    return joined.drop("_last", "_nhead", _CHUNK)
-
-
 def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   cols: Sequence[str], chunk: Column, suffix: str = "_carried",
                   dedup_on: str | None = None) -> DataFrame:
@@ -100,29 +79,38 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                        delta: str, chunk: Column, out: str = "volume") -> DataFrame:
+                        delta: str, chunk: Column, out: str = "volume",
+                        lead_cols: Sequence[str] = (), lead_prefix: str = "next_") -> DataFrame:
     """Running sum of ``delta`` that never goes below zero:
     ``v_k = max(0, v_{k-1} + delta_k)``, ``v_0 = 0``.
 
     With ``S`` the plain running sum, ``v_k = S_k - min(0, min_{j<=k} S_j)``.  Both the
     sum and the running minimum are associative, so each chunk is scanned locally and
     shifted by its predecessors' total and minimum, taken from the per-chunk table.
-    Adds ``out`` (volume after the row) and ``<out>_before``.
+    Adds ``out`` (value after the row) and ``<out>_before``.  ``lead_cols`` are also
+    looked up on the next row of the series (``next_<c>``) in the same pass.
     """
     df = _with_chunk(df, chunk)
-    w = (Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    wprev = (Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    local = df.select("*", F.sum(delta).over(w).alias("_s"))
+    wo = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
+    w = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wprev = wo.rowsBetween(Window.unboundedPreceding, -1)
+    local = df.select("*", F.sum(delta).over(w).alias("_s"),
+                      *[F.lead(c).over(wo).alias(f"{lead_prefix}{c}") for c in lead_cols],
+                      *([F.lead(F.lit(1)).over(wo).isNull().alias("_last")] if lead_cols else []))
     local = local.select("*", F.min("_s").over(w).alias("_m"), F.min("_s").over(wprev).alias("_mp"))
-    chunks = local.groupBy(*keys, _CHUNK).agg(F.sum(delta).alias("_tot"), F.min("_s").alias("_cmin"))
-    wp = (Window.partitionBy(*keys).orderBy(_CHUNK)
-          .rowsBetween(Window.unboundedPreceding, -1))
+    ordkey = F.struct(*[F.col(o) for o in order])
+    chunk_aggs = [F.sum(delta).alias("_tot"), F.min("_s").alias("_cmin")]
+    if lead_cols:
+        chunk_aggs.append(F.min_by(F.struct(*[F.col(c) for c in lead_cols]), ordkey).alias("_head"))
+    chunks = local.groupBy(*keys, _CHUNK).agg(*chunk_aggs)
+    wc = Window.partitionBy(*keys).orderBy(_CHUNK)
+    wp = wc.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(wp), F.lit(0)))
-    chunks = chunks.withColumn(
-        "_pmin", F.least(F.lit(0), F.min(F.col("_off") + F.col("_cmin")).over(wp)))
-    joined = local.join(chunks.select(*keys, _CHUNK, "_off", "_pmin"), on=[*keys, _CHUNK], how="left")
+    extra = [F.lead("_head").over(wc).alias("_nhead")] if lead_cols else []
+    chunks = chunks.select(*keys, _CHUNK, "_off",
+                           F.least(F.lit(0), F.min(F.col("_off") + F.col("_cmin")).over(wp)).alias("_pmin"),
+                           *extra)
+    joined = local.join(chunks, on=[*keys, _CHUNK], how="left")
     s_now = F.col("_off") + F.col("_s")
     s_prev = s_now - F.col(delta)
     # least() skips nulls, so the first row of a chunk uses the predecessors' minimum.
@@ -130,7 +118,12 @@ def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     m_prev = F.least(F.col("_pmin"), F.col("_off") + F.col("_mp"))
     joined = joined.withColumn(out, (s_now - m_now).cast("long")) \
         .withColumn(f"{out}_before", (s_prev - m_prev).cast("long"))
-    return joined.drop("_s", "_m", "_mp", "_off", "_pmin", _CHUNK)
+    for c in lead_cols:
+        joined = joined.withColumn(
+            f"{lead_prefix}{c}",
+            F.when(F.col("_last"), F.col("_nhead")[c]).otherwise(F.col(f"{lead_prefix}{c}")))
+    drop = ["_s", "_m", "_mp", "_off", "_pmin", _CHUNK] + (["_last", "_nhead"] if lead_cols else [])
+    return joined.drop(*drop)
 
 
 def _drop_adjacent_copies(df: DataFrame, w: Window, tie_col: str) -> DataFrame:
@@ -166,23 +159,14 @@ def rank_in_series(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: s
 def bucket_in_series(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str,
                      slice_width: int, size: int, out: str = "bucket",
                      dedup: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Cut each series, in (time, tie) order, into consecutive buckets of at most
-    ``size`` rows, numbered densely from 0.
+    """Cut each series, in (time, tie) order, into consecutive buckets of exactly
+    ``size`` rows (the last may be shorter), numbered densely from 0.
 
-    Returns the rows with ``out`` and a per-series table ``(keys, last_bucket)``.
-    With ``dedup``, repeated ``tie_col`` values (exact copies) count once.
+    The position in the series comes from ``rank_in_series`` (slice-local numbering
+    plus slice offsets), so buckets are full whatever the time density.  Returns the
+    rows with ``out`` and a per-series table ``(keys, last_bucket)``.
     """
-    sl = F.floor(F.col(time_col) / F.lit(slice_width))
-    df = _with_chunk(df, sl)
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(time_col, tie_col)
-    if dedup:
-        df = _drop_adjacent_copies(df, w, tie_col)
-    numbered = df.withColumn("_sub", F.floor((F.row_number().over(w) - 1) / F.lit(size)))
-    slices = numbered.groupBy(*keys, _CHUNK).agg((F.max("_sub") + 1).alias("_nsub"))
-    wp = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_base", F.coalesce(F.sum("_nsub").over(wp), F.lit(0)))
-    joined = numbered.join(slices.select(*keys, _CHUNK, "_base"), on=[*keys, _CHUNK], how="left")
-    rows = joined.withColumn(out, (F.col("_base") + F.col("_sub")).cast("long")) \
-        .drop("_sub", "_base", _CHUNK)
-    last = slices.groupBy(*keys).agg((F.sum("_nsub") - 1).cast("long").alias("last_bucket"))
+    ranked = rank_in_series(df, keys, time_col, tie_col, slice_width, out="_pos", dedup=dedup)
+    rows = ranked.withColumn(out, F.floor((F.col("_pos") - 1) / F.lit(size)).cast("long")).drop("_pos")
+    last = rows.groupBy(*keys).agg(F.max(out).alias("last_bucket"))
     return rows, last
