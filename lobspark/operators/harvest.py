@@ -68,8 +68,13 @@ def flatten_depth_payload(polls: DataFrame, depth: int = LEVELS,
                           offset_seconds: int = EXCHANGE_OFFSET_SECONDS) -> DataFrame:
     """One flat depth row per distinct usable poll: ltp, totals, five bid then five ask
     (price, quantity) pairs as sent, and the exchange-local trade date."""
+    return flatten_rows(polls.dropDuplicates(["poll_id"]), depth, offset_seconds)
+
+
+def flatten_rows(polls: DataFrame, depth: int = LEVELS,
+                 offset_seconds: int = EXCHANGE_OFFSET_SECONDS) -> DataFrame:
+    """Row-wise flattening of landed responses (no deduplication), usable on a stream."""
     sym = F.col("symbol")
-    polls = polls.dropDuplicates(["poll_id"])
     staged = polls.select("poll_id", "symbol", "polled_at", payload_outcome(F.col("payload"), sym).alias("_outcome"),
                           _payload_parts(F.col("payload"), sym)[2].alias("_e"))
     e = F.col("_e")

@@ -408,12 +408,8 @@ def ingest_depth_polls(spark: SparkSession, data_dir: str, out_dir: str | None =
     return the ingested rows."""
     rows = harvest.ingest_rows(_polls(spark, data_dir), read_table(spark, data_dir, "instruments"))
     path = _out(spark, out_dir, "depth-csv")
-    staged = scratch_path(spark, "depth-ingest-rows")
-    # materialise once: the same rows feed the CSV files and the returned table
-    files.write_table(rows, staged)
-    back = spark.read.parquet(staged)
-    files.append_depth_csv(back, path)
-    return back.select(*harvest.FLAT_COLUMNS)
+    files.append_depth_csv(rows, path)
+    return files.read_daily_depth_rows(spark, path).select(*harvest.FLAT_COLUMNS)
 
 
 def read_depth_csv(spark: SparkSession, data_dir: str) -> DataFrame:
