@@ -139,8 +139,7 @@ def rebuild_day_files(spark: SparkSession, log: DataFrame, written: DataFrame, o
     pending_log = log.join(F.broadcast(todo), "day_id", "left_semi")
     book = datasets.gate_series(orders.reconstruct_book(pending_log), min_rows)
     files.write_table(book, out_dir, partition_by=("regime", "day_id"), mode="append")
-    back = spark.read.parquet(out_dir)
-    return back.select(*[F.col(c).cast("bigint").alias(c) if c == "day_id" else F.col(c) for c in BOOK_COLUMNS])
+    return files.read_back(spark, out_dir, book).select(*BOOK_COLUMNS)
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +173,7 @@ def rebuild_book_from_depth(spark: SparkSession, data_dir: str, out_dir: str | N
     path = _out(spark, out_dir, "depth-book")
     snaps = depth.depth_to_snapshots(_log(spark, data_dir))
     files.write_table(snaps, path)
-    return spark.read.parquet(path).select(*DEPTH_BOOK_COLUMNS)
+    return files.read_back(spark, path, snaps).select(*DEPTH_BOOK_COLUMNS)
 
 
 # --------------------------------------------------------------------------- day files and datasets
@@ -217,8 +216,7 @@ def merged_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     merged = datasets.with_day_columns(_snaps(spark, data_dir))
     files.write_table(merged, path, partition_by=("regime", "day_id"))
     cols = ["source_file", "row_in_file", "timestamp", "symbol", "day_id", "regime"] + SNAPSHOT_COLUMNS[4:]
-    back = spark.read.parquet(path)
-    return back.select(*[F.col(c).cast("bigint").alias(c) if c == "day_id" else F.col(c) for c in cols])
+    return files.read_back(spark, path, merged).select(*cols)
 
 
 def assemble_training_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -365,8 +363,9 @@ def sanity_check(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if not stats["kept"]:
         raise RuntimeError("no snapshot with a positive mid price: nothing to keep")
     path = _out(spark, out_dir, "clean")
-    files.write_table(snaps.filter(positive("mid_price")), path)
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    clean = snaps.filter(positive("mid_price"))
+    files.write_table(clean, path)
+    return files.read_back(spark, path, clean).select(*SNAPSHOT_COLUMNS)
 
 
 def middle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,3 +433,15 @@ def harvest_spread_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.harvest_gap_report(_harvested(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- modelling
+
+def lob_price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per regime: train a next-mid-move classifier on TRAIN days, apply it to TEST
+    days and report held-out accuracy against the majority-label baseline."""
+    from lobspark.operators import model
+    snaps, catalog, assignment = _assignment(spark, data_dir)
+    regimes = sorted(r["regime"] for r in assignment.select("regime").distinct().collect())
+    _, evaluation = model.train_and_apply(model.labelled_features(snaps), assignment, regimes)
+    return evaluation

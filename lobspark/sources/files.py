@@ -33,6 +33,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     w.parquet(path)
 
 
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a folder written from ``like`` with ``like``'s schema, so a run that wrote
+    no rows still returns an empty table of the right shape."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def written_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows and on-disk size in MiB of a written Parquet folder, per partition columns
     ``by``.  Sizes come from the files' metadata (distinct files), rows from a
