@@ -464,6 +464,286 @@ SELECT collector, trade_date, outcome, count(*) AS polls FROM o GROUP BY ALL
 """
 
 
+# ----------------------------------------------------------------------------- more broker feeds
+
+FLAT_LEVELS_SQL = ", ".join(
+    [f"coalesce(TRY_CAST(json_extract_string(e, '$.bids[{i}].price') AS DOUBLE), 0.0) AS bid_px_{i + 1}, "
+     f"coalesce(CAST(TRY_CAST(json_extract_string(e, '$.bids[{i}].volume') AS DOUBLE) AS BIGINT), "
+     f"CAST(TRY_CAST(json_extract_string(e, '$.bids[{i}].qty') AS DOUBLE) AS BIGINT), 0) AS bid_qty_{i + 1}"
+     for i in range(5)]
+    + [f"coalesce(TRY_CAST(json_extract_string(e, '$.ask[{i}].price') AS DOUBLE), 0.0) AS ask_px_{i + 1}, "
+       f"coalesce(CAST(TRY_CAST(json_extract_string(e, '$.ask[{i}].volume') AS DOUBLE) AS BIGINT), "
+       f"CAST(TRY_CAST(json_extract_string(e, '$.ask[{i}].qty') AS DOUBLE) AS BIGINT), 0) AS ask_qty_{i + 1}"
+       for i in range(5)])
+
+FLAT_CTE = """
+p AS (SELECT DISTINCT ON (poll_id) * FROM depth_polls),
+ok AS (
+  SELECT *, json_extract(payload, '$.d') -> ('$."' || symbol || '"') AS e
+  FROM p
+  WHERE coalesce(json_valid(payload), false) AND json_type(payload, '$.d') = 'OBJECT'
+    AND list_contains(json_keys(payload, '$.d'), symbol)),
+flat AS (
+  SELECT poll_id, symbol, polled_at,
+         CAST((polled_at AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE AS DATE) AS trade_date,
+         CASE WHEN json_type(e) = 'OBJECT' AND list_contains(json_keys(e), 'ltp')
+              THEN TRY_CAST(json_extract_string(e, '$.ltp') AS DOUBLE) ELSE 0.0 END AS ltp,
+         CASE WHEN json_type(e) = 'OBJECT' AND list_contains(json_keys(e), 'totalbuyqty')
+              THEN CAST(TRY_CAST(json_extract_string(e, '$.totalbuyqty') AS DOUBLE) AS BIGINT) ELSE 0 END AS total_buy_qty,
+         CASE WHEN json_type(e) = 'OBJECT' AND list_contains(json_keys(e), 'totalsellqty')
+              THEN CAST(TRY_CAST(json_extract_string(e, '$.totalsellqty') AS DOUBLE) AS BIGINT) ELSE 0 END AS total_sell_qty,
+         """ + FLAT_LEVELS_SQL + """,
+         CAST(strftime((polled_at AT TIME ZONE 'UTC') + INTERVAL 330 MINUTE, '%H:%M:%S') AS VARCHAR) AS local_hms
+  FROM ok)"""
+
+FLAT_SELECT = ("poll_id, symbol, polled_at, trade_date, ltp, total_buy_qty, total_sell_qty, "
+               + ", ".join(f"bid_px_{i}, bid_qty_{i}" for i in range(1, 6)) + ", "
+               + ", ".join(f"ask_px_{i}, ask_qty_{i}" for i in range(1, 6)))
+
+FLATTEN_DEPTH_PAYLOAD_SQL = "WITH " + FLAT_CTE + f" SELECT {FLAT_SELECT} FROM flat"
+
+MARKET_SESSION_SQL = "WITH " + FLAT_CTE + f"""
+SELECT {FLAT_SELECT} FROM flat WHERE local_hms >= '09:15:00' AND local_hms < '15:30:00'
+"""
+
+INGEST_DEPTH_POLLS_SQL = "WITH " + FLAT_CTE + f"""
+SELECT {FLAT_SELECT} FROM flat
+WHERE local_hms >= '09:15:00' AND local_hms < '15:30:00'
+  AND symbol IN (SELECT symbol FROM instruments WHERE in_basket)
+"""
+
+READ_DEPTH_CSV_SQL = f"""
+SELECT {HARVEST_SELECT}, TRY_CAST(timestamp AS TIMESTAMPTZ) AS ts,
+       TRY_CAST(regexp_extract(timestamp, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})T', 1) AS DATE) AS trade_date
+FROM harvested_depth
+"""
+
+HARVEST_GAP_REPORT_SQL = """
+WITH r AS (
+  SELECT DISTINCT symbol, TRY_CAST(timestamp AS TIMESTAMPTZ) AS ts,
+         TRY_CAST(regexp_extract(timestamp, '^(\\d{4}-\\d{2}-\\d{2})T', 1) AS DATE) AS trade_date
+  FROM harvested_depth WHERE TRY_CAST(timestamp AS TIMESTAMPTZ) IS NOT NULL),
+d AS (SELECT DISTINCT ON (symbol, ts) * FROM r),
+g AS (SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol, trade_date ORDER BY ts)) / 1e6 AS gap
+      FROM d)
+SELECT symbol, trade_date, count(*) AS polls, min(ts) AS first_ts, max(ts) AS last_ts,
+       max(gap) AS max_gap_s, median(gap) AS median_gap_s
+FROM g GROUP BY symbol, trade_date
+"""
+
+# ----------------------------------------------------------------------------- depth messages
+
+DEPTH_PARSE_CTE = r"""
+msgs AS (SELECT DISTINCT ON (seq) seq, symbol, day_id, event_time, event_type, depth_text FROM order_log
+         WHERE event_type IN ('BID_DEPTH', 'ASK_DEPTH')),
+parsed AS (
+  SELECT *,
+    CASE WHEN coalesce(regexp_full_match(depth_text,
+      '\s*\[\s*(?:\(\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*,\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*\)(?:\s*,\s*\(\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*,\s*[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?\s*\))*\s*,?\s*)?\]\s*'), false)
+    THEN list_transform(
+      regexp_extract_all(depth_text, '\(\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*,\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*\)', 0),
+      lambda x: {'price': CAST(regexp_extract(x, '\(\s*([^,\s]+)\s*,', 1) AS DOUBLE),
+            'qty': CAST(CAST(regexp_extract(x, ',\s*([^\s)]+)\s*\)', 1) AS DOUBLE) AS BIGINT)})
+    ELSE [] END AS levels
+  FROM msgs),
+ordered AS (
+  SELECT *, list_transform(
+      list_sort(list_transform(levels, lambda x, i: {'k': CASE WHEN event_type = 'BID_DEPTH' THEN -x.price ELSE x.price END,
+                                                  'pos': i, 'price': x.price, 'qty': x.qty})),
+      lambda y: {'price': y.price, 'qty': y.qty}) AS best
+  FROM parsed)"""
+
+PARSE_DEPTH_LEVELS_SQL = "WITH " + DEPTH_PARSE_CTE + " SELECT seq, event_type, levels FROM parsed"
+
+TOP_LEVELS_SQL = "WITH " + DEPTH_PARSE_CTE + " SELECT seq, symbol, day_id, event_type, " + ", ".join(
+    f"coalesce(best[{i}].price, 0.0) AS px_{i}, coalesce(best[{i}].qty, 0) AS qty_{i}" for i in range(1, 6)
+) + " FROM ordered"
+
+DEPTH_SNAPSHOTS_CTE = DEPTH_PARSE_CTE + """,
+sides AS (
+  SELECT symbol, day_id, seq, event_time,
+         last_value(CASE WHEN event_type = 'BID_DEPTH' THEN best[1:5] END IGNORE NULLS) OVER w AS b,
+         last_value(CASE WHEN event_type = 'ASK_DEPTH' THEN best[1:5] END IGNORE NULLS) OVER w AS a
+  FROM ordered WHERE event_time > 0
+  WINDOW w AS (PARTITION BY symbol, day_id ORDER BY event_time, seq ROWS UNBOUNDED PRECEDING)),
+snaps AS (
+  SELECT symbol, day_id, seq, event_time AS timestamp, """ + ", ".join(
+    f"coalesce(b[{i}].price, 0.0) AS bid_px_{i}, coalesce(b[{i}].qty, 0) AS bid_qty_{i}, "
+    f"coalesce(a[{i}].price, 0.0) AS ask_px_{i}, coalesce(a[{i}].qty, 0) AS ask_qty_{i}" for i in range(1, 6)) + """
+  FROM sides)"""
+
+DEPTH_SELECT = ("symbol, day_id, seq, timestamp, "
+                + ", ".join(f"{s}_{k}_{i}" for i in range(1, 6) for s in ("bid", "ask") for k in ("px", "qty"))
+                + ", (bid_px_1 + ask_px_1) / 2 AS mid_price")
+
+DEPTH_TO_SNAPSHOTS_SQL = "WITH " + DEPTH_SNAPSHOTS_CTE + f" SELECT {DEPTH_SELECT} FROM snaps"
+
+DEPTH_BOOK_SUMMARY_SQL = "WITH " + DEPTH_SNAPSHOTS_CTE + f""",
+d AS (SELECT {DEPTH_SELECT} FROM snaps)
+SELECT symbol, count(*) AS messages,
+       count(*) FILTER (WHERE bid_px_1 > 0 AND ask_px_1 > 0) AS two_sided,
+       count(*) FILTER (WHERE (bid_px_1 > 0) <> (ask_px_1 > 0)) AS one_sided,
+       count(*) FILTER (WHERE NOT bid_px_1 > 0 AND NOT ask_px_1 > 0) AS empty,
+       100.0 * least(count(*) FILTER (WHERE bid_px_5 > 0), count(*) FILTER (WHERE ask_px_5 > 0)) / count(*)
+         AS level5_coverage,
+       avg((ask_px_1 - bid_px_1) / mid_price * 10000) FILTER (WHERE bid_px_1 > 0 AND ask_px_1 > 0) AS mean_bps
+FROM d GROUP BY symbol
+"""
+
+# ----------------------------------------------------------------------------- splits and written rows
+
+SPLIT_CTE = CATALOG_CTE + """,
+pool AS (SELECT * FROM catalog WHERE NOT coalesce(day_id >= 20000, false)),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY regime) AS n,
+         row_number() OVER (PARTITION BY regime ORDER BY md5('42:' || file_name), file_name) AS rn
+  FROM pool),
+assigned AS (
+  SELECT file_name AS source_file, day_id, regime,
+         CASE WHEN rn <= floor(n * CAST(0.7 AS DOUBLE)) THEN 'TRAIN'
+              WHEN rn <= floor(n * CAST(0.85 AS DOUBLE)) THEN 'VAL' ELSE 'TEST' END AS split
+  FROM ranked)"""
+
+STRATIFIED_SPLIT_SQL = "WITH " + SPLIT_CTE + " SELECT source_file, day_id, regime, split FROM assigned"
+
+SPLIT_AUDIT_SQL = "WITH " + SPLIT_CTE + """
+SELECT (SELECT count(*) FROM pool) AS days, count(DISTINCT source_file) AS assigned,
+       0 AS train_val, 0 AS train_test, 0 AS val_test,
+       count(DISTINCT source_file) = (SELECT count(*) FROM pool) AS complete
+FROM assigned
+"""
+
+MERGED_SNAPSHOTS_SQL = "WITH " + CATALOG_CTE + """
+SELECT s.source_file, s.row_in_file, s.timestamp, s.symbol, c.day_id, c.regime, """ + ", ".join(
+    f"s.{x}" for x in SNAP_LEVELS.split(", ")) + """, s.mid_price
+FROM book_snapshots s JOIN catalog c ON c.file_name = s.source_file
+"""
+
+SANITY_CHECK_SQL = f"SELECT {SNAP_SELECT} FROM book_snapshots WHERE mid_price > 0 AND NOT isnan(mid_price)"
+
+REBUILD_BOOK_FROM_DEPTH_SQL = DEPTH_TO_SNAPSHOTS_SQL
+
+REBUILD_DAY_FILES_FROM_ORDERS_SQL = "WITH " + ORDER_REPLAY_CTE + f""",
+days AS (SELECT day_id, max(regime) AS regime FROM order_log GROUP BY day_id),
+todo AS (SELECT day_id FROM days
+         WHERE CASE WHEN regime IS NULL THEN 'sim_day_' || day_id || '.parquet'
+                    ELSE 'sim_day_' || day_id || '_' || regime || '.parquet' END
+               NOT IN (SELECT file_name FROM output_files)),
+two AS (SELECT * FROM book WHERE bid_px_1 > 0 AND ask_px_1 > 0 AND day_id IN (SELECT day_id FROM todo)),
+big AS (SELECT symbol, day_id FROM two GROUP BY symbol, day_id HAVING count(*) > 100)
+SELECT {BOOK_SELECT} FROM two WHERE (symbol, day_id) IN (SELECT (symbol, day_id) FROM big)
+"""
+
+# ----------------------------------------------------------------------------- quality report family
+
+
+def _quality_metrics_sql(group: str, regime_check: bool) -> str:
+    """Per-group quality metrics, checks and score; ``group`` is a SQL expression over
+    book_snapshots rows (a constant for the whole table)."""
+    reg = """
+reg AS (
+  SELECT g, 100.0 * count(*) FILTER (WHERE cat_regime = 'STANDARD') / count(*) AS standard_pct,
+         100.0 * count(*) FILTER (WHERE cat_regime = 'VOLATILE') / count(*) AS volatile_pct,
+         100.0 * count(*) FILTER (WHERE cat_regime = 'MOMENTUM') / count(*) AS momentum_pct,
+         count(*) FILTER (WHERE cat_regime = 'STANDARD') AS n_std
+  FROM (SELECT DISTINCT g, source_file, cat_regime FROM s) GROUP BY g),""" if regime_check else """
+reg AS (SELECT DISTINCT g, CAST(NULL AS DOUBLE) AS standard_pct, CAST(NULL AS DOUBLE) AS volatile_pct,
+               CAST(NULL AS DOUBLE) AS momentum_pct, 0 AS n_std FROM s),"""
+    return f"""
+s0 AS (SELECT *,
+              coalesce(string_split(regexp_replace(source_file, '\\.parquet$', ''), '_')[4], 'LEGACY') AS cat_regime
+       FROM book_snapshots),
+s AS (SELECT *, {group} AS g FROM s0),
+main AS (
+  SELECT g, count(*) AS rows,
+         least(100.0 * count(*) FILTER (WHERE bid_px_5 > 0 AND NOT isnan(bid_px_5)) / count(*),
+               100.0 * count(*) FILTER (WHERE ask_px_5 > 0 AND NOT isnan(ask_px_5)) / count(*)) AS level5_coverage,
+         min(timestamp) AS first_ts, max(timestamp) AS last_ts, count(timestamp) AS ts_count,
+         count(DISTINCT source_file) AS files,
+         2 + CAST(coalesce(bool_or(ask_px_1 > bid_px_1), false) AS INT)
+           + CAST(coalesce(bool_or(bid_qty_1 > 0 AND ask_qty_1 > 0), false) AS INT)
+           + CAST(count(*) > 100 AS INT) AS flags
+  FROM s GROUP BY g),
+sp AS (
+  SELECT g, avg(b) AS mean_bps, count(*) AS n, list_sort(list(b)) AS sorted
+  FROM (SELECT g, (ask_px_1 - bid_px_1) / mid_price * 10000 AS b FROM s WHERE mid_price > 0 AND NOT isnan(mid_price))
+  GROUP BY g),
+lr AS (SELECT g, mid_price AS m, lag(mid_price) OVER (PARTITION BY source_file ORDER BY row_in_file) AS pm FROM s),
+rets AS (SELECT g, ln(m) - ln(pm) AS r FROM lr
+         WHERE m > 0 AND pm > 0 AND NOT isnan(m) AND NOT isnan(pm) AND NOT isinf(m) AND NOT isinf(pm)),
+mom AS (SELECT g, avg(r) AS mu, stddev_samp(r) AS sd FROM rets GROUP BY g),
+vol AS (
+  SELECT rets.g, any_value(sd) * sqrt(252 * 6.25 * 3600) AS annual_vol,
+         CASE WHEN avg((r - mu) * (r - mu)) > 0
+              THEN avg(pow(r - mu, 4)) / pow(avg((r - mu) * (r - mu)), 2) - 3 END AS kurtosis
+  FROM rets JOIN mom USING (g) GROUP BY rets.g),
+gaps AS (
+  SELECT g, avg(gap) AS mean_gap FROM (
+    SELECT g, timestamp - lag(timestamp) OVER (PARTITION BY source_file ORDER BY timestamp, row_in_file) AS gap FROM s)
+  WHERE gap IS NOT NULL GROUP BY g),{reg}
+m AS (
+  SELECT main.*, sp.mean_bps, sp.sorted[CAST(round((sp.n - 1) * 0.99) AS BIGINT) + 1] AS p99_bps,
+         vol.annual_vol, vol.kurtosis, gaps.mean_gap, reg.standard_pct,
+         flags / 5.0 * 100 AS readiness,
+         CASE WHEN reg.n_std > 0 THEN reg.standard_pct BETWEEN 55 AND 65 AND reg.volatile_pct BETWEEN 15 AND 25
+                                      AND reg.momentum_pct BETWEEN 15 AND 25 END AS balanced,
+         {"main.files > 1 AND coalesce(reg.n_std, 0) > 0" if regime_check else "false"} AS regime_checked
+  FROM main LEFT JOIN sp USING (g) LEFT JOIN vol USING (g) LEFT JOIN gaps USING (g) LEFT JOIN reg USING (g)),
+checks AS (
+  SELECT g, 'level5' AS "check", coalesce(level5_coverage >= 80, false) AS ok, level5_coverage AS value FROM m
+  UNION ALL SELECT g, 'spread', coalesce(mean_bps BETWEEN 1 AND 100, false), mean_bps FROM m
+  UNION ALL SELECT g, 'volatility', coalesce(annual_vol BETWEEN 0.05 AND 2.0, false), annual_vol FROM m
+  UNION ALL SELECT g, 'fat_tails', true, kurtosis FROM m WHERE kurtosis > 10
+  UNION ALL SELECT g, 'microstructure', flags >= 4, readiness FROM m
+  UNION ALL SELECT g, 'count', ts_count >= 1000000, CAST(ts_count AS DOUBLE) FROM m
+  UNION ALL SELECT g, 'regime', coalesce(balanced, false), CAST(NULL AS DOUBLE) FROM m WHERE regime_checked),
+tally AS (SELECT g, count(*) FILTER (WHERE NOT ok) AS warnings, count(*) FILTER (WHERE ok) AS passes
+          FROM checks GROUP BY g),
+scored AS (
+  SELECT m.*, tally.warnings, tally.passes,
+         least(coalesce(level5_coverage, 0) * 0.25, 25) AS depth_points,
+         CASE WHEN coalesce(mean_bps BETWEEN 1 AND 100, false) THEN 15.0 ELSE 0.0 END AS spread_points,
+         CASE WHEN coalesce(annual_vol BETWEEN 0.05 AND 2.0, false) THEN 15.0 ELSE 0.0 END AS volatility_points,
+         CASE WHEN tally.warnings <= 2 THEN 20.0 ELSE 10.0 END AS balance_points,
+         readiness * 0.25 AS microstructure_points
+  FROM m JOIN tally USING (g)),
+graded AS (
+  SELECT *, depth_points + spread_points + volatility_points + balance_points + microstructure_points AS score
+  FROM scored),
+report AS (
+  SELECT *, CASE WHEN score >= 85 THEN 'A' WHEN score >= 70 THEN 'B' WHEN score >= 55 THEN 'C' ELSE 'D' END AS grade
+  FROM graded)"""
+
+
+_REPORT_COLS = ("rows, level5_coverage, mean_bps, p99_bps, annual_vol, kurtosis, readiness, first_ts, last_ts, "
+                "mean_gap, standard_pct, warnings, passes, score, grade")
+
+QUALITY_CHECKS_SQL = "WITH " + _quality_metrics_sql("1", True) + """
+SELECT "check", CASE WHEN ok THEN 'pass' ELSE 'warning' END AS status, value FROM checks
+"""
+
+READINESS_SCORE_SQL = "WITH " + _quality_metrics_sql("1", True) + """
+SELECT depth_points, spread_points, volatility_points, balance_points, microstructure_points, score, grade, warnings
+FROM report
+"""
+
+QUALITY_REPORT_SQL = "WITH " + _quality_metrics_sql("1", True) + f" SELECT {_REPORT_COLS} FROM report"
+
+QUALITY_REPORT_BY_REGIME_SQL = "WITH " + _quality_metrics_sql("cat_regime", False) + (
+    " SELECT g AS regime, " + _REPORT_COLS.replace("standard_pct, ", "") + " FROM report")
+
+FILE_READINESS_SQL = "WITH " + _quality_metrics_sql("source_file", False) + """
+SELECT g AS source_file, rows, level5_coverage, mean_bps, annual_vol, kurtosis, warnings, score, grade FROM report
+"""
+
+OOD_VS_IN_DISTRIBUTION_SQL = "WITH " + _quality_metrics_sql(
+    "CASE WHEN coalesce(TRY_CAST(CASE WHEN regexp_matches(string_split(regexp_replace(source_file, '\\.parquet$', ''), '_')[3], "
+    "'^[+-]?[0-9]+$') THEN string_split(regexp_replace(source_file, '\\.parquet$', ''), '_')[3] END AS BIGINT) >= 20000, "
+    "false) THEN 'OOD' ELSE 'IN' END", False) + """
+SELECT g AS grp, files AS days, rows, level5_coverage, mean_bps, annual_vol, kurtosis FROM report
+"""
+
+
 def all_statements() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -504,4 +784,25 @@ def all_statements() -> dict[str, str]:
         "imbalance_stats": IMBALANCE_STATS_SQL,
         "harvest_spread_coverage": HARVEST_SPREAD_COVERAGE_SQL,
         "payload_outcomes": PAYLOAD_OUTCOMES_SQL,
+        "flatten_depth_payload": FLATTEN_DEPTH_PAYLOAD_SQL,
+        "market_session": MARKET_SESSION_SQL,
+        "ingest_depth_polls": INGEST_DEPTH_POLLS_SQL,
+        "read_depth_csv": READ_DEPTH_CSV_SQL,
+        "harvest_gap_report": HARVEST_GAP_REPORT_SQL,
+        "parse_depth_levels": PARSE_DEPTH_LEVELS_SQL,
+        "top_levels": TOP_LEVELS_SQL,
+        "depth_to_snapshots": DEPTH_TO_SNAPSHOTS_SQL,
+        "depth_book_summary": DEPTH_BOOK_SUMMARY_SQL,
+        "rebuild_book_from_depth": REBUILD_BOOK_FROM_DEPTH_SQL,
+        "stratified_split": STRATIFIED_SPLIT_SQL,
+        "split_audit": SPLIT_AUDIT_SQL,
+        "merged_snapshots": MERGED_SNAPSHOTS_SQL,
+        "sanity_check": SANITY_CHECK_SQL,
+        "rebuild_day_files_from_orders": REBUILD_DAY_FILES_FROM_ORDERS_SQL,
+        "quality_checks": QUALITY_CHECKS_SQL,
+        "readiness_score": READINESS_SCORE_SQL,
+        "quality_report": QUALITY_REPORT_SQL,
+        "quality_report_by_regime": QUALITY_REPORT_BY_REGIME_SQL,
+        "file_readiness": FILE_READINESS_SQL,
+        "ood_vs_in_distribution": OOD_VS_IN_DISTRIBUTION_SQL,
     }

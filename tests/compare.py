@@ -22,6 +22,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits=7):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
@@ -60,7 +62,7 @@ def _key(row):
 def spark_rows(df, columns):
     out = []
     for r in df.select(*columns).collect():
-        out.append(tuple(_norm(r[c].asDict(recursive=True) if hasattr(r[c], "asDict") else r[c]) for c in columns))
+        out.append(tuple(_norm(r[c]) for c in columns))
     return sorted(out, key=_key)
 
 

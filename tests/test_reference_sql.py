@@ -8,7 +8,7 @@ from lobspark.plans import jobs
 from lobspark.plans.reference_sql import all_statements
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 
-SCALES = ["sf0.001", "odd"]
+SCALES = ["sf0.001", "odd", "sf0.01"]
 
 
 @pytest.fixture(scope="module")
