@@ -265,42 +265,55 @@ def quality_metrics(df: DataFrame, by: Sequence[str] = (), catalog_regime: Colum
                     regime_check: bool = True) -> DataFrame:
     """All metrics the checks and score need, one row per group.
 
-    ``catalog_regime`` is the regime expression of a file (from its name); when given
-    with ``regime_check`` the regime shares of the group's files are added.
+    The snapshot table is read in four passes: a two-level aggregate (per file, then
+    per group) for counts, coverage, time span, readiness flags, mean spread and the
+    regime shares of the group's files; a value-count pass for the p99 spread; and
+    one ordered pass each for returns and gaps.  ``catalog_regime`` is the regime
+    expression of a file (from its name); with ``regime_check`` the regime shares are
+    checked against their bands.
     """
     d, keys = _keys(df, by)
-    n = F.count(F.lit(1))
     cols = set(df.columns)
-    spread_flag = F.bool_or(F.coalesce(F.col("ask_px_1") > F.col("bid_px_1"), F.lit(False)))
-    imb_flag = F.bool_or(F.coalesce((F.col("bid_qty_1") > 0) & (F.col("ask_qty_1") > 0), F.lit(False)))
     basic = all(c in cols for c in BASIC_COLUMNS)
     depth = all(c in cols for c in level_columns())
-    main = d.groupBy(*keys).agg(
-        n.alias("rows"), *level5_coverage_agg(),
-        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-        F.count("timestamp").alias("ts_count"),
-        F.count_distinct(FILE).alias("files"),
-        F.coalesce(spread_flag, F.lit(False)).alias("f_spread"),
-        F.coalesce(imb_flag, F.lit(False)).alias("f_imbalance"))
+    quoted = positive("mid_price")
+    bps = F.when(quoted, spread_bps())
+    per_file = d.groupBy(*keys, FILE).agg(
+        F.count(F.lit(1)).alias("_n"),
+        count_if(positive(f"bid_px_{LEVELS}")).alias("_b5"), count_if(positive(f"ask_px_{LEVELS}")).alias("_a5"),
+        F.min("timestamp").alias("_t0"), F.max("timestamp").alias("_t1"), F.count("timestamp").alias("_tn"),
+        F.coalesce(F.bool_or(F.coalesce(F.col("ask_px_1") > F.col("bid_px_1"), F.lit(False))), F.lit(False)).alias("_fs"),
+        F.coalesce(F.bool_or(F.coalesce((F.col("bid_qty_1") > 0) & (F.col("ask_qty_1") > 0), F.lit(False))),
+                   F.lit(False)).alias("_fi"),
+        F.sum(bps).alias("_bps_sum"), F.count(bps).alias("_bps_n"))
+    regime = catalog_regime if catalog_regime is not None else F.lit(None).cast("string")
+    per_file = per_file.withColumn("_regime", regime)
+    n = F.sum("_n")
+    main = per_file.groupBy(*keys).agg(
+        n.alias("rows"),
+        F.least(pct(F.sum("_b5"), n), pct(F.sum("_a5"), n)).alias("level5_coverage"),
+        F.min("_t0").alias("first_ts"), F.max("_t1").alias("last_ts"), F.sum("_tn").alias("ts_count"),
+        F.count(F.lit(1)).alias("files"),
+        F.bool_or("_fs").alias("f_spread"), F.bool_or("_fi").alias("f_imbalance"),
+        F.try_divide(F.sum("_bps_sum"), F.sum("_bps_n")).alias("mean_bps"),
+        *regime_balance_agg(F.col("_regime")))
     flags = (F.lit(int(basic)) + F.lit(int(depth)) + F.col("f_spread").cast("int")
              + F.col("f_imbalance").cast("int") + (F.col("rows") > 100).cast("int"))
     main = main.withColumn("flags", flags).withColumn("readiness", flags.cast("double") / 5.0 * 100.0)
 
-    sp = spread_stats(df, by)
+    sp = d.filter(quoted).select(*keys, spread_bps().alias("spread_bps"))
+    p99 = value_quantiles(sp, keys, "spread_bps", {"p99_bps": (0.99, "nearest")})
     vol = volatility_stats(df, by)
+    vol, _ = _keys(vol, by) if not by else (vol, keys)
     gaps = time_gaps(df, keep=by)
     gaps, _ = _keys(gaps, by)
     g = gaps.groupBy(*keys).agg(F.avg("gap_ns").alias("mean_gap"))
-    sp, _ = _keys(sp, by) if not by else (sp, keys)
-    vol, _ = _keys(vol, by) if not by else (vol, keys)
-    out = (main.join(sp.select(*keys, "mean_bps", "p99_bps"), keys, "left")
+    out = (main.join(p99, keys, "left")
            .join(vol.select(*keys, "annual_vol", "kurtosis"), keys, "left")
            .join(g, keys, "left"))
     if catalog_regime is not None and regime_check:
-        files = d.select(*keys, FILE).distinct().withColumn("_regime", catalog_regime)
-        reg = files.groupBy(*keys).agg(*regime_balance_agg(F.col("_regime")))
-        out = out.join(reg.select(*keys, "standard_pct", "balanced"), keys, "left") \
-            .withColumn("regime_checked", (F.col("files") > 1) & F.coalesce(F.col("standard_pct") > 0, F.lit(False)))
+        out = out.withColumn("regime_checked",
+                             (F.col("files") > 1) & F.coalesce(F.col("standard_pct") > 0, F.lit(False)))
     else:
         out = out.withColumn("standard_pct", F.lit(None).cast("double")) \
             .withColumn("balanced", F.lit(None).cast("boolean")) \
