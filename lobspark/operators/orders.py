@@ -31,8 +31,8 @@ The replay is written as data-parallel steps, never as a loop over a series:
    event, ranked with a limited window.  No step holds a whole series in one task and
    the join never pairs an event with more than ``2 * (depth + bucket_size)`` levels.
 
-The replayed events and the level intervals are each read by two later steps, so they
-are written once with a reliable ``checkpoint`` (to the session's checkpoint folder)
+The bucketed events are read by two later steps (the order windows and the final
+join), so they are written once as a Parquet table in the session's checkpoint folder
 rather than recomputed; this also bounds the work lost when an executor goes away.
 """
 
@@ -45,6 +45,7 @@ from pyspark.sql import functions as F
 
 from lobspark.functions.columns import LEVELS, BOOK_COLUMNS, finite_positive, guarded_mid, positive
 from lobspark.operators import scans
+from lobspark.session import materialize as write_and_read
 
 ORDER_TYPES = ("ORDER_SUBMITTED", "ORDER_CANCELLED", "ORDER_EXECUTED")
 SUBMITTED = "ORDER_SUBMITTED"
@@ -113,16 +114,18 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
            level_chunk_ns: int = LEVEL_CHUNK_NS, materialize: bool = True) -> Replay:
     """Run the replay steps up to level volumes.
 
-    With ``materialize`` the replayed events are checkpointed (written once to the
-    session's checkpoint folder) because several later steps read them.
+    With ``materialize`` the bucketed events are written once to the session's
+    checkpoint folder because several later steps read them.
     """
-    from lobspark.session import checkpoint_root
-    if materialize:
-        checkpoint_root(log.sparkSession)
     typed = _typed(order_events(log))
     valid = typed.filter(F.col("valid"))
     events, last_bucket = scans.bucket_in_series(
         valid, SERIES, "event_time", "seq", slice_ns, bucket_size, out="bucket", dedup=True)
+    if materialize:
+        # The bucketed events feed both the order windows (and through them the level
+        # scan) and the final per-event join; they are written once to the shared
+        # checkpoint folder instead of recomputing the numbering for each branch.
+        events = write_and_read(events, "replay-events")
 
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
     w_id = (Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
@@ -157,10 +160,6 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     w_prev = Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
     ev = ev.withColumn("_open_after", F.coalesce(open_after, F.lit(False))) \
         .withColumn("reused_id", F.col("is_sub") & F.coalesce(F.lag("_open_after").over(w_prev), F.lit(False)))
-    if materialize:
-        # The replayed events feed both the level scan and the final per-event join;
-        # a reliable checkpoint stores them once instead of recomputing the windows.
-        ev = ev.checkpoint(eager=True)
 
     deltas = ev.filter(F.col("is_sub") | F.col("is_open")).select(
         *SERIES, "seq", "event_time", "bucket", "order_id", "event_type",
@@ -215,16 +214,17 @@ def top_of_book(log: DataFrame, depth: int = LEVELS, bucket_size: int = BUCKET_S
 
 
 def _top_from_replay(r: Replay, depth: int, bucket_size: int, level_chunk_ns: int) -> DataFrame:
-    # level intervals are read twice (own bucket and carried copies): store them once
-    iv = _intervals(r, level_chunk_ns).checkpoint(eager=True)
+    iv = _intervals(r, level_chunk_ns)
     cols = ["symbol", "day_id", "side", "price", "volume", "st_t", "st_seq", "en_t", "en_seq"]
-    in_bucket = iv.select(*cols, F.col("start_b").alias("b"))
-    carried = (iv.filter(F.col("end_b") > F.col("start_b"))
-               .select(*cols, F.explode(F.sequence(F.col("start_b") + 1, F.col("end_b"))).alias("b")))
-    w_rank = Window.partitionBy(*SERIES, "b", "side").orderBy(_best_first_key())
-    carried = (carried.withColumn("_r", F.row_number().over(w_rank))
-               .filter(F.col("_r") <= depth + bucket_size).drop("_r"))
-    cands = in_bucket.unionByName(carried).alias("c")
+    # One pass: each interval in its own bucket plus a copy in every later bucket it
+    # spans; among the copies (live at a bucket's start) only the best
+    # ``depth + bucket_size`` per side can reach the top ``depth`` in that bucket.
+    spans = iv.select(*cols, F.explode(F.sequence(F.col("start_b"), F.col("end_b"))).alias("b"),
+                      "start_b").withColumn("_carried", F.col("b") > F.col("start_b"))
+    w_rank = Window.partitionBy(*SERIES, "b", "side", "_carried").orderBy(_best_first_key())
+    cands = (spans.withColumn("_r", F.row_number().over(w_rank))
+             .filter(~F.col("_carried") | (F.col("_r") <= depth + bucket_size))
+             .select(*cols, "b").alias("c"))
 
     ev = r.events.select(*SERIES, F.col("bucket").alias("b"), "seq", "event_time").alias("e")
     e_t, e_s = F.col("e.event_time"), F.col("e.seq")

@@ -63,3 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder under the shared root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet to a fresh folder under the shared checkpoint folder
+    and return a DataFrame reading it back.
+
+    This cuts the lineage like a reliable checkpoint, but in one job (a reliable RDD
+    checkpoint computes its input twice), with columnar compression, and with file
+    sizes the adaptive planner can use.  The folder belongs to this run.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

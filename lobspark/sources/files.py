@@ -20,11 +20,13 @@ MIB = 1024.0 * 1024.0
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
                 max_records_per_file: int | None = None) -> None:
-    """Write ``df`` as Parquet, clustered by the partition columns so each task writes
-    few files per partition."""
+    """Write ``df`` as Parquet.  With partition columns the rows are clustered by them
+    through a ``rebalance`` hint: adaptive execution then splits an oversized partition
+    value (one very long day) over several tasks and merges small ones, so neither one
+    task nor thousands of tiny files result."""
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *partition_by)
     w = out.write.mode(mode)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
@@ -71,7 +73,7 @@ def daily_csv_rows(flat: DataFrame) -> DataFrame:
 def append_depth_csv(flat: DataFrame, path: str) -> None:
     """Append flat depth rows to daily CSV file sets, one folder per exchange-local
     trade date, each file with one header line."""
-    (daily_csv_rows(flat).repartition("trade_date").write.mode("append").partitionBy("trade_date")
+    (daily_csv_rows(flat).hint("rebalance", "trade_date").write.mode("append").partitionBy("trade_date")
      .option("header", True).csv(path))
 
 
