@@ -7,7 +7,8 @@ holds:
 * the *settled* book -- the replay state after every row older than the newest time
   seen minus ``lateness_ns`` -- and the key of the last settled row;
 * the *buffer* of unsettled rows in replay order, and the book after all of them;
-* the ``seq`` values seen that day (copies of a row count once) and the largest regime.
+* the largest regime seen.  A copy of a row (same key) is dropped: either its key is
+  at or before the settled point or it is already in the buffer.
 
 A micro-batch whose rows all come after the buffer continues from the buffered book
 and emits only the new rows.  A late row (earlier than some buffered row) re-replays
@@ -136,7 +137,7 @@ def _apply_depth(book: dict, payload) -> None:
 
 
 def _new_state(book: dict, copy) -> dict:
-    return {"settled": book, "settled_key": None, "buffer": [], "head": copy(book), "seen": set(),
+    return {"settled": book, "settled_key": None, "buffer": [], "head": copy(book),
             "max_t": None, "regime": None, "dropped": 0}
 
 
@@ -144,10 +145,11 @@ def _fold_batch(st: dict, rows: list, apply, copy, emit, lateness_ns: int) -> li
     """Merge new rows ``((event_time, seq), payload)`` into the series state and return
     the rows to emit."""
     fresh = []
+    buffered = {key for key, _ in st["buffer"]}
     for key, payload in rows:
-        if key[1] in st["seen"]:
+        if key in buffered:
             continue
-        st["seen"].add(key[1])
+        buffered.add(key)
         if st["settled_key"] is not None and key <= st["settled_key"]:
             st["dropped"] += 1
             continue
