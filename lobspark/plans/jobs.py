@@ -6,6 +6,9 @@ rows they wrote, read back from that folder.
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from lobspark.session import scratch_path
 from lobspark.sources import files
 from lobspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_log")
@@ -53,8 +58,14 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_events(_log(spark, data_dir))
 
 
-def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.normalize_orders(orders.order_events(_log(spark, data_dir)))
+def normalize_orders(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed order events, one per seq, with validity flags; the invalid submissions
+    are also written, with their reason, to a quarantine table."""
+    typed = orders.normalize_orders(orders.order_events(_log(spark, data_dir)))
+    path = _out(spark, quarantine_dir, "order-quarantine")
+    files.write_table(orders.quarantined_orders(typed), path)
+    log.info("invalid submissions quarantined in %s", path)
+    return typed
 
 
 def sequence_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +263,8 @@ def assemble_ood_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
     path = _out(spark, out_dir, "test-ood")
     ood_rows = datasets.with_day_columns(snaps).filter(is_ood(F.col("day_id"), start_id))
     files.write_table(ood_rows.withColumn("split", F.lit("TEST_OOD")), path)
+    size = files.written_sizes(spark, path).collect()[0]
+    log.info("TEST_OOD: %d days, %d rows, %.2f MiB written to %s", total_days, size["rows"], size["size_mib"], path)
     return per_regime.select("regime", "days", F.col("rows").cast("long").alias("rows"),
                              (F.col("days") * 100.0 / F.lit(float(total_days))).alias("pct_days"))
 
@@ -326,11 +339,17 @@ def readiness_score(spark: SparkSession, data_dir: str) -> DataFrame:
                     "microstructure_points", "score", "grade", "warnings")
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Coverage, spread, volatility, microstructure, time coverage, regime balance,
-    check counts and grade of the whole snapshot table, in one row."""
-    m = quality.with_score(quality.quality_metrics(_snaps(spark, data_dir), catalog_regime=_catalog_regime()))
-    return m.select(*quality.REPORT_COLUMNS)
+    check counts and grade of the whole snapshot table, in one row.  The full metrics
+    table and the checks table (one pass or warning row per check) are written to
+    ``out_dir/metrics`` and ``out_dir/checks``."""
+    metrics = quality.quality_metrics(_snaps(spark, data_dir), catalog_regime=_catalog_regime())
+    path = _out(spark, out_dir, "quality-report")
+    files.write_table(metrics, os.path.join(path, "metrics"))
+    m = spark.read.parquet(os.path.join(path, "metrics"))
+    files.write_table(quality.quality_checks(m), os.path.join(path, "checks"))
+    return quality.with_score(m).select(*quality.REPORT_COLUMNS)
 
 
 def quality_report_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,6 +379,8 @@ def sanity_check(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     cleaned table and return it; the counts and mid statistics are ``price_stats``."""
     snaps = _snaps(spark, data_dir)
     stats = quality.price_stats(snaps).collect()[0]
+    log.info("sanity check: kept %d, dropped %d warm-up rows; mid min %s mean %s max %s std %s",
+             stats["kept"], stats["dropped"], stats["min_mid"], stats["avg_mid"], stats["max_mid"], stats["std_mid"])
     if not stats["kept"]:
         raise RuntimeError("no snapshot with a positive mid price: nothing to keep")
     path = _out(spark, out_dir, "clean")
@@ -398,8 +419,14 @@ def market_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.market_session(harvest.flatten_depth_payload(_polls(spark, data_dir)))
 
 
-def payload_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harvest.payload_outcomes(_polls(spark, data_dir))
+def payload_outcomes(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Outcome counts per collector and trade date; responses that are not usable are
+    also written, with their outcome, to a quarantine table."""
+    polls = _polls(spark, data_dir)
+    path = _out(spark, quarantine_dir, "poll-quarantine")
+    files.write_table(harvest.quarantined_polls(polls), path)
+    log.info("unusable broker responses quarantined in %s", path)
+    return harvest.payload_outcomes(polls)
 
 
 def ingest_depth_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
