@@ -24,6 +24,7 @@ from lobspark.operators import scans
 
 FEATURES = ["spread_bps", "imb_l1", "imb_l5", "micro_dev_bps", "bid_depth_bps", "ask_depth_bps", "prev_ret_bps"]
 ROW_CHUNK = 65536
+BROADCAST_MAX_FILES = 1_000_000
 
 
 def _ratio(num, den):
@@ -76,8 +77,11 @@ def train_and_apply(data: DataFrame, assignment: DataFrame, regimes: list[str])
     split) table of the stratified split (one row per day file).  Returns
     ``(predictions, evaluation)``; the evaluation has one row per regime.
     """
-    # one row per day file: broadcast to the feature rows
-    joined = data.join(F.broadcast(assignment.select("source_file", "regime", "split")), "source_file")
+    # one row per day file; broadcast to the feature rows when that count is checked small
+    assign = assignment.select("source_file", "regime", "split")
+    if assign.count() <= BROADCAST_MAX_FILES:
+        assign = F.broadcast(assign)
+    joined = data.join(assign, "source_file")
     preds, evals = [], []
     spark = data.sparkSession
     for regime in regimes:

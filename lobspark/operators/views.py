@@ -11,6 +11,17 @@ from lobspark.operators import scans
 FILE = "source_file"
 
 
+def preview(df: DataFrame, order: list[str], n: int, by: list[str] | None = None,
+            columns: list[str] | None = None) -> DataFrame:
+    """First ``n`` rows in ``order`` -- per group of ``by`` when given (a group limit
+    applied before the shuffle), else over the whole table (a top-n sort)."""
+    cols = columns or df.columns
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).select(*cols)
+    return df.orderBy(*order).limit(n).select(*cols)
+
+
 def preview_valid_snapshots(snapshots: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` snapshots with a positive mid of each file, by ``row_in_file``.
     The ``row_number() <= n`` filter becomes a per-partition group limit, so at most

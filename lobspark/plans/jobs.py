@@ -7,14 +7,17 @@ rows they wrote, read back from that folder.
 from __future__ import annotations
 
 import logging
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobspark.functions.columns import BOOK_COLUMNS, DEPTH_BOOK_COLUMNS, SNAPSHOT_COLUMNS, positive
-from lobspark.functions.filenames import OOD_START_DAY, is_ood, regime_from_name
-from lobspark.operators import datasets, depth, harvest, orders, quality, views
+from lobspark.functions.columns import (ANNUALISATION_SECONDS, BOOK_COLUMNS, DEPTH_BOOK_COLUMNS, SNAPSHOT_COLUMNS,
+                                        positive)
+from lobspark.functions.filenames import OOD_START_DAY, day_id_from_name, is_ood, regime_from_name
+from lobspark.operators import datasets, depth, harvest, model, orders, quality, scans, views
+from lobspark.operators.quantiles import approx_quantiles, value_quantiles
 from lobspark.session import scratch_path
 from lobspark.sources import files
 from lobspark.sources.tables import read_table
@@ -93,9 +96,6 @@ def series_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol-day of the rebuilt book: snapshots, time span, level-5 coverage, mean
     spread in bps, annualised volatility of consecutive mid log returns and crossed
     books."""
-    from lobspark.operators import scans
-    import math
-    from lobspark.functions.columns import ANNUALISATION_SECONDS
     book = orders.reconstruct_book(_log(spark, data_dir))
     keys = ["symbol", "day_id"]
     lagged = scans.lag_in_order(book.select(*keys, "seq", "timestamp", "mid_price"), keys,
@@ -118,7 +118,6 @@ def series_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_and_coverage_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per symbol, spread and level-5 coverage of the book rebuilt from its
     order log."""
-    from lobspark.operators.quantiles import value_quantiles
     book = orders.reconstruct_book(_log(spark, data_dir))
     sp = book.select("symbol", "bid_px_5", "ask_px_5",
                      (F.col("ask_px_1") - F.col("bid_px_1")).alias("spread"),
@@ -288,7 +287,6 @@ def spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lobspark.operators.quantiles import approx_quantiles
     sp = quality.snapshot_spreads(_snaps(spark, data_dir))
     return approx_quantiles(sp, ["symbol"], "spread_bps", {"q50_bps": 0.5, "q95_bps": 0.95, "q99_bps": 0.99})
 
@@ -310,7 +308,6 @@ def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lobspark.operators.quantiles import approx_quantiles
     gaps = quality.time_gaps(_snaps(spark, data_dir), keep=["symbol"])
     out = approx_quantiles(gaps, ["symbol"], "gap_ns", {"q50_gap": 0.5, "q99_gap": 0.99})
     return out.select("symbol", F.col("rows").alias("gaps"), "q50_gap", "q99_gap")
@@ -366,7 +363,6 @@ def file_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ood_vs_in_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lobspark.functions.filenames import day_id_from_name
     snaps = _snaps(spark, data_dir)
     grp = F.when(is_ood(day_id_from_name(F.col("source_file"))), F.lit("OOD")).otherwise(F.lit("IN"))
     snaps = snaps.withColumn("grp", grp)
@@ -467,7 +463,6 @@ def harvest_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def lob_price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per regime: train a next-mid-move classifier on TRAIN days, apply it to TEST
     days and report held-out accuracy against the majority-label baseline."""
-    from lobspark.operators import model
     snaps, catalog, assignment = _assignment(spark, data_dir)
     regimes = sorted(r["regime"] for r in assignment.select("regime").distinct().collect())
     _, evaluation = model.train_and_apply(model.labelled_features(snaps), assignment, regimes)

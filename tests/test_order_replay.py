@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lobspark.operators import orders
 from tests.sequential_model import replay_log

@@ -5,7 +5,6 @@ import datetime
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from lobspark.functions.columns import level_columns
 from lobspark.operators import datasets, depth, harvest, quality
