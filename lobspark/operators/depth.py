@@ -84,7 +84,7 @@ def depth_book_summary(snaps: DataFrame) -> DataFrame:
     bid1, ask1 = F.col("bid_px_1") > 0, F.col("ask_px_1") > 0
     n = F.count(F.lit(1))
     two = bid1 & ask1
-    bps = F.when(two, (F.col("ask_px_1") - F.col("bid_px_1")) / F.col("mid_price") * 10000.0)
+    bps = F.when(two, F.try_divide(F.col("ask_px_1") - F.col("bid_px_1"), F.col("mid_price")) * 10000.0)
     return snaps.groupBy("symbol").agg(
         n.alias("messages"),
         F.sum(two.cast("long")).alias("two_sided"),

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from lobspark.functions.columns import LEVELS, positive
 from lobspark.operators import scans
+from lobspark.session import broadcast_if_small
 
 FEATURES = ["spread_bps", "imb_l1", "imb_l5", "micro_dev_bps", "bid_depth_bps", "ask_depth_bps", "prev_ret_bps"]
 ROW_CHUNK = 65536
-BROADCAST_MAX_FILES = 1_000_000
 
 
 def _ratio(num, den):
@@ -57,7 +57,7 @@ def labelled_features(snapshots: DataFrame) -> DataFrame:
         _ratio(bq - aq, bq + aq).alias("imb_l5"),
         ((micro - mid) / mid * 1e4).alias("micro_dev_bps"),
         deep_bid.alias("bid_depth_bps"), deep_ask.alias("ask_depth_bps"),
-        F.coalesce((mid - F.col("prev_mid_price")) / F.col("prev_mid_price") * 1e4, F.lit(0.0)).alias("prev_ret_bps"),
+        F.coalesce(F.try_divide(mid - F.col("prev_mid_price"), F.col("prev_mid_price")) * 1e4, F.lit(0.0)).alias("prev_ret_bps"),
         label.alias("label"))
 
 
@@ -77,11 +77,8 @@ def train_and_apply(data: DataFrame, assignment: DataFrame, regimes: list[str])
     split) table of the stratified split (one row per day file).  Returns
     ``(predictions, evaluation)``; the evaluation has one row per regime.
     """
-    # one row per day file; broadcast to the feature rows when that count is checked small
-    assign = assignment.select("source_file", "regime", "split")
-    if assign.count() <= BROADCAST_MAX_FILES:
-        assign = F.broadcast(assign)
-    joined = data.join(assign, "source_file")
+    # one row per day file; broadcast to the feature rows once its size is checked
+    joined = data.join(broadcast_if_small(assignment.select("source_file", "regime", "split")), "source_file")
     preds, evals = [], []
     spark = data.sparkSession
     for regime in regimes:

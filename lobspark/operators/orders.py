@@ -26,13 +26,14 @@ The replay is written as data-parallel steps, never as a loop over a series:
    change.  Events are cut into consecutive buckets of ``bucket_size`` events; a level
    interval is copied into the buckets it spans, and in each bucket only the
    ``depth + bucket_size`` best levels live at the bucket's start can reach the top
-   ``depth`` during that bucket (each event changes at most one level).  An equi-join on
-   (series, bucket) plus an interval test then yields the candidate levels of every
-   event, ranked with a limited window.  No step holds a whole series in one task and
-   the join never pairs an event with more than ``2 * (depth + bucket_size)`` levels.
+   ``depth`` during that bucket (each event changes at most one level).  Each
+   bucket's candidates are gathered into one best-first sorted array per side, and each
+   event keeps the first ``depth`` entries live at its position.  No step holds a whole
+   series in one task and no event meets more than ``2 * (depth + bucket_size) +
+   bucket_size`` levels.
 
 The bucketed events are read by two later steps (the order windows and the final
-join), so they are written once as a Parquet table in the session's checkpoint folder
+per-bucket join), so they are written once as a Parquet table in the session's checkpoint folder
 rather than recomputed; this also bounds the work lost when an executor goes away.
 """
 
@@ -223,30 +224,35 @@ def _top_from_replay(r: Replay, depth: int, bucket_size: int, level_chunk_ns: in
                       "start_b").withColumn("_carried", F.col("b") > F.col("start_b"))
     w_rank = Window.partitionBy(*SERIES, "b", "side", "_carried").orderBy(_best_first_key())
     cands = (spans.withColumn("_r", F.row_number().over(w_rank))
-             .filter(~F.col("_carried") | (F.col("_r") <= depth + bucket_size))
-             .select(*cols, "b").alias("c"))
-
-    ev = r.events.select(*SERIES, F.col("bucket").alias("b"), "seq", "event_time").alias("e")
-    e_t, e_s = F.col("e.event_time"), F.col("e.seq")
-    started = (F.col("c.st_t") < e_t) | ((F.col("c.st_t") == e_t) & (F.col("c.st_seq") <= e_s))
-    not_ended = (F.col("c.en_t").isNull() | (e_t < F.col("c.en_t"))
-                 | ((e_t == F.col("c.en_t")) & (e_s < F.col("c.en_seq"))))
-    cond = ((F.col("e.symbol") == F.col("c.symbol")) & (F.col("e.day_id") == F.col("c.day_id"))
-            & (F.col("e.b") == F.col("c.b")) & started & not_ended)
-    joined = ev.join(cands, cond, "left").select(
-        "e.symbol", "e.day_id", "e.b", "e.seq", "e.event_time", "c.side", "c.price", "c.volume")
-
-    w_top = Window.partitionBy(*SERIES, "b", "seq", "side").orderBy(_best_first_key())
-    ranked = joined.withColumn("_lvl", F.row_number().over(w_top)).filter(F.col("_lvl") <= depth)
-    aggs = []
-    for i in range(1, depth + 1):
-        for side, name in (("BID", "bid"), ("ASK", "ask")):
-            hit = (F.col("side") == side) & (F.col("_lvl") == i)
-            aggs.append(F.coalesce(F.max(F.when(hit, F.col("price"))), F.lit(0.0)).alias(f"{name}_px_{i}"))
-            aggs.append(F.coalesce(F.max(F.when(hit, F.col("volume"))), F.lit(0)).cast("long")
-                        .alias(f"{name}_qty_{i}"))
-    top = ranked.groupBy(*SERIES, "b", "seq", "event_time").agg(*aggs)
-    top = top.join(r.regimes, on=list(SERIES), how="left")
+             .filter(~F.col("_carried") | (F.col("_r") <= depth + bucket_size)))
+    # One row per bucket with each side's candidates sorted best first (at most
+    # 2 * (depth + bucket_size) + bucket_size of them, whatever the data size).
+    cand = F.struct(_best_first_key().alias("k"), "price", "volume", "st_t", "st_seq", "en_t", "en_seq")
+    per_bucket = cands.groupBy(*SERIES, "b").agg(
+        F.sort_array(F.collect_list(F.when(F.col("side") == "BID", cand))).alias("_bids"),
+        F.sort_array(F.collect_list(F.when(F.col("side") == "ASK", cand))).alias("_asks"))
+
+    # Every event meets its bucket's row; the levels live at the event keep their
+    # best-first order, so the top ``depth`` are the first ones left.
+    t, s = F.col("event_time"), F.col("seq")
+
+    def live(c: F.Column) -> F.Column:
+        started = (c["st_t"] < t) | ((c["st_t"] == t) & (c["st_seq"] <= s))
+        not_ended = c["en_t"].isNull() | (t < c["en_t"]) | ((t == c["en_t"]) & (s < c["en_seq"]))
+        return started & not_ended
+
+    ev = r.events.select(*SERIES, F.col("bucket").alias("b"), "seq", "event_time")
+    top = ev.join(per_bucket, [*SERIES, "b"], "left").select(
+        *SERIES, "seq", "event_time",
+        F.slice(F.filter(F.col("_bids"), live), 1, depth).alias("_tb"),
+        F.slice(F.filter(F.col("_asks"), live), 1, depth).alias("_ta"))
+    levels = []
+    for i in range(depth):
+        for arr, name in (("_tb", "bid"), ("_ta", "ask")):
+            lvl = F.get(F.col(arr), i)
+            levels.append(F.coalesce(lvl["price"], F.lit(0.0)).alias(f"{name}_px_{i + 1}"))
+            levels.append(F.coalesce(lvl["volume"], F.lit(0)).cast("long").alias(f"{name}_qty_{i + 1}"))
+    top = top.select(*SERIES, "seq", "event_time", *levels).join(r.regimes, on=list(SERIES), how="left")
     return top.select(*SERIES, "regime", "seq", F.col("event_time").alias("timestamp"),
                       *BOOK_COLUMNS[5:-1], guarded_mid().alias("mid_price"))
 

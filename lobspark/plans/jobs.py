@@ -18,7 +18,7 @@ from lobspark.functions.columns import (ANNUALISATION_SECONDS, BOOK_COLUMNS, DEP
 from lobspark.functions.filenames import OOD_START_DAY, day_id_from_name, is_ood, regime_from_name
 from lobspark.operators import datasets, depth, harvest, model, orders, quality, scans, views
 from lobspark.operators.quantiles import approx_quantiles, value_quantiles
-from lobspark.session import scratch_path
+from lobspark.session import broadcast_if_small, scratch_path
 from lobspark.sources import files
 from lobspark.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def series_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     main = book.groupBy(*keys).agg(
         n.alias("snapshots"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
         quality.level5_coverage_agg()[2],
-        F.avg((F.col("ask_px_1") - F.col("bid_px_1")) / F.col("mid_price") * 10000.0).alias("mean_bps"),
+        F.avg(F.try_divide(F.col("ask_px_1") - F.col("bid_px_1"), F.col("mid_price")) * 10000.0).alias("mean_bps"),
         F.sum((F.col("ask_px_1") <= F.col("bid_px_1")).cast("long")).alias("crossed"))
     return main.join(vol, keys, "left").select(*keys, "snapshots", "first_ts", "last_ts", "level5_coverage",
                                                "mean_bps", "annual_vol", "crossed")
@@ -121,7 +121,7 @@ def spread_and_coverage_from_orders(spark: SparkSession, data_dir: str) -> DataF
     book = orders.reconstruct_book(_log(spark, data_dir))
     sp = book.select("symbol", "bid_px_5", "ask_px_5",
                      (F.col("ask_px_1") - F.col("bid_px_1")).alias("spread"),
-                     ((F.col("ask_px_1") - F.col("bid_px_1")) / F.col("mid_price") * 10000.0).alias("spread_bps"))
+                     (F.try_divide(F.col("ask_px_1") - F.col("bid_px_1"), F.col("mid_price")) * 10000.0).alias("spread_bps"))
     main = sp.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("snapshots"), *quality.level5_coverage_agg(),
         F.avg("spread").alias("mean_spread"), F.stddev_samp("spread").alias("std_spread"),
@@ -145,8 +145,8 @@ def rebuild_day_files_from_orders(spark: SparkSession, data_dir: str, out_dir: s
 def rebuild_day_files(spark: SparkSession, log: DataFrame, written: DataFrame, out_dir: str,
                       min_rows: int = 100) -> DataFrame:
     todo = datasets.pending_days(log, written).select("day_id")
-    # one row per pending day: a handful of rows per trading day, broadcast to the log scan
-    pending_log = log.join(F.broadcast(todo), "day_id", "left_semi")
+    # one row per pending day; broadcast to the log scan once its size is checked
+    pending_log = log.join(broadcast_if_small(todo), "day_id", "left_semi")
     book = datasets.gate_series(orders.reconstruct_book(pending_log), min_rows)
     files.write_table(book, out_dir, partition_by=("regime", "day_id"), mode="append")
     return files.read_back(spark, out_dir, book).select(*BOOK_COLUMNS)
@@ -237,9 +237,8 @@ def assemble_training_splits(spark: SparkSession, data_dir: str, out_dir: str |
     if not audit["complete"] or audit["train_val"] or audit["train_test"] or audit["val_test"]:
         raise RuntimeError(f"split assignment is not complete and disjoint: {audit.asDict()}")
     path = _out(spark, out_dir, "splits")
-    # the assignment has one row per day file; its size is checked before broadcasting
-    assign = assignment.select("source_file", "split")
-    side = F.broadcast(assign) if audit["assigned"] <= 1_000_000 else assign
+    # the assignment has one row per day file, counted by the audit
+    side = broadcast_if_small(assignment.select("source_file", "split"), rows=audit["assigned"])
     rows = datasets.with_day_columns(snaps).join(side, "source_file")
     files.write_table(rows, path, partition_by=("split",))
     sizes = files.written_sizes(spark, path, ["split"])
