@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lobspark.functions.columns import LEVELS, DEPTH_BOOK_COLUMNS
 from lobspark.functions.depth_text import best_first, level_price, level_qty, parse_depth_levels as parse_text
-from lobspark.operators import scans
+from lobspark.operators import scans, views
 
 DEPTH_TYPES = ("BID_DEPTH", "ASK_DEPTH")
 SERIES = ("symbol", "day_id")
@@ -34,6 +34,12 @@ def depth_events(log: DataFrame, positive_time: bool = True) -> DataFrame:
     return log.filter(cond).select("seq", "symbol", "day_id", "event_time", "event_type", "depth_text")
 
 
+def preview_depth_messages(log: DataFrame, n: int = 10) -> DataFrame:
+    """First ``n`` depth messages of every series in landing (``seq``) order, whatever
+    their time, as landed."""
+    return views.preview(depth_events(log, positive_time=False), ["seq"], n, by=["symbol", "day_id"])
+
+
 def parse_depth_levels(log: DataFrame) -> DataFrame:
     """Levels of every distinct depth message, in text order, as
     ``array<struct<price double, qty bigint>>``."""

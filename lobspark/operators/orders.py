@@ -45,7 +45,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobspark.functions.columns import LEVELS, BOOK_COLUMNS, finite_positive, guarded_mid, positive
-from lobspark.operators import scans
+from lobspark.operators import scans, views
 from lobspark.session import materialize as write_and_read
 
 ORDER_TYPES = ("ORDER_SUBMITTED", "ORDER_CANCELLED", "ORDER_EXECUTED")
@@ -306,8 +306,19 @@ def event_type_inventory(log: DataFrame) -> DataFrame:
                          (F.col("rows") * 100.0 / F.sum("rows").over(w)).alias("share_pct"))
 
 
+PRICED_COLUMNS = ["seq", "event_time", "event_type", "limit_price", "quantity", "side"]
+
+
+def _priced(log: DataFrame) -> DataFrame:
+    return log.filter(F.col("limit_price").isNotNull() & (F.col("limit_price") != F.lit("nan")))
+
+
 def priced_orders(log: DataFrame) -> DataFrame:
     """Rows whose ``limit_price`` is present and not the text ``nan``, as an inspection
     listing."""
-    return (log.filter(F.col("limit_price").isNotNull() & (F.col("limit_price") != F.lit("nan")))
-            .select("seq", "event_time", "event_type", "limit_price", "quantity", "side"))
+    return _priced(log).select(*PRICED_COLUMNS)
+
+
+def preview_priced_orders(log: DataFrame, n: int = 5) -> DataFrame:
+    """First ``n`` priced rows of every series in landing (``seq``) order, as landed."""
+    return views.preview(_priced(log), ["seq"], n, by=list(SERIES), columns=[*SERIES, *PRICED_COLUMNS])

@@ -26,10 +26,8 @@ def preview_valid_snapshots(snapshots: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` snapshots with a positive mid of each file, by ``row_in_file``.
     The ``row_number() <= n`` filter becomes a per-partition group limit, so at most
     ``n`` rows per file and task reach the shuffle."""
-    w = Window.partitionBy(FILE).orderBy("row_in_file")
-    return (snapshots.filter(positive("mid_price"))
-            .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
-            .select(*SNAPSHOT_COLUMNS))
+    return preview(snapshots.filter(positive("mid_price")), ["row_in_file"], n, by=[FILE],
+                   columns=SNAPSHOT_COLUMNS)
 
 
 def middle_snapshot(snapshots: DataFrame, row_chunk: int = 65536) -> DataFrame:

@@ -83,6 +83,11 @@ def priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.priced_orders(_log(spark, data_dir))
 
 
+def preview_priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five priced rows of every series, for a look at what the log carries."""
+    return orders.preview_priced_orders(_log(spark, data_dir))
+
+
 def replay_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.replay_anomalies(_log(spark, data_dir))
 
@@ -162,6 +167,11 @@ def depth_events(spark: SparkSession, data_dir: str, positive_time: bool = True)
     return depth.depth_events(_log(spark, data_dir), positive_time)
 
 
+def preview_depth_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First ten depth messages of every series, for a look at the raw depth text."""
+    return depth.preview_depth_messages(_log(spark, data_dir))
+
+
 def parse_depth_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return depth.parse_depth_levels(_log(spark, data_dir))
 

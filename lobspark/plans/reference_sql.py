@@ -21,6 +21,12 @@ SELECT seq, event_time, event_type, limit_price, quantity, side
 FROM order_log WHERE limit_price IS NOT NULL AND limit_price <> 'nan'
 """
 
+PREVIEW_PRICED_ORDERS_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY symbol, day_id ORDER BY seq) AS rn
+           FROM order_log WHERE limit_price IS NOT NULL AND limit_price <> 'nan')
+SELECT symbol, day_id, seq, event_time, event_type, limit_price, quantity, side FROM v WHERE rn <= 5
+"""
+
 EVENT_TYPE_INVENTORY_SQL = """
 SELECT event_type, count(*) AS rows, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
 FROM order_log GROUP BY event_type
@@ -224,6 +230,12 @@ SELECT seq, symbol, day_id, event_time, event_type, depth_text FROM order_log
 WHERE event_type IN ('BID_DEPTH', 'ASK_DEPTH') AND event_time > 0
 """
 
+PREVIEW_DEPTH_MESSAGES_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY symbol, day_id ORDER BY seq) AS rn
+           FROM order_log WHERE event_type IN ('BID_DEPTH', 'ASK_DEPTH'))
+SELECT seq, symbol, day_id, event_time, event_type, depth_text FROM v WHERE rn <= 10
+"""
+
 # ----------------------------------------------------------------------------- snapshots
 
 SNAP_LEVELS = ", ".join(f"{s}_{k}_{i}" for i in range(1, 6) for s in ("bid", "ask") for k in ("px", "qty"))
@@ -749,6 +761,7 @@ def all_statements() -> dict[str, str]:
     return {
         "order_events": ORDER_EVENTS_SQL,
         "priced_orders": PRICED_ORDERS_SQL,
+        "preview_priced_orders": PREVIEW_PRICED_ORDERS_SQL,
         "event_type_inventory": EVENT_TYPE_INVENTORY_SQL,
         "normalize_orders": NORMALIZE_ORDERS_SQL,
         "sequence_events": SEQUENCE_EVENTS_SQL,
@@ -761,6 +774,7 @@ def all_statements() -> dict[str, str]:
         "spread_and_coverage_from_orders": SPREAD_AND_COVERAGE_FROM_ORDERS_SQL,
         "series_book_summary": SERIES_BOOK_SUMMARY_SQL,
         "depth_events": DEPTH_EVENTS_SQL,
+        "preview_depth_messages": PREVIEW_DEPTH_MESSAGES_SQL,
         "depth_coverage": DEPTH_COVERAGE_SQL,
         "snapshot_spreads": SNAPSHOT_SPREADS_SQL,
         "spread_stats": SPREAD_STATS_SQL,

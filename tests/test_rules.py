@@ -176,3 +176,20 @@ def test_payload_edge_cases(spark):
     assert flat[4]["trade_date"] == datetime.date(2026, 1, 5)
     outcomes = {(r["outcome"]): r["polls"] for r in harvest.payload_outcomes(polls).collect()}
     assert outcomes == {"empty": 2, "missing_symbol": 1, "ok": 2, "invalid": 1}
+
+
+def test_preview_keeps_first_rows_per_group(spark):
+    from lobspark.operators import views
+    rows = [("A", 1, 3), ("A", 1, 1), ("A", 1, 2), ("A", 1, 2), ("A", 2, 9),
+            (None, 1, 5), (None, 1, 4), ("B", None, 7), ("B", 1, 8), ("B", 1, 6)]
+    df = spark.createDataFrame(rows, "symbol string, day_id long, seq long")
+    got = sorted(views.preview(df, ["seq"], 2, by=["symbol", "day_id"]).collect(),
+                 key=lambda r: (str(r["symbol"]), str(r["day_id"]), r["seq"]))
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    want = sorted((r for g in groups.values() for r in sorted(g, key=lambda x: x[2])[:2]),
+                  key=lambda r: (str(r[0]), str(r[1]), r[2]))
+    assert [tuple(r) for r in got] == want
+    whole = views.preview(df, ["seq"], 3, columns=["seq"]).collect()
+    assert [r["seq"] for r in whole] == [1, 2, 2]
