@@ -272,9 +272,11 @@ def replay_anomalies(log: DataFrame) -> DataFrame:
     """Per series: events, ignored submissions, reused ids, idle removals, removals
     above the order's remainder and removals that hit the level floor."""
     r = replay(log)
-    per_event = r.typed.groupBy(*SERIES).agg(
-        F.count_distinct("seq").alias("events"),
-        F.count_distinct(F.when(~F.col("valid"), F.col("seq"))).alias("invalid_submissions"))
+    # one row per (series, seq) first, so both distinct counts come from one plain sum
+    per_seq = r.typed.groupBy(*SERIES, "seq").agg(F.max((~F.col("valid")).cast("long")).alias("_bad"))
+    per_event = per_seq.groupBy(*SERIES).agg(
+        F.count("seq").alias("events"),
+        F.sum(F.when(F.col("seq").isNotNull(), F.col("_bad")).otherwise(F.lit(0))).alias("invalid_submissions"))
     ev = r.events.groupBy(*SERIES).agg(
         F.sum(F.col("reused_id").cast("long")).alias("reused_ids"),
         F.sum((~F.col("is_sub") & ~F.col("is_open")).cast("long")).alias("idle_removals"),
