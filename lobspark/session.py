@@ -2,8 +2,8 @@
 
 Jobs that cut lineage or write intermediate tables use the folder named by
 ``spark.checkpoint.dir``.  On a cluster that setting points at shared storage and is
-read from the session; only when it is unset (a laptop, a test) is a private folder
-created and registered.
+read from the session; only when it is unset in local mode (a laptop, a test) is a
+private folder created and registered.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` from the session, else the context's checkpoint
-    folder.  Only when neither is set is a private folder created and registered.
+    folder.  Only when neither is set and the session runs in local mode is a private
+    folder created and registered; elsewhere that is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -59,6 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        # executors write the intermediate tables, so the folder must be shared storage
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="lobspark-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
