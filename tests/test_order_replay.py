@@ -3,6 +3,8 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from lobspark.operators import orders
 from tests.sequential_model import replay_log
@@ -93,3 +95,42 @@ def test_matches_sequential_model_odd(spark):
 @pytest.mark.parametrize("bucket_size", [1, 3])
 def test_bucket_size_does_not_change_result(spark, small_dir, bucket_size):
     _compare_with_model(spark, os.path.join(small_dir, "order_log.parquet"), bucket_size)
+
+
+# Random logs: two series, a small id pool (reused and closed ids), prices on a grid of
+# a dozen levels per side plus unusable texts, missing and non-positive quantities,
+# equal event times, times out of landing order and exact copies of landed rows.
+PRICE_TEXTS = [str(p) for p in range(90, 114)] + ["100.5", "0", "-5", "nan", "NaN", "abc", None]
+EVENT = st.tuples(
+    st.sampled_from(["ORDER_SUBMITTED"] * 4 + ["ORDER_CANCELLED", "ORDER_EXECUTED", "ORDER_ACCEPTED"]),
+    st.integers(1, 8),
+    st.sampled_from(["Side.BID", "Side.ASK", "BID", None]),
+    st.sampled_from(PRICE_TEXTS),
+    st.sampled_from([None, 0, -1, 1, 2, 3, 5, 10]),
+    st.integers(0, 40),
+    st.sampled_from(["A", "B"]),
+    st.booleans(),
+)
+
+
+def _random_log(events):
+    rows = []
+    for seq, (etype, oid, side, price, qty, t, sym, copy) in enumerate(events, start=1):
+        row = (seq, sym, 1, "STANDARD", t * 1000, etype, oid, side, price, qty, None)
+        rows.append(row)
+        if copy:
+            rows.append(row)
+    return rows
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(EVENT, min_size=1, max_size=120), bucket_size=st.sampled_from([1, 2, 16]))
+def test_random_logs_match_sequential_model(spark, events, bucket_size):
+    rows = _random_log(events)
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    model = replay_log([dict(zip(log.columns, r)) for r in rows])
+    expected = {(sym, day, t["seq"]): t for (sym, day), (tops, _, _, _) in model.items() for t in tops}
+    got = {(r["symbol"], r["day_id"], r["seq"]): r for r in orders.top_of_book(log, bucket_size=bucket_size).collect()}
+    assert set(got) == set(expected)
+    for key, exp in expected.items():
+        assert {c: got[key][c] for c in exp} == exp, key
