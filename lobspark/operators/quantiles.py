@@ -2,10 +2,12 @@
 
 Exact quantiles are read from a value-count table: rows are first reduced to
 ``(group, value, count)`` with a map-side combined aggregate, then each distinct value
-gets its cumulative count.  The cumulative count is computed per (group, magnitude
-chunk) -- the chunk is a log-scale bucket of the value, monotone in it -- and shifted
-by the counts of earlier chunks, so no task has to hold all distinct values of a
-large group.  A quantile is then a conditional aggregate over the value ranks.
+gets its cumulative count.  The value-count table is range-partitioned on (group,
+value), as a global sort would be, so every partition holds a contiguous, sampled-to-be
+balanced run of it; the partition id is the chunk.  Cumulative counts are computed per
+(group, chunk) and shifted by the counts of earlier chunks, so no task holds more than
+one range partition, however many distinct values a group has or how narrowly they
+cluster.  A quantile is then a conditional aggregate over the value ranks.
 
 Two interpolation rules are offered:
 
@@ -24,20 +26,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lobspark.session import materialize
 
-def magnitude_chunk(value: Column, per_octave: int = 64) -> Column:
-    """A bucket id that is monotone non-decreasing in ``value`` and roughly
-    logarithmic in its magnitude."""
-    mag = F.floor(F.log2(F.lit(1.0) + F.abs(value)) * F.lit(per_octave))
-    return F.when(value < 0, -mag).otherwise(mag).cast("long")
 
-
-def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_ranks(df: DataFrame, by: Sequence[str], value: str, n_chunks: int | None = None) -> DataFrame:
     """``(by..., v, cnt, cum_before, cum, n)``: every distinct non-null value with its
-    count, the number of smaller values and the group's total."""
+    count, the number of smaller values and the group's total.  ``n_chunks`` is the
+    number of range partitions (default: the session's shuffle partitions).
+
+    The chunked value-count table is written once to the shared checkpoint folder:
+    the partition id is only meaningful for the exchange that produced it, and both
+    the in-chunk scan and the chunk offsets must see the same ids.
+    """
+    spark = df.sparkSession
+    n_chunks = n_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vc = (df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
           .groupBy(*by, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
-          .withColumn("_chunk", magnitude_chunk(F.col("v").cast("double"))))
+          .repartitionByRange(n_chunks, *[F.col(c) for c in by], F.col("v"))
+          .withColumn("_chunk", F.spark_partition_id()))
+    vc = materialize(vc, "value-ranks")
     w_in = (Window.partitionBy(*by, "_chunk").orderBy("v")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = vc.withColumn("_lcum", F.sum("cnt").over(w_in))

@@ -14,13 +14,24 @@ from lobspark.streaming import ingest, replay
 from lobspark.sources.tables import read_table
 
 
+LANDING_EPOCH = 1_700_000_000
+
+
+def _landed(path, i):
+    # The file source takes files in modification-time order; parts written within the
+    # same millisecond would tie, so each part gets its own landing second.
+    os.utime(path, (LANDING_EPOCH + i, LANDING_EPOCH + i))
+
+
 def _land(src_file, folder, parts, first, last, order_col):
     tbl = pq.read_table(src_file)
     tbl = tbl.take(pc.sort_indices(tbl, sort_keys=[(order_col, "ascending")]))
     n = tbl.num_rows
     for i in range(first, last):
         lo, hi = i * n // parts, (i + 1) * n // parts
-        pq.write_table(tbl.slice(lo, hi - lo), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(tbl.slice(lo, hi - lo), path)
+        _landed(path, i)
 
 
 def _rows(df, cols):
@@ -65,7 +76,9 @@ def test_late_row_is_placed_by_time(spark, scratch):
     os.makedirs(os.path.join(land, "order_log"))
     df = spark.createDataFrame(rows, schema)
     for i, r in enumerate(rows):
-        spark.createDataFrame([r], schema).toPandas().to_parquet(os.path.join(land, "order_log", f"p{i}.parquet"))
+        path = os.path.join(land, "order_log", f"p{i}.parquet")
+        spark.createDataFrame([r], schema).toPandas().to_parquet(path)
+        _landed(path, i)
     got = replay.stream_reconstruct_book(spark, land, os.path.join(scratch, "o"), os.path.join(scratch, "c"),
                                          max_files_per_trigger=1)
     exp = orders.reconstruct_book(df)
