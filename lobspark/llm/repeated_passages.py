@@ -4,7 +4,7 @@ Every byte covered by a string of 200 bytes that also starts elsewhere in the co
 removed.  Sorting a suffix for each byte would move many times the corpus, so the array is
 built in two passes of the same sort:
 
-1. Each 200-byte window holds one anchor, the 40-byte string with the smallest hash, which
+1. Each 200-byte window holds one anchor, the 100-byte string with the smallest hash, which
    equal windows share.  Neighbouring windows with the same anchor form a segment.  One
    suffix per segment is sorted by its anchor, then by its content.  A segment next to an
    equal one is repeated as a whole; one next to a different segment with the same anchor
@@ -34,7 +34,7 @@ from lobspark.llm.columns import read, whole_text
 from lobspark.session import materialize
 
 LENGTH = 200
-ANCHOR = 40
+ANCHOR = 100
 CHUNK = 1 << 20
 SENT_SEGMENTS = 1000
 POSITION = np.uint64((CHUNK << 1) - 1)
@@ -42,39 +42,52 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SUFFIX = "lead long, rest long, text_id long, at long, windows long"
 
 
-def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of two adjoining strings from their hashes."""
-    mixed = left * MIX
-    mixed ^= right
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+def powers(base: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64."""
+    steps = np.full(CHUNK + LENGTH, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
 
 
-def doubled(values: np.ndarray, combine: np.ufunc, widths: tuple[int, ...]) -> Iterator[np.ndarray]:
-    """For each width, ``combine`` over all windows of that many values, by doubling; the
-    last power of two and its shifted self make up a width in between."""
-    power = 1
+BASE = 0x9E3779B97F4A7C15
+UP, DOWN = powers(BASE), powers(pow(BASE, -1, 1 << 64))
+LETTERS = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64)
+
+
+def window_hashes(piece: np.ndarray, *widths: int) -> Iterator[np.ndarray]:
+    """For each width, the hashes of all windows of that many bytes: differences of a
+    running polynomial, scaled back to the start of the window and mixed."""
+    sums = np.zeros(len(piece) + 1, np.uint64)
+    np.cumsum(LETTERS[piece] * UP[:len(piece)], out=sums[1:])
     for width in widths:
-        while power * 2 <= width:
-            values = combine(values[:-power], values[power:])
-            power *= 2
-        yield values if power == width else combine(values[:power - width], values[width - power:])
+        values = sums[width:] - sums[:-width]
+        values *= DOWN[:len(values)]
+        values ^= values >> np.uint64(32)
+        values *= np.uint64(0xBF58476D1CE4E5B9)
+        values ^= values >> np.uint64(29)
+        yield values
+
+
+def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` neighbouring values, by doubling."""
+    power = 1
+    while power * 2 <= width:
+        values = np.minimum(values[:-power], values[power:])
+        power *= 2
+    return values if power == width else np.minimum(values[:power - width], values[width - power:])
 
 
 def segments(data: np.ndarray) -> tuple[np.ndarray, ...]:
     """Anchor hash, content hash, start and number of windows of each segment of a text."""
     parts = []
     for start in range(0, len(data) - LENGTH + 1, CHUNK):
-        piece = data[start:start + CHUNK + LENGTH - 1].astype(np.uint64) + np.uint64(1)
-        anchors, windows = doubled(piece, joined, (ANCHOR, LENGTH))
+        anchors, windows = window_hashes(data[start:start + CHUNK + LENGTH - 1], ANCHOR, LENGTH)
         ranked = (anchors & ~POSITION) | np.arange(len(anchors), dtype=np.uint64)
-        chosen, = doubled(ranked, np.minimum, (LENGTH - ANCHOR + 1,))
-        chosen = (chosen & POSITION).astype(np.int64)
+        chosen = (smallest_in_windows(ranked, LENGTH - ANCHOR + 1) & POSITION).astype(np.int64)
         first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
         count = np.diff(np.r_[first, len(chosen)])
         # the first and last window overlap, so together they are the whole content
-        content = joined(joined(windows[first], windows[first + count - 1]), (count << 8).astype(np.uint64))
+        content = (windows[first] * MIX ^ windows[first + count - 1]) * MIX ^ count.astype(np.uint64)
         parts.append((anchors[chosen[first]].view(np.int64), content.view(np.int64), first + start, count))
     return tuple(map(np.concatenate, zip(*parts)))
 
@@ -110,7 +123,7 @@ def window_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for text_id, data, opened in zip(batch["text_id"].to_numpy(), text_bytes(batch["text"]), batch["opened"]):
             for at, count in {(s["at"], s["windows"]) for s in opened.as_py()}:
                 piece = data[at:at + count + LENGTH - 1]
-                window, = doubled(piece.astype(np.uint64) + np.uint64(1), joined, (LENGTH,))
+                window, = window_hashes(piece, LENGTH)
                 lead = np.lib.stride_tricks.sliding_window_view(piece, 8)[:count].copy().view(">i8").ravel()
                 rows.append([lead.astype(np.int64), window.view(np.int64), np.full(count, text_id),
                              np.arange(at, at + count), np.ones(count, np.int64)])
