@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 _PAIR = r"\(\s*" + _NUM + r"\s*,\s*" + _NUM + r"\s*\)"
 # Whole text: "[", zero or more pairs separated by commas, optional trailing comma, "]".
-VALID_DEPTH_TEXT = r"^\s*\[\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*\s*,?\s*)?\]\s*$"
+# The possessive repeat keeps messages of thousands of levels off the stack.
+VALID_DEPTH_TEXT = r"^\s*\[\s*(?:" + _PAIR + r"(?:\s*,\s*" + _PAIR + r")*+\s*,?\s*)?\]\s*$"
 PAIR_CAPTURE = r"\(\s*(" + _NUM + r")\s*,\s*(" + _NUM + r")\s*\)"
 
 LEVEL_TYPE = "array<struct<price:double,qty:bigint>>"
 
 
 def parse_depth_levels(text: str | Column) -> Column:
-    """Levels of a depth message in text order, as ``array<struct<price, qty>>``."""
+    """Levels of a depth message in text order, as ``array<struct<price, qty>>``.  A
+    quantity beyond 64 bits is null; the level keeps its price."""
     t = F.col(text) if isinstance(text, str) else text
     prices = F.regexp_extract_all(t, F.lit(PAIR_CAPTURE), 1)
     qtys = F.regexp_extract_all(t, F.lit(PAIR_CAPTURE), 2)
@@ -31,7 +33,7 @@ def parse_depth_levels(text: str | Column) -> Column:
         pairs,
         lambda x: F.struct(
             x["p"].cast("double").alias("price"),
-            x["q"].cast("double").cast("bigint").alias("qty"),
+            x["q"].cast("double").try_cast("bigint").alias("qty"),
         ),
     )
     empty = F.array().cast(LEVEL_TYPE)

@@ -38,8 +38,11 @@ def _payload_parts(payload: Column, symbol: Column) -> tuple[Column, Column, Col
 def payload_outcome(payload: Column, symbol: Column) -> Column:
     """'invalid' (not JSON), 'empty' (no, null or empty ``d``), 'missing_symbol' (no key
     equal to the symbol) or 'ok'."""
-    top, d, _ = _payload_parts(payload, symbol)
-    return (F.when(top.isNull(), F.lit("invalid"))
+    _, d, _ = _payload_parts(payload, symbol)
+    # inside brackets, text after the first value makes the array invalid or longer
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", strict)
+    return (F.when(whole.isNull() | (F.size(whole) != 1), F.lit("invalid"))
             .when(d.isNull() | (F.size(d) == 0), F.lit("empty"))
             .when(~F.map_contains_key(d, symbol), F.lit("missing_symbol"))
             .otherwise(F.lit("ok")))
@@ -115,9 +118,8 @@ def basket(instruments: DataFrame) -> DataFrame:
 
 
 def in_basket(rows: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Rows whose symbol is in the basket, exact case-sensitive match; the basket is
-    the instrument list, one row per listed symbol, so it is broadcast."""
-    return rows.join(F.broadcast(basket(instruments)), "symbol", "left_semi")
+    """Rows whose symbol is in the basket, exact case-sensitive match."""
+    return rows.join(basket(instruments), "symbol", "left_semi")
 
 
 def basket_depth_rows(harvested: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -126,8 +128,8 @@ def basket_depth_rows(harvested: DataFrame, instruments: DataFrame) -> DataFrame
 
 def ingest_rows(polls: DataFrame, instruments: DataFrame) -> DataFrame:
     """Flat in-session rows of basket symbols, one per distinct poll."""
-    flat = market_session(flatten_depth_payload(polls))
-    return in_basket(flat, instruments).select(*FLAT_COLUMNS)
+    wanted = in_basket(market_session(polls), instruments)
+    return flatten_depth_payload(wanted).select(*FLAT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- harvested files

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lobspark.functions.columns import LEVELS, positive
 from lobspark.operators import scans
-from lobspark.session import broadcast_if_small
+from lobspark.session import materialize
 
 FEATURES = ["spread_bps", "imb_l1", "imb_l5", "micro_dev_bps", "bid_depth_bps", "ask_depth_bps", "prev_ret_bps"]
 ROW_CHUNK = 65536
@@ -78,7 +78,7 @@ def train_and_apply(data: DataFrame, assignment: DataFrame, regimes: list[str])
     ``(predictions, evaluation)``; the evaluation has one row per regime.
     """
     # one row per day file; broadcast to the feature rows once its size is checked
-    joined = data.join(broadcast_if_small(assignment.select("source_file", "regime", "split")), "source_file")
+    joined = materialize(data.join(assignment.select("source_file", "regime", "split"), "source_file"), "model-features")
     preds, evals = [], []
     spark = data.sparkSession
     for regime in regimes:

@@ -18,7 +18,7 @@ from lobspark.functions.columns import (ANNUALISATION_SECONDS, BOOK_COLUMNS, DEP
 from lobspark.functions.filenames import OOD_START_DAY, day_id_from_name, is_ood, regime_from_name
 from lobspark.operators import datasets, depth, harvest, model, orders, quality, scans, views
 from lobspark.operators.quantiles import approx_quantiles, value_quantiles
-from lobspark.session import broadcast_if_small, scratch_path
+from lobspark.session import materialize, scratch_path
 from lobspark.sources import files
 from lobspark.sources.tables import read_table
 
@@ -127,6 +127,8 @@ def spread_and_coverage_from_orders(spark: SparkSession, data_dir: str) -> DataF
     sp = book.select("symbol", "bid_px_5", "ask_px_5",
                      (F.col("ask_px_1") - F.col("bid_px_1")).alias("spread"),
                      (F.try_divide(F.col("ask_px_1") - F.col("bid_px_1"), F.col("mid_price")) * 10000.0).alias("spread_bps"))
+    # written once: both the averages and the median come from one replay
+    sp = materialize(sp, "spreads")
     main = sp.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("snapshots"), *quality.level5_coverage_agg(),
         F.avg("spread").alias("mean_spread"), F.stddev_samp("spread").alias("std_spread"),
@@ -150,11 +152,11 @@ def rebuild_day_files_from_orders(spark: SparkSession, data_dir: str, out_dir: s
 def rebuild_day_files(spark: SparkSession, log: DataFrame, written: DataFrame, out_dir: str,
                       min_rows: int = 100) -> DataFrame:
     todo = datasets.pending_days(log, written).select("day_id")
-    # one row per pending day; broadcast to the log scan once its size is checked
-    pending_log = log.join(broadcast_if_small(todo), "day_id", "left_semi")
-    book = datasets.gate_series(orders.reconstruct_book(pending_log), min_rows)
-    files.write_table(book, out_dir, partition_by=("regime", "day_id"), mode="append")
-    return files.read_back(spark, out_dir, book).select(*BOOK_COLUMNS)
+    pending_log = log.join(todo, "day_id", "left_semi")
+    book = materialize(datasets.gate_series(orders.reconstruct_book(pending_log), min_rows), "pending-days")
+    # a day whose listing was lost in a stop is written over, not twice
+    files.write_table(book, out_dir, partition_by=("regime", "day_id"), mode="overwrite")
+    return book.select(*BOOK_COLUMNS)
 
 
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,9 +249,7 @@ def assemble_training_splits(spark: SparkSession, data_dir: str, out_dir: str |
     if not audit["complete"] or audit["train_val"] or audit["train_test"] or audit["val_test"]:
         raise RuntimeError(f"split assignment is not complete and disjoint: {audit.asDict()}")
     path = _out(spark, out_dir, "splits")
-    # the assignment has one row per day file, counted by the audit
-    side = broadcast_if_small(assignment.select("source_file", "split"), rows=audit["assigned"])
-    rows = datasets.with_day_columns(snaps).join(side, "source_file")
+    rows = datasets.with_day_columns(snaps).join(assignment.select("source_file", "split"), "source_file")
     files.write_table(rows, path, partition_by=("split",))
     sizes = files.written_sizes(spark, path, ["split"])
     days = assignment.groupBy("split").agg(F.count(F.lit(1)).alias("days"))
@@ -438,9 +438,9 @@ def ingest_depth_polls(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append in-session basket rows of the landed responses to daily CSV files and
     return the ingested rows."""
     rows = harvest.ingest_rows(_polls(spark, data_dir), read_table(spark, data_dir, "instruments"))
-    path = _out(spark, out_dir, "depth-csv")
-    files.append_depth_csv(rows, path)
-    return files.read_daily_depth_rows(spark, path).select(*harvest.FLAT_COLUMNS)
+    rows = materialize(rows, "depth-rows")
+    files.append_depth_csv(rows, _out(spark, out_dir, "depth-csv"))
+    return rows
 
 
 def read_depth_csv(spark: SparkSession, data_dir: str) -> DataFrame:

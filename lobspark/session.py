@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,9 +23,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Largest row count a lookup side may have to be sent whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def build_session(master: str | None = None, app_name: str = "lobspark",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -85,12 +81,3 @@ def materialize(df, job: str):
     path = scratch_path(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when it holds at most ``max_rows`` rows
-    (counted here unless ``rows`` is already known); a larger side is left to the
-    planner's shuffle join."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df

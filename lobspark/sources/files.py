@@ -28,6 +28,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     w = out.write.mode(mode)
+    if partition_by and mode == "overwrite":
+        w = w.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
@@ -58,34 +60,25 @@ HARVEST_CSV_SCHEMA = ("timestamp string, symbol string, ltp double, total_buy_qt
                       + ", ".join(f"{c} {'double' if '_px_' in c else 'bigint'}" for c in grouped_level_columns()))
 
 
-DAILY_CSV_SCHEMA = HARVEST_CSV_SCHEMA + ", poll_id bigint"
-
-
 def daily_csv_rows(flat: DataFrame) -> DataFrame:
     """Flat depth rows in the daily-file layout: local ISO 8601 time with its offset,
-    symbol, ltp, totals, five bid pairs, five ask pairs, then the poll id; plus the
-    ``trade_date`` partition value."""
+    symbol, ltp, totals, five bid pairs, five ask pairs; plus the ``trade_date``
+    partition value."""
     return flat.select(F.col("trade_date").cast("string").alias("trade_date"),
                        local_iso_text("polled_at").alias("timestamp"), "symbol", "ltp",
-                       "total_buy_qty", "total_sell_qty", *grouped_level_columns(), "poll_id")
+                       "total_buy_qty", "total_sell_qty", *grouped_level_columns())
 
 
-def append_depth_csv(flat: DataFrame, path: str) -> None:
+def append_depth_csv(flat: DataFrame, path: str, mode: str = "append") -> None:
     """Append flat depth rows to daily CSV file sets, one folder per exchange-local
     trade date, each file with one header line."""
-    (daily_csv_rows(flat).hint("rebalance", "trade_date").write.mode("append").partitionBy("trade_date")
+    (daily_csv_rows(flat).hint("rebalance", "trade_date").write.mode(mode).partitionBy("trade_date")
      .option("header", True).csv(path))
 
 
 def read_depth_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read daily depth CSV files with a declared schema; ``source_file`` is the file's
     name and ``trade_date`` its partition folder."""
-    df = spark.read.schema(DAILY_CSV_SCHEMA + ", trade_date date").option("header", True).csv(path)
+    df = spark.read.schema(HARVEST_CSV_SCHEMA + ", trade_date date").option("header", True).csv(path)
     return df.select(F.col("_metadata.file_name").alias("source_file"), *df.columns)
 
-
-def read_daily_depth_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Daily depth files read back as flat rows keyed by poll id."""
-    df = read_depth_csv(spark, path)
-    return df.select("poll_id", "symbol", F.col("timestamp").try_cast("timestamp").alias("polled_at"),
-                     "trade_date", "ltp", "total_buy_qty", "total_sell_qty", *grouped_level_columns())

@@ -8,23 +8,24 @@ filters on them reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("order_log", "book_snapshots", "depth_polls", "harvested_depth", "instruments", "output_files")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """``<data_dir>/<name>.parquet`` when it exists, else ``<data_dir>/<name>``."""
-    file_path = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(file_path):
-        return file_path
-    return os.path.join(data_dir, name)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, bool]:
+    """Path of a table and whether it is a folder: ``<name>.parquet``, a file or a folder,
+    else the folder ``<name>``.  Asks the file system that Spark itself reads from."""
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"):
+        found = spark._jvm.org.apache.hadoop.fs.Path(path)
+        store = found.getFileSystem(spark._jsc.hadoopConfiguration())
+        if store.exists(found):
+            return path, store.getFileStatus(found).isDirectory()
+    raise FileNotFoundError(f"no table {name} in {data_dir}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name)[0])
 
 
 def read_snapshots(spark: SparkSession, *paths: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Streaming ingest of landed broker responses into daily depth files.
 
-Landed responses arrive as Parquet files in a folder, in ``landed_at`` order.  Each
-micro-batch (every 5 seconds by default) flattens the responses, keeps rows inside the
-exchange session whose symbol is in the harvest basket, and appends them to CSV files
-partitioned by exchange-local trade date.  A response delivered twice (same
-``poll_id``) is written once: duplicates are dropped within a ``landed_at`` watermark,
-which bounds the deduplication state.  The file sink and the checkpoint make the
-output exactly-once across stops and restarts; responses landing late (long after
-they were polled) are still taken, because lateness is judged on ``landed_at``.
+Each micro-batch (every 5 seconds by default) flattens the responses that landed, keeps
+rows inside the exchange session whose symbol is in the harvest basket, and drops polls
+already taken by an earlier batch, however long ago.  Every batch writes folders of its
+own, so a batch repeated after a stop replaces what it wrote before:
+
+- ``rows/batch=<id>/trade_date=<day>``: the ingested rows with their poll id;
+- ``daily/batch=<id>/trade_date=<day>``: the daily CSV files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lobspark.operators import harvest
@@ -21,39 +23,50 @@ from lobspark.sources import files
 from lobspark.sources.tables import read_table
 from lobspark.streaming.sources import stream_table
 
-DEDUP_WATERMARK = "10 minutes"
+ROW_SCHEMA = ("poll_id bigint, symbol string, polled_at timestamp, ltp double, total_buy_qty bigint, "
+              "total_sell_qty bigint, " + files.HARVEST_CSV_SCHEMA.partition("total_sell_qty bigint, ")[2]
+              + ", batch bigint, trade_date date")
+
+
+def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows ingested so far."""
+    return spark.read.schema(ROW_SCHEMA).parquet(f"{out_dir}/rows")
+
 
+def batch_writer(instruments: DataFrame, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Writes the new polls of one micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = harvest.ingest_rows(batch, instruments)
+        if batch_id > 0:
+            # a poll's trade date never changes, so only the folders of its day are read
+            taken = ingested_rows(spark, out_dir).filter(F.col("batch") < batch_id).select("poll_id", "trade_date")
+            rows = rows.join(taken, ["poll_id", "trade_date"], "left_anti")
+        path = f"{out_dir}/rows/batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy("trade_date").parquet(path)
+        new = ingested_rows(spark, out_dir).filter(F.col("batch") == batch_id)
+        files.append_depth_csv(new, f"{out_dir}/daily/batch={batch_id}", mode="overwrite")
 
-def depth_ingest_stream(polls: DataFrame, instruments: DataFrame,
-                        dedup_watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """The streaming plan: dedup within the landed-at watermark, flatten, keep session
-    rows of basket symbols, shape as daily-file rows."""
-    unique = polls.withWatermark("landed_at", dedup_watermark).dropDuplicatesWithinWatermark(["poll_id"])
-    flat = harvest.market_session(harvest.flatten_rows(unique))
-    return files.daily_csv_rows(harvest.in_basket(flat, instruments))
+    return write
 
 
 def start_depth_ingest(polls: DataFrame, instruments: DataFrame, out_dir: str, checkpoint_dir: str,
-                       trigger_seconds: int | None = 5, available_now: bool = False) -> StreamingQuery:
-    """Start the ingest: CSV files with a header, partitioned by ``trade_date``."""
-    rows = depth_ingest_stream(polls, instruments)
-    writer = (rows.writeStream.format("csv").option("header", True).partitionBy("trade_date")
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+                       trigger_seconds: int = 5, available_now: bool = False) -> StreamingQuery:
+    """Start the ingest of a stream of landed responses."""
+    writer = polls.writeStream.foreachBatch(batch_writer(instruments, out_dir)).option(
+        "checkpointLocation", checkpoint_dir)
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start(out_dir)
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
 
 def stream_depth_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the ingest over everything landed in ``data_dir`` (until caught up) and
-    return the rows of the daily files."""
+    """Run the ingest over everything landed in ``data_dir`` (until caught up) and return
+    the ingested rows."""
     out_dir = out_dir or scratch_path(spark, "depth-stream")
     checkpoint_dir = checkpoint_dir or scratch_path(spark, "depth-stream-checkpoint")
     polls = stream_table(spark, data_dir, "depth_polls", max_files_per_trigger)
-    instruments = read_table(spark, data_dir, "instruments")
-    q = start_depth_ingest(polls, instruments, out_dir, checkpoint_dir, available_now=True)
-    q.awaitTermination()
-    return files.read_daily_depth_rows(spark, out_dir).select(*harvest.FLAT_COLUMNS)
+    start_depth_ingest(polls, read_table(spark, data_dir, "instruments"), out_dir, checkpoint_dir,
+                       available_now=True).awaitTermination()
+    return ingested_rows(spark, out_dir).select(*harvest.FLAT_COLUMNS)

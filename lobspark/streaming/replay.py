@@ -1,342 +1,76 @@
 """Book replays over the event log read as a stream.
 
-The log lands in ``seq`` order, but replay order is (event_time, seq) and some rows land
-late.  Each series (symbol, day_id) is a key of ``applyInPandasWithState``; its state
-holds:
-
-* the *settled* book -- the replay state after every row older than the newest time
-  seen minus ``lateness_ns`` -- and the key of the last settled row;
-* the *buffer* of unsettled rows in replay order, and the book after all of them;
-* the largest regime seen.  A copy of a row (same key) is dropped: either its key is
-  at or before the settled point or it is already in the buffer.
-
-A micro-batch whose rows all come after the buffer continues from the buffered book
-and emits only the new rows.  A late row (earlier than some buffered row) re-replays
-the buffer from the settled book and re-emits the rows from its position on.  Rows
-are therefore emitted eagerly, possibly more than once; each emission carries the
-micro-batch id as its version and the newest version of a key is the row's value.
-The sink writes every micro-batch to its own folder, so a replayed batch overwrites
-itself and output stays exactly-once across restarts.  Rows older than the settled
-point are too late and are dropped.
-
-The watermark runs on the landing position ``seq`` (read as microseconds), which only
-grows as the log lands; the simulated clock restarts for every series and day, so it
-cannot order arrivals.  A series is closed, and its state released, once
-``release_after_rows`` further rows have landed without one for it.
-
-The per-row fold is the inherently sequential part of a replay; the stream shards it
-by series and keeps its memory bounded by the lateness horizon.  Parsing, typing and
-sorting of depth levels happen in Spark SQL before the fold.
+The landed rows are the state.  Each micro-batch adds its rows to a staged log, then the
+symbol-days it touched are replayed from the staged log by the batch operators and written
+as a new version.  A late row therefore takes its place however late it is, a quiet series
+loses nothing, and a long one spreads over many tasks.  A symbol-day that gets no more
+rows costs no more work.
+
+Every batch writes folders of its own, so a batch repeated after a stop replaces what it
+wrote before: ``log/batch=<id>``, ``touched/version=<id>`` and ``books/version=<id>``.
 """
 
 from __future__ import annotations
 
-import heapq
-import pickle
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lobspark.functions.columns import BOOK_COLUMNS, DEPTH_BOOK_COLUMNS, LEVELS, level_columns
-from lobspark.operators import depth as depth_ops
-from lobspark.operators import orders as order_ops
+from lobspark.operators import depth, orders
 from lobspark.session import scratch_path
-from lobspark.streaming.sources import latest_versions, stream_table, versioned_writer
-
-# Ship this module's functions to executors by value, so the fold runs wherever the
-# package is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DEFAULT_LATENESS_NS = 2 * 3600 * 1_000_000_000
-DEFAULT_RELEASE_AFTER_ROWS = 1_000_000
-STATE_SCHEMA = "blob binary"
-SERIES = ["symbol", "day_id"]
-
-
-# The landing clock starts one second after the epoch: Spark treats an event time at or
-# below the initial watermark (the epoch) as late.
-LANDING_CLOCK_START_US = 1_000_000
-
-
-def _landing_clock(seq: str = "seq"):
-    """The landing position as a timestamp (one row = one microsecond)."""
-    return F.timestamp_micros(F.col(seq) + F.lit(LANDING_CLOCK_START_US))
-
-
-def _watermark_delay(release_after_rows: int) -> str:
-    return f"{max(1, release_after_rows // 1_000_000)} seconds"
-
-
-# --------------------------------------------------------------------------- book folds
-#
-# State is kept in plain dicts, lists and tuples so that it unpickles on any executor.
-
-def _order_book() -> dict:
-    """Open orders (id -> [price, is_bid, remainder]) and level volumes per side."""
-    return {"o": {}, "b": {}, "a": {}}
-
-
-def _order_copy(book: dict) -> dict:
-    return {"o": {k: list(v) for k, v in book["o"].items()}, "b": dict(book["b"]), "a": dict(book["a"])}
-
-
-def _apply_order(book: dict, payload) -> None:
-    is_sub, order_id, is_bid, price, qty = payload
-    if is_sub:
-        side = book["b"] if is_bid else book["a"]
-        side[price] = side.get(price, 0) + qty
-        book["o"][order_id] = [price, is_bid, qty]
-        return
-    o = book["o"].get(order_id)
-    if o is None:
-        return
-    px, bid, rem = o
-    amount = qty if (qty is not None and qty > 0) else rem
-    side = book["b"] if bid else book["a"]
-    left = side.get(px, 0) - amount
-    if left > 0:
-        side[px] = left
-    else:
-        side.pop(px, None)
-    if amount >= rem:
-        del book["o"][order_id]
-    else:
-        o[2] = rem - amount
-
-
-def _levels_row(bids: list, asks: list, depth: int = LEVELS) -> list:
-    vals = []
-    for i in range(depth):
-        b = bids[i] if i < len(bids) else (0.0, 0)
-        a = asks[i] if i < len(asks) else (0.0, 0)
-        vals += [float(b[0]), int(b[1]), float(a[0]), int(a[1])]
-    return vals
-
-
-def _order_top(book: dict, depth: int = LEVELS) -> list:
-    return _levels_row(heapq.nlargest(depth, book["b"].items()), heapq.nsmallest(depth, book["a"].items()), depth)
-
+from lobspark.streaming.sources import stream_table
 
-def _depth_book() -> dict:
-    """The last bid and ask sides, each a list of (price, qty) best first."""
-    return {"b": [], "a": []}
+Replay = Callable[[DataFrame], DataFrame]
 
 
-def _depth_copy(book: dict) -> dict:
-    return {"b": list(book["b"]), "a": list(book["a"])}
+def same_series(left: DataFrame, right: DataFrame) -> F.Column:
+    """Equal symbol and day, nulls included."""
+    return left["symbol"].eqNullSafe(right["symbol"]) & left["day_id"].eqNullSafe(right["day_id"])
 
 
-def _apply_depth(book: dict, payload) -> None:
-    is_bid, levels = payload
-    book["b" if is_bid else "a"] = levels
+def batch_writer(replay: Replay, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Stages one micro-batch and replays the symbol-days it touched."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
+        landed = spark.read.schema(batch.schema).parquet(f"{out_dir}/log/batch={batch_id}")
+        landed.select("symbol", "day_id").distinct().write.mode("overwrite").parquet(
+            f"{out_dir}/touched/version={batch_id}")
+        touched = spark.read.parquet(f"{out_dir}/touched/version={batch_id}")
+        staged = spark.read.schema(batch.schema).option("basePath", f"{out_dir}/log").parquet(f"{out_dir}/log")
+        replay(staged.join(touched, same_series(staged, touched), "left_semi")).write.mode("overwrite").parquet(
+            f"{out_dir}/books/version={batch_id}")
 
+    return write
 
-def _new_state(book: dict, copy) -> dict:
-    return {"settled": book, "settled_key": None, "buffer": [], "head": copy(book),
-            "max_t": None, "regime": None, "dropped": 0}
 
+def newest_books(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last replay of every symbol-day."""
+    last = spark.read.parquet(f"{out_dir}/touched").groupBy("symbol", "day_id").agg(F.max("version").alias("version"))
+    books = spark.read.parquet(f"{out_dir}/books")
+    newest = books.join(last, same_series(books, last) & (books["version"] == last["version"]), "left_semi")
+    return newest.drop("version")
 
-def _fold_batch(st: dict, rows: list, apply, copy, emit, lateness_ns: int) -> list:
-    """Merge new rows ``((event_time, seq), payload)`` into the series state and return
-    the rows to emit."""
-    fresh = []
-    buffered = {key for key, _ in st["buffer"]}
-    for key, payload in rows:
-        if key in buffered:
-            continue
-        buffered.add(key)
-        if st["settled_key"] is not None and key <= st["settled_key"]:
-            st["dropped"] += 1
-            continue
-        fresh.append((key, payload))
-    if not fresh:
-        return []
-    fresh.sort(key=lambda r: r[0])
-    out = []
-    buf = st["buffer"]
-    if not buf or fresh[0][0] > buf[-1][0]:
-        for key, payload in fresh:
-            apply(st["head"], payload)
-            out.append(emit(st["head"], key))
-        buf.extend(fresh)
-    else:
-        first = fresh[0][0]
-        merged = sorted(buf + fresh, key=lambda r: r[0])
-        book = copy(st["settled"])
-        for key, payload in merged:
-            apply(book, payload)
-            if key >= first:
-                out.append(emit(book, key))
-        st["head"] = book
-        st["buffer"] = buf = merged
-    newest = fresh[-1][0][0]
-    st["max_t"] = newest if st["max_t"] is None else max(st["max_t"], newest)
-    horizon = st["max_t"] - lateness_ns
-    settle = 0
-    while settle < len(buf) and buf[settle][0][0] < horizon:
-        key, payload = buf[settle]
-        apply(st["settled"], payload)
-        st["settled_key"] = key
-        settle += 1
-    if settle:
-        st["buffer"] = buf[settle:]
-    return out
 
-
-def _stateful(new_book, copy, to_rows, apply, emit, columns: list[str], lateness_ns: int):
-    """The per-series state function; the state times out one microsecond of landing
-    clock after the series' last landed row, i.e. once the watermark delay has passed."""
-    def fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        st = pickle.loads(state.get[0]) if state.exists else _new_state(new_book(), copy)
-        symbol, day_id = key
-        rows = []
-        last_seq = 0
-        for pdf in pdfs:
-            if len(pdf):
-                last_seq = max(last_seq, int(pdf["seq"].max()))
-            rows.extend(to_rows(st, pdf))
-        out = _fold_batch(st, rows, apply, copy, lambda b, k: emit(b, k, symbol, day_id, st), lateness_ns)
-        state.update((pickle.dumps(st, protocol=pickle.HIGHEST_PROTOCOL),))
-        last_ms = (last_seq + LANDING_CLOCK_START_US) // 1000
-        state.setTimeoutTimestamp(max(last_ms + 1, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-    return fold
-
-
-# --------------------------------------------------------------------------- order replay
-
-BOOK_STREAM_COLUMNS = BOOK_COLUMNS + ["two_sided"]
-BOOK_STREAM_SCHEMA = ("symbol string, day_id bigint, regime string, seq bigint, timestamp bigint, "
-                      + ", ".join(f"{c} {'double' if '_px_' in c else 'bigint'}" for c in level_columns())
-                      + ", mid_price double, two_sided boolean")
-
-
-def _order_rows(st: dict, pdf: pd.DataFrame) -> list:
-    regs = pdf["regime"].dropna()
-    if len(regs):
-        r = regs.max()
-        st["regime"] = r if st["regime"] is None else max(st["regime"], r)
-    ev = pdf[pdf["is_order"]]
-    rows = []
-    for t, seq, is_sub, oid, is_bid, px, q in zip(ev["event_time"], ev["seq"], ev["is_sub"], ev["order_id"],
-                                                   ev["is_bid"], ev["price"], ev["quantity"]):
-        qty = None if pd.isna(q) else int(q)
-        rows.append(((int(t), int(seq)), (bool(is_sub), int(oid), bool(is_bid), None if pd.isna(px) else float(px), qty)))
-    return rows
-
-
-def _emit_order(book: dict, key, symbol, day_id, st: dict) -> tuple:
-    vals = _order_top(book)
-    b1, a1 = vals[0], vals[2]
-    two = b1 > 0 and a1 > 0
-    mid = (b1 + a1) / 2.0 if two else 0.0
-    return (symbol, int(day_id), st["regime"], key[1], key[0], *vals, mid, two)
-
-
-def book_stream(log: DataFrame, lateness_ns: int = DEFAULT_LATENESS_NS,
-                release_after_rows: int = DEFAULT_RELEASE_AFTER_ROWS) -> DataFrame:
-    """Streaming plan of the order replay: versioned top-of-book rows (the sink adds
-    the version)."""
-    is_order = F.col("event_type").isin(*order_ops.ORDER_TYPES) & F.col("order_id").isNotNull()
-    price = F.col("limit_price").cast("string").try_cast("double")
-    staged = log.select(
-        "symbol", "day_id", "regime", "seq", "event_time",
-        (F.col("event_type") == F.lit(order_ops.SUBMITTED)).alias("is_sub"),
-        "order_id", F.coalesce(F.col("side").contains("BID"), F.lit(False)).alias("is_bid"),
-        price.alias("price"), "quantity", is_order.alias("is_order"), _landing_clock().alias("_tl"))
-    px = F.col("price")
-    valid_sub = (px.isNotNull() & ~F.isnan(px) & (px != F.lit(float("inf"))) & (px > 0)
-                 & F.col("quantity").isNotNull() & (F.col("quantity") > 0))
-    # invalid submissions never change the book nor emit a row; keep them only for
-    # their regime value
-    keep_as_order = F.col("is_order") & (~F.col("is_sub") | valid_sub)
-    staged = staged.withColumn("is_order", F.coalesce(keep_as_order, F.lit(False)))
-    staged = staged.filter(F.col("is_order") | F.col("regime").isNotNull())
-    fold = _stateful(_order_book, _order_copy, _order_rows, _apply_order, _emit_order, BOOK_STREAM_COLUMNS,
-                     lateness_ns)
-    return (staged.withWatermark("_tl", _watermark_delay(release_after_rows))
-            .groupBy("symbol", "day_id")
-            .applyInPandasWithState(fold, BOOK_STREAM_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def stream_reconstruct_book(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-                            lateness_ns: int = DEFAULT_LATENESS_NS) -> DataFrame:
-    """Run the order replay over the log landed in ``data_dir`` until caught up and
-    return the newest version of every two-sided snapshot."""
-    out_dir = out_dir or scratch_path(spark, "book-stream")
-    checkpoint_dir = checkpoint_dir or scratch_path(spark, "book-stream-checkpoint")
+def run_replay(spark: SparkSession, data_dir: str, replay: Replay, out_dir: str, checkpoint_dir: str,
+               max_files_per_trigger: int | None) -> DataFrame:
+    """Replay everything landed in ``data_dir`` until caught up."""
     log = stream_table(spark, data_dir, "order_log", max_files_per_trigger)
-    q = (book_stream(log, lateness_ns).writeStream.foreachBatch(versioned_writer(out_dir))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return final_book(spark, out_dir)
-
-
-def final_book(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Newest version per (symbol, day_id, seq), two-sided rows only, with the series'
-    largest regime."""
-    latest = latest_versions(spark, out_dir, ["symbol", "day_id", "seq"])
-    regimes = latest.groupBy("symbol", "day_id").agg(F.max("regime").alias("_reg"))
-    return (latest.filter(F.col("two_sided")).join(regimes, ["symbol", "day_id"])
-            .withColumn("regime", F.col("_reg")).select(*BOOK_COLUMNS))
-
-
-# --------------------------------------------------------------------------- depth replay
-
-DEPTH_STREAM_SCHEMA = ("symbol string, day_id bigint, seq bigint, timestamp bigint, "
-                       + ", ".join(f"{c} {'double' if '_px_' in c else 'bigint'}" for c in level_columns())
-                       + ", mid_price double")
+    log.writeStream.foreachBatch(batch_writer(replay, out_dir)).option(
+        "checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
+    return newest_books(spark, out_dir)
 
 
-def _depth_rows(st: dict, pdf: pd.DataFrame) -> list:
-    rows = []
-    for t, seq, is_bid, levels in zip(pdf["event_time"], pdf["seq"], pdf["is_bid"], pdf["levels"]):
-        lv = [] if levels is None else [(float(x["price"]), int(x["qty"])) for x in levels]
-        rows.append(((int(t), int(seq)), (bool(is_bid), lv)))
-    return rows
-
-
-def _emit_depth(book: dict, key, symbol, day_id, st: dict) -> tuple:
-    vals = _levels_row(book["b"], book["a"])
-    return (symbol, int(day_id), key[1], key[0], *vals, (vals[0] + vals[2]) / 2.0)
-
-
-def depth_stream(log: DataFrame, lateness_ns: int = DEFAULT_LATENESS_NS,
-                 release_after_rows: int = DEFAULT_RELEASE_AFTER_ROWS) -> DataFrame:
-    """Streaming plan of the depth replay: depth text parsed, sorted and cut to five
-    levels in Spark, sides carried in state."""
-    msgs = depth_ops.depth_events(log, positive_time=True)
-    staged = msgs.select("symbol", "day_id", "seq", "event_time",
-                         (F.col("event_type") == F.lit("BID_DEPTH")).alias("is_bid"),
-                         depth_ops._sorted_levels(depth=LEVELS).alias("levels"), _landing_clock().alias("_tl"))
-    fold = _stateful(_depth_book, _depth_copy, _depth_rows, _apply_depth, _emit_depth, DEPTH_BOOK_COLUMNS,
-                     lateness_ns)
-    return (staged.withWatermark("_tl", _watermark_delay(release_after_rows))
-            .groupBy("symbol", "day_id")
-            .applyInPandasWithState(fold, DEPTH_STREAM_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+def stream_reconstruct_book(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Two-sided snapshots of the order replay, kept up to date as log files land."""
+    return run_replay(spark, data_dir, orders.reconstruct_book, out_dir or scratch_path(spark, "book-stream"),
+                      checkpoint_dir or scratch_path(spark, "book-stream-checkpoint"), max_files_per_trigger)
 
 
 def stream_depth_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-                           lateness_ns: int = DEFAULT_LATENESS_NS) -> DataFrame:
-    """Run the depth replay over the log landed in ``data_dir`` until caught up and
-    return the newest version of every snapshot."""
-    out_dir = out_dir or scratch_path(spark, "depth-snap-stream")
-    checkpoint_dir = checkpoint_dir or scratch_path(spark, "depth-snap-stream-checkpoint")
-    log = stream_table(spark, data_dir, "order_log", max_files_per_trigger)
-    q = (depth_stream(log, lateness_ns).writeStream.foreachBatch(versioned_writer(out_dir))
-         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return latest_versions(spark, out_dir, ["symbol", "day_id", "seq"]).select(*DEPTH_BOOK_COLUMNS)
+                           checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Snapshots of the depth replay, kept up to date as log files land."""
+    return run_replay(spark, data_dir, depth.depth_to_snapshots, out_dir or scratch_path(spark, "depth-snap-stream"),
+                      checkpoint_dir or scratch_path(spark, "depth-snap-checkpoint"), max_files_per_trigger)

@@ -1,47 +1,19 @@
-"""Streaming reads of the engine's tables and versioned (upsert) sinks.
-
-A table is streamed from its folder: ``<data_dir>/<name>/`` when it is a folder of
-Parquet files, else the Parquet files named ``<name>.parquet`` inside ``data_dir``.
-New files landing there are picked up by later micro-batches.
-"""
+"""Streaming reads of the engine's tables."""
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from lobspark.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over a table, with the schema taken from the data."""
-    folder = os.path.join(data_dir, name)
-    if os.path.isdir(folder):
-        path, glob = folder, None
-    else:
-        path, glob = data_dir, f"{name}.parquet"
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet") if glob else folder).schema
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    """A streaming DataFrame over a table, with the schema taken from the data.  A table
+    that is a folder is watched for new files; a missing table is an error."""
+    path, is_folder = table_path(spark, data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
-def versioned_writer(path: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``<path>/version=<id>``.
-
-    Overwriting the batch's own folder makes a replayed batch (after a failure or a
-    restart) idempotent, so the sink is exactly-once together with the checkpoint.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}"))
-    return write
-
-
-def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key in a versioned sink folder."""
-    df = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("version").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -1,94 +1,104 @@
-"""A plain-Python, event-at-a-time model of the book replay rules, used only as a test
-oracle for the data-parallel Spark operators."""
+"""A Spark-free model of the book replay, used only as a test oracle.
+
+It works order by order, then level by level, and only then looks at single events: the
+life of each order gives its volume changes, the changes of each price level give the
+level's volume over time, and the book at an event is looked up in those histories.
+"""
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import defaultdict
+from bisect import bisect_right
+from collections import Counter, defaultdict
 
-ORDER_TYPES = ("ORDER_SUBMITTED", "ORDER_CANCELLED", "ORDER_EXECUTED")
+LIFECYCLE = {"ORDER_SUBMITTED", "ORDER_CANCELLED", "ORDER_EXECUTED"}
 
 
-def _price(text):
-    if text is None:
-        return None
+def usable_price(text):
+    """The price as a number, or None where no order can rest at it."""
     try:
-        return float(text)
+        price = float(text)
     except (TypeError, ValueError):
         return None
+    return price if 0 < price < math.inf else None
 
 
-def replay_series(rows, depth=5):
-    """rows: dicts of one series with seq, event_time, event_type, order_id, side,
-    limit_price, quantity.  Returns (top rows incl. one-sided, deltas, levels, stats)."""
-    seen = set()
-    evs = []
-    for r in rows:
-        if r["event_type"] not in ORDER_TYPES or r["order_id"] is None or r["seq"] in seen:
-            continue
-        seen.add(r["seq"])
-        evs.append(r)
-    evs.sort(key=lambda r: (r["event_time"], r["seq"]))
-    orders = {}
-    book = {"BID": defaultdict(int), "ASK": defaultdict(int)}
-    tops, deltas, levels = [], [], []
-    stats = dict(events=len(evs), invalid_submissions=0, reused_ids=0, idle_removals=0,
-                 over_removals=0, floored=0)
-    for r in evs:
-        q = r["quantity"]
-        if r["event_type"] == "ORDER_SUBMITTED":
-            px = _price(r["limit_price"])
-            if px is None or math.isnan(px) or math.isinf(px) or px <= 0 or q is None or q <= 0:
-                stats["invalid_submissions"] += 1
-                continue
-            side = "BID" if (r["side"] is not None and "BID" in r["side"]) else "ASK"
-            if r["order_id"] in orders:
-                stats["reused_ids"] += 1
-            orders[r["order_id"]] = {"px": px, "side": side, "rem": q}
-            book[side][px] += q
-            deltas.append((r["seq"], side, px, q))
-            levels.append((r["seq"], side, px, book[side][px]))
+def is_valid(event):
+    return event["event_type"] != "ORDER_SUBMITTED" or (
+        usable_price(event["limit_price"]) is not None and (event["quantity"] or 0) > 0)
+
+
+def order_changes(history, stats):
+    """(position, side, price, change) for the events of one order id, in time order."""
+    left, where = 0, None
+    for position, event in history:
+        size = event["quantity"] or 0
+        if event["event_type"] == "ORDER_SUBMITTED":
+            stats["reused_ids"] += left > 0
+            left, where = size, ("BID" if "BID" in (event["side"] or "") else "ASK", usable_price(event["limit_price"]))
+            yield position, *where, size
+        elif left == 0:
+            stats["idle_removals"] += 1
         else:
-            o = orders.get(r["order_id"])
-            if o is None:
-                stats["idle_removals"] += 1
-            else:
-                amount = q if (q is not None and q > 0) else o["rem"]
-                if amount > o["rem"]:
-                    stats["over_removals"] += 1
-                lvl = book[o["side"]]
-                new = lvl[o["px"]] - amount
-                if new < 0:
-                    stats["floored"] += 1
-                lvl[o["px"]] = max(0, new)
-                deltas.append((r["seq"], o["side"], o["px"], -amount))
-                levels.append((r["seq"], o["side"], o["px"], lvl[o["px"]]))
-                if lvl[o["px"]] <= 0:
-                    del lvl[o["px"]]
-                if amount >= o["rem"]:
-                    del orders[r["order_id"]]
-                else:
-                    o["rem"] -= amount
-        bids = sorted(((p, v) for p, v in book["BID"].items() if v > 0), key=lambda x: -x[0])[:depth]
-        asks = sorted(((p, v) for p, v in book["ASK"].items() if v > 0), key=lambda x: x[0])[:depth]
-        row = {"seq": r["seq"], "timestamp": r["event_time"]}
-        for i in range(depth):
-            row[f"bid_px_{i+1}"] = bids[i][0] if i < len(bids) else 0.0
-            row[f"bid_qty_{i+1}"] = bids[i][1] if i < len(bids) else 0
-            row[f"ask_px_{i+1}"] = asks[i][0] if i < len(asks) else 0.0
-            row[f"ask_qty_{i+1}"] = asks[i][1] if i < len(asks) else 0
-        b1, a1 = row["bid_px_1"], row["ask_px_1"]
-        row["mid_price"] = (b1 + a1) / 2 if b1 > 0 and a1 > 0 else 0.0
-        tops.append(row)
+            taken = size if size > 0 else left
+            stats["over_removals"] += taken > left
+            left = max(left - taken, 0)
+            yield position, *where, -taken
+
+
+def level_histories(changes, stats):
+    """For each (side, price): positions of its changes and the volume after each."""
+    histories = defaultdict(lambda: ([], []))
+    for position, side, price, change in sorted(changes):
+        positions, volumes = histories[side, price]
+        after = (volumes[-1] if volumes else 0) + change
+        stats["floored"] += after < 0
+        positions.append(position)
+        volumes.append(max(after, 0))
+    return histories
+
+
+def book_at(position, histories, depth):
+    """Columns of the best levels after the event at ``position``."""
+    row, best = {}, {}
+    for side, name, pick in (("BID", "bid", heapq.nlargest), ("ASK", "ask", heapq.nsmallest)):
+        live = []
+        for (of_side, price), (positions, volumes) in histories.items():
+            changes = bisect_right(positions, position)
+            if of_side == side and changes and volumes[changes - 1]:
+                live.append((price, volumes[changes - 1]))
+        levels = pick(depth, live) + [(0.0, 0)] * depth
+        best[name] = levels[0][0]
+        for i, (price, volume) in enumerate(levels[:depth], 1):
+            row |= {f"{name}_px_{i}": price, f"{name}_qty_{i}": volume}
+    return row | {"mid_price": sum(best.values()) / 2 if all(best.values()) else 0.0}
+
+
+def replay_series(rows, depth=5):
+    """Top-of-book rows (one-sided ones included), volume changes, level volumes and
+    counts of one series, from its log rows as dicts."""
+    distinct = {r["seq"]: r for r in rows if r["event_type"] in LIFECYCLE and r["order_id"] is not None}
+    ordered = sorted(distinct.values(), key=lambda r: (r["event_time"], r["seq"]))
+    valid = [event for event in ordered if is_valid(event)]
+    stats = Counter(events=len(ordered), invalid_submissions=len(ordered) - len(valid), reused_ids=0, idle_removals=0,
+                    over_removals=0, floored=0)
+    by_order = defaultdict(list)
+    for position, event in enumerate(valid):
+        by_order[event["order_id"]].append((position, event))
+    changes = [change for history in by_order.values() for change in order_changes(history, stats)]
+    histories = level_histories(changes, stats)
+    tops = [{"seq": event["seq"], "timestamp": event["event_time"], **book_at(position, histories, depth)}
+            for position, event in enumerate(valid)]
+    deltas = {(valid[position]["seq"], side, price, change) for position, side, price, change in changes}
+    levels = {(valid[position]["seq"], side, price, volume) for (side, price), history in histories.items()
+              for position, volume in zip(*history)}
     return tops, deltas, levels, stats
 
 
 def replay_log(rows, depth=5):
-    """Replay every (symbol, day_id) series of a list of log dicts."""
+    """``replay_series`` of every (symbol, day_id) in a list of log dicts."""
     series = defaultdict(list)
-    for r in rows:
-        series[(r["symbol"], r["day_id"])].append(r)
-    out = {}
-    for key, rs in series.items():
-        out[key] = replay_series(rs, depth)
-    return out
+    for row in rows:
+        series[row["symbol"], row["day_id"]].append(row)
+    return {key: replay_series(own, depth) for key, own in series.items()}

@@ -76,6 +76,10 @@ def _compare_with_model(spark, path, bucket_size=16):
                 bad += 1
                 break
     assert bad == 0
+    for index, operator, columns in ((1, orders.order_deltas, ["seq", "side", "price", "delta"]),
+                                     (2, orders.level_volumes, ["seq", "side", "price", "volume"])):
+        exp_rows = {(*key, *row) for key, parts in model.items() for row in parts[index]}
+        assert {tuple(r) for r in operator(log).select("symbol", "day_id", *columns).collect()} == exp_rows
     anomalies = {(r["symbol"], r["day_id"]): r.asDict() for r in orders.replay_anomalies(log).collect()}
     for key, (_, _, _, stats) in model.items():
         if stats["events"] == 0:

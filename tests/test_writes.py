@@ -56,7 +56,11 @@ def test_rerun_skips_written_days(spark, scratch):
     done_days = first.select("day_id", "regime").distinct() \
         .select(day_file_name(F.col("day_id"), F.col("regime")).alias("file_name"))
     rerun = jobs.rebuild_day_files(spark, log, written.select("file_name").unionByName(done_days), out, 100)
-    assert rerun.count() == n_first
+    assert rerun.count() == 0
+    assert spark.read.parquet(out).count() == n_first
+    # the listing was lost: the days are written over, not twice
+    again = jobs.rebuild_day_files(spark, log, written, out, min_rows=100)
+    assert again.count() == n_first == spark.read.parquet(out).count()
     assert glob.glob(os.path.join(out, "regime=*", "day_id=*"))
 
 
