@@ -88,12 +88,11 @@ def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
     A null or empty text is its closing token alone.  Repeated rows count as often as they
     occur and score alike.  Without training texts every token is unseen.
     """
-    keyed = docs.select(*keep, "text", F.xxhash64(whole_text()).alias("text_hash"))
+    row_key = F.xxhash64(*keep, whole_text()).alias("row_key")
     words, pairs, backoff, total = train(token_rows(docs.filter(is_training)))
     least = max(2, math.ceil(PAIR_SHARE * max(total["tokens"], 1)))
     smooth = total["tokens"] + 0.5 * (total["types"] + 1)
-    key = (*keep, "text_hash")
-    tokens = token_rows(keyed, *key)
+    tokens = token_rows(docs.select(row_key, "text"), "row_key")
     weighed = tokens.join(F.broadcast(backoff), "before", "left")
     alpha = F.log10(F.coalesce("backoff", F.lit(1.0)))
 
@@ -101,25 +100,25 @@ def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
     known = weighed.join(common, "word", "left").join(F.broadcast(pairs), ["before", "word"], "left")
     base = lambda n: F.log10((F.coalesce(n, F.lit(0)) + 0.5) / smooth)
     # rare words, whose own probability is looked up below, add only their backoff weight
-    here = known.groupBy(*key).agg(
+    here = known.groupBy("row_key").agg(
         F.count("*").alias("n_tokens"), F.count("n").alias("n_known"),
         F.sum(F.when(F.col("n").isNotNull(), base(F.col("n"))).otherwise(0.0)).alias("base_score"),
         F.sum(F.when(F.col("p").isNotNull(), F.log10("p")).otherwise(
             alpha + F.coalesce(F.log10("p_word"), F.lit(0.0)))).alias("score"),
         F.sum(F.when(F.col("word") == EDGE, 1).otherwise(0)).alias("copies"))
-    rare = tokens.select(*key, "word").join(common, "word", "left_anti").groupBy(*key, "word").agg(
+    rare = tokens.select("row_key", "word").join(common, "word", "left_anti").groupBy("row_key", "word").agg(
         F.count("*").alias("times")).join(words.filter(F.col("n") < least), "word", "left")
-    looked_up = rare.groupBy(*key).agg(
+    looked_up = rare.groupBy("row_key").agg(
         F.lit(0).cast("long").alias("n_tokens"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("times") * base(F.col("n"))).alias("base_score"),
         F.sum(F.col("times") * F.log10(F.coalesce("p", F.lit(total["unseen"])))).alias("score"),
         F.lit(0).cast("long").alias("copies"))
     sums = ("n_tokens", "n_known", "base_score", "score", "copies")
-    scored = here.unionByName(looked_up).groupBy(*key).agg(*(F.sum(c).alias(c) for c in sums))
+    scored = here.unionByName(looked_up).groupBy("row_key").agg(*(F.sum(c).alias(c) for c in sums))
     per_copy = [(F.col(c) / F.col("copies")).cast(t).alias(c)
                 for c, t in zip(sums, ("long", "long", "double", "double"))]
-    return scored.select(*keep, *per_copy, F.lit(total["tokens"]).cast("long").alias("train_tokens"),
-                         F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    return docs.select(*keep, row_key).join(scored, "row_key").select(
+        *keep, *per_copy, F.lit(total["tokens"]).cast("long").alias("train_tokens"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
