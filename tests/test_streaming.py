@@ -102,3 +102,48 @@ def test_ingest_stream_equals_batch_after_restart(spark, scratch):
     cols = harvest.FLAT_COLUMNS
     assert _rows(got, cols) == _rows(exp, cols)
     assert got.count() == got.select("poll_id").distinct().count()
+
+
+def test_polls_taken_once_however_late(spark, scratch):
+    # Made-up responses: poll 1 comes again hours later, poll 2 lands hours late.
+    schema = "poll_id long, polled_at timestamp, landed_at timestamp, symbol string, collector string, payload string"
+    payload = '{"s": "ok", "d": {"S": {"ltp": 5}}}'
+    land = os.path.join(scratch, "land")
+    # a table stored as a folder that is named like a file
+    folder = os.path.join(land, "depth_polls.parquet")
+    os.makedirs(folder)
+    spark.createDataFrame([("S", True)], "symbol string, in_basket boolean").write.parquet(
+        os.path.join(land, "instruments.parquet"))
+    for i, (poll, polled, landed) in enumerate([(1, "05:00", "05:00"), (3, "09:30", "09:30"), (2, "05:10", "11:00"),
+                                                (1, "05:00", "12:00")]):
+        row = spark.sql(f"select timestamp'2024-01-02 {polled}:00' a, timestamp'2024-01-02 {landed}:00' b").first()
+        part = spark.createDataFrame([(poll, row["a"], row["b"], "S", "c", payload)], schema)
+        path = os.path.join(folder, f"p{i}.parquet")
+        pq.write_table(part.toArrow(), path)
+        _landed(path, i)
+    got = ingest.stream_depth_ingest(spark, land, os.path.join(scratch, "o"), os.path.join(scratch, "c"),
+                                     max_files_per_trigger=1)
+    assert sorted(r["poll_id"] for r in got.collect()) == [1, 2, 3]
+
+
+def test_quiet_series_and_late_regime(spark, scratch):
+    # Made-up series: its rows land very far apart, and its largest regime comes last on a
+    # row that is no order event.
+    schema = ("seq long, symbol string, day_id long, regime string, event_time long, event_type string, "
+              "order_id long, side string, limit_price string, quantity long, depth_text string")
+    rows = [
+        (1, "S", 1, "MOMENTUM", 9 * 3600 * 10**9, "ORDER_SUBMITTED", 10, "Side.BID", "100", 5, None),
+        (5_000_000, "S", 1, None, 14 * 3600 * 10**9, "ORDER_SUBMITTED", 11, "Side.ASK", "102", 5, None),
+        (9_000_000, "S", 1, None, 10 * 3600 * 10**9, "ORDER_SUBMITTED", 12, "Side.BID", "101", 7, None),
+        (9_000_001, "S", 1, "VOLATILE", 15 * 3600 * 10**9, "AGENT_WAKEUP", None, None, None, None, None),
+    ]
+    land = os.path.join(scratch, "land")
+    os.makedirs(os.path.join(land, "order_log"))
+    for i, row in enumerate(rows):
+        path = os.path.join(land, "order_log", f"p{i}.parquet")
+        pq.write_table(spark.createDataFrame([row], schema).toArrow(), path)
+        _landed(path, i)
+    got = replay.stream_reconstruct_book(spark, land, os.path.join(scratch, "o"), os.path.join(scratch, "c"),
+                                         max_files_per_trigger=1).collect()
+    assert [(r["seq"], r["regime"], r["bid_px_1"], r["bid_px_2"], r["ask_px_1"]) for r in got] == [
+        (5_000_000, "VOLATILE", 101.0, 100.0, 102.0)]
