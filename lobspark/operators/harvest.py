@@ -161,12 +161,16 @@ def imbalance_stats(harvested: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.avg("imb").alias("mean_imbalance"), F.avg("l1").alias("mean_l1_imbalance"))
 
 
+def in_written_session(harvested: DataFrame, open_: str = "09:15:00", close: str = "15:30:00") -> DataFrame:
+    """Rows whose local time of day, as written in the text, lies in the session."""
+    tod = F.regexp_extract(F.col("timestamp"), _LOCAL_TEXT, 2)
+    return harvested.filter((tod != "") & (tod >= F.lit(open_)) & (tod < F.lit(close)))
+
+
 def harvest_spread_coverage(harvested: DataFrame, open_: str = "09:15:00", close: str = "15:30:00") -> DataFrame:
     """Per symbol and local date, inside the session by the written local time: rows,
     level-5 coverage, quoted rows and their mean spread in basis points."""
-    rows = with_parsed_time(harvested)
-    tod = F.regexp_extract(F.col("timestamp"), _LOCAL_TEXT, 2)
-    rows = rows.filter((tod != "") & (tod >= F.lit(open_)) & (tod < F.lit(close)))
+    rows = with_parsed_time(in_written_session(harvested, open_, close))
     n = F.count(F.lit(1))
     quoted = positive("bid_px_1") & positive("ask_px_1")
     mid = (F.col("ask_px_1") + F.col("bid_px_1")) / 2.0

@@ -68,13 +68,19 @@ def order_events(log: DataFrame) -> DataFrame:
             .select(*ORDER_EVENT_COLUMNS))
 
 
-def _typed(events: DataFrame) -> DataFrame:
-    price = F.col("limit_price").cast("string").try_cast("double")
+def _price() -> F.Column:
+    return F.col("limit_price").cast("string").try_cast("double")
+
+
+def _rejection() -> F.Column:
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
-    bad_price = ~finite_positive(price)
     bad_qty = F.col("quantity").isNull() | (F.col("quantity") <= 0)
-    reason = (F.when(is_sub & bad_price, F.lit("bad_price"))
-              .when(is_sub & bad_qty, F.lit("bad_quantity")))
+    return (F.when(is_sub & ~finite_positive(_price()), F.lit("bad_price"))
+            .when(is_sub & bad_qty, F.lit("bad_quantity")))
+
+
+def _typed(events: DataFrame) -> DataFrame:
+    price, reason = _price(), _rejection()
     return events.select(
         "seq", "symbol", "day_id", "event_time", "event_type", "order_id",
         F.coalesce(F.col("side").contains("BID"), F.lit(False)).alias("is_bid"),
@@ -89,9 +95,10 @@ def normalize_orders(events: DataFrame) -> DataFrame:
     return _typed(events.dropDuplicates(["seq"]))
 
 
-def quarantined_orders(normalized: DataFrame) -> DataFrame:
-    """The invalid submissions with their reason, for a quarantine table."""
-    return normalized.filter(~F.col("valid"))
+def quarantined_orders(log: DataFrame) -> DataFrame:
+    """The invalid submissions as landed, one per ``seq``, with their reason."""
+    submitted = log.filter((F.col("event_type") == SUBMITTED) & F.col("order_id").isNotNull())
+    return submitted.withColumn("reason", _rejection()).filter("reason is not null").dropDuplicates(["seq"])
 
 
 @dataclass
@@ -127,6 +134,7 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
         # scan) and the final per-event join; they are written once to the shared
         # checkpoint folder instead of recomputing the numbering for each branch.
         events = write_and_read(events, "replay-events")
+        last_bucket = events.groupBy(*SERIES).agg(F.max("bucket").alias("last_bucket"))
 
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
     w_id = (Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
@@ -193,7 +201,7 @@ def level_volumes(log: DataFrame) -> DataFrame:
     return r.levels.select(*SERIES, "seq", "side", "price", "volume")
 
 
-def _intervals(r: Replay, level_chunk_ns: int) -> DataFrame:
+def _intervals(r: Replay) -> DataFrame:
     return (r.levels.filter(F.col("volume") > 0)
             .join(r.last_bucket, on=list(SERIES), how="left")
             .select(*SERIES, "side", "price", "volume", F.col("bucket").alias("start_b"),
@@ -211,11 +219,11 @@ def top_of_book(log: DataFrame, depth: int = LEVELS, bucket_size: int = BUCKET_S
     """Best ``depth`` bid and ask levels after every event except invalid submissions,
     whatever the book holds; ``mid_price`` is 0 unless both sides are present."""
     r = replay(log, slice_ns, bucket_size, level_chunk_ns)
-    return _top_from_replay(r, depth, bucket_size, level_chunk_ns)
+    return top_from_replay(r, depth, bucket_size)
 
 
-def _top_from_replay(r: Replay, depth: int, bucket_size: int, level_chunk_ns: int) -> DataFrame:
-    iv = _intervals(r, level_chunk_ns)
+def top_from_replay(r: Replay, depth: int = LEVELS, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    iv = _intervals(r)
     cols = ["symbol", "day_id", "side", "price", "volume", "st_t", "st_seq", "en_t", "en_seq"]
     # One pass: each interval in its own bucket plus a copy in every later bucket it
     # spans; among the copies (live at a bucket's start) only the best

@@ -340,6 +340,29 @@ def _check_structs() -> Column:
     )
 
 
+def _band(value: str, low: float, high: float, below: str, above: str) -> Column:
+    v = F.col(value)
+    return F.when(v < low, below).when(v <= high, "ok").when(~F.isnan(v), above)
+
+
+def warning_kinds() -> dict[str, Column]:
+    """What is wrong with the depth, spread and volatility of a metrics row: ``ok`` where
+    the check passes, null where the metric is undefined."""
+    coverage = F.col("level5_coverage")
+    return {"depth": F.when(coverage >= 80, "ok").when(coverage >= 50, "thin").when(coverage < 50, "insufficient"),
+            "spread": _band("mean_bps", 1, 100, "tight", "wide"),
+            "volatility": _band("annual_vol", 0.05, 2.0, "low", "high")}
+
+
+def explained_checks(metrics: DataFrame) -> DataFrame:
+    """The checks with the ``kind`` of their result, where a check has kinds."""
+    kinds = warning_kinds()
+    by_check = F.create_map(F.lit("level5"), kinds["depth"], F.lit("spread"), kinds["spread"],
+                            F.lit("volatility"), kinds["volatility"])
+    rows = metrics.select(by_check.alias("_kinds"), F.inline(_check_structs()))
+    return rows.filter("_made").select("check", "status", "value", F.try_element_at("_kinds", "check").alias("kind"))
+
+
 def quality_checks(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One pass/warning row per check made (see the module rules)."""
     rows = metrics.select(*by, F.inline(_check_structs()))

@@ -29,41 +29,46 @@ from pyspark.sql import functions as F
 from lobspark.session import materialize
 
 
-def value_ranks(df: DataFrame, by: Sequence[str], value: str, n_chunks: int | None = None) -> DataFrame:
-    """``(by..., v, cnt, cum_before, cum, n)``: every distinct non-null value with its
-    count, the number of smaller values and the group's total.  ``n_chunks`` is the
-    number of range partitions (default: the session's shuffle partitions).
-
-    The chunked value-count table is written once to the shared checkpoint folder:
-    the partition id is only meaningful for the exchange that produced it, and both
-    the in-chunk scan and the chunk offsets must see the same ids.
+def cumulative_counts(counts: DataFrame, by: Sequence[str], columns: Sequence[str],
+                      n_chunks: int | None = None) -> DataFrame:
+    """``counts`` has one row per group and distinct value ``v``; for each count column
+    ``c`` add ``c_cum``, its sum up to and including ``v``, and ``c_n``, the group's total.
+    ``n_chunks`` is the number of range partitions (default: the session's shuffle
+    partitions).
+
+    The chunked table is written once to the shared checkpoint folder: the partition id
+    is only meaningful for the exchange that produced it, and both the in-chunk scan and
+    the chunk offsets must see the same ids.
     """
-    spark = df.sparkSession
-    n_chunks = n_chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vc = (df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-          .groupBy(*by, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
-          .repartitionByRange(n_chunks, *[F.col(c) for c in by], F.col("v"))
-          .withColumn("_chunk", F.spark_partition_id()))
-    vc = materialize(vc, "value-ranks")
+    n_chunks = n_chunks or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = materialize(counts.repartitionByRange(n_chunks, *by, "v").withColumn("_chunk", F.spark_partition_id()),
+                        "value-ranks")
     w_in = (Window.partitionBy(*by, "_chunk").orderBy("v")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = vc.withColumn("_lcum", F.sum("cnt").over(w_in))
-    chunks = vc.groupBy(*by, "_chunk").agg(F.sum("cnt").alias("_ccnt"))
-    w_c = (Window.partitionBy(*by).orderBy("_chunk")
-           .rowsBetween(Window.unboundedPreceding, -1))
+    chunks = dealt.groupBy(*by, "_chunk").agg(*(F.sum(c).alias(f"_{c}") for c in columns))
+    w_c = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*by)
-    chunks = chunks.select(*by, "_chunk",
-                           F.coalesce(F.sum("_ccnt").over(w_c), F.lit(0)).alias("_base"),
-                           F.sum("_ccnt").over(w_all).alias("n"))
-    joined = local.join(chunks, on=[*by, "_chunk"], how="inner")
-    return joined.select(*by, "v", "cnt",
-                         (F.col("_base") + F.col("_lcum") - F.col("cnt")).alias("cum_before"),
-                         (F.col("_base") + F.col("_lcum")).alias("cum"), "n")
+    chunks = chunks.select(
+        *by, "_chunk", *(F.coalesce(F.sum(f"_{c}").over(w_c), F.lit(0)).alias(f"{c}_base") for c in columns),
+        *(F.sum(f"_{c}").over(w_all).alias(f"{c}_n") for c in columns))
+    local = dealt.select("*", *(F.sum(c).over(w_in).alias(f"{c}_local") for c in columns))
+    return local.join(chunks, [*by, "_chunk"]).select(
+        *counts.columns, *(F.col(f"{c}_n") for c in columns),
+        *((F.col(f"{c}_base") + F.col(f"{c}_local")).alias(f"{c}_cum") for c in columns))
+
+
+def value_ranks(df: DataFrame, by: Sequence[str], value: str, n_chunks: int | None = None) -> DataFrame:
+    """``(by..., v, cnt, cnt_n, cnt_cum)``: every distinct non-null value with its count,
+    the group's total and the number of values up to it."""
+    counts = (df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
+              .groupBy(*by, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("cnt")))
+    return cumulative_counts(counts, by, ["cnt"], n_chunks)
 
 
-def _at(index: Column) -> Column:
+def at_rank(index: Column, count: str = "cnt") -> Column:
     """Value whose rank range holds the 0-based ``index``."""
-    return F.max(F.when((F.col("cum_before") <= index) & (index < F.col("cum")), F.col("v")))
+    upto = F.col(f"{count}_cum")
+    return F.max(F.when((upto - F.col(count) <= index) & (index < upto), F.col("v")))
 
 
 def value_quantiles(df: DataFrame, by: Sequence[str], value: str,
@@ -73,13 +78,13 @@ def value_quantiles(df: DataFrame, by: Sequence[str], value: str,
     ranks = value_ranks(df, by, value)
     aggs = []
     for name, (q, rule) in specs.items():
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        pos = (F.col("cnt_n") - 1).cast("double") * F.lit(float(q))
         if rule == "nearest":
-            aggs.append(_at(F.round(pos)).cast("double").alias(name))
+            aggs.append(at_rank(F.round(pos)).cast("double").alias(name))
         elif rule == "linear":
             lo, hi = F.floor(pos), F.ceil(pos)
-            aggs += [_at(lo).cast("double").alias(f"_{name}_lo"),
-                     _at(hi).cast("double").alias(f"_{name}_hi"),
+            aggs += [at_rank(lo).cast("double").alias(f"_{name}_lo"),
+                     at_rank(hi).cast("double").alias(f"_{name}_hi"),
                      F.max(pos - lo).alias(f"_{name}_f")]
         else:
             raise ValueError(f"unknown quantile rule {rule!r}")

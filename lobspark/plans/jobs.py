@@ -9,14 +9,16 @@ from __future__ import annotations
 import logging
 import math
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lobspark.functions.columns import (ANNUALISATION_SECONDS, BOOK_COLUMNS, DEPTH_BOOK_COLUMNS, SNAPSHOT_COLUMNS,
                                         positive)
-from lobspark.functions.filenames import OOD_START_DAY, day_id_from_name, is_ood, regime_from_name
-from lobspark.operators import datasets, depth, harvest, model, orders, quality, scans, views
+from lobspark.functions.filenames import OOD_START_DAY, day_file_name, day_id_from_name, is_ood, regime_from_name
+from lobspark.operators import (backtest, calibration, datasets, depth, flow, harvest, model, orders, quality, scans,
+                                views)
 from lobspark.operators.quantiles import approx_quantiles, value_quantiles
 from lobspark.session import materialize, scratch_path
 from lobspark.sources import files
@@ -66,7 +68,7 @@ def normalize_orders(spark: SparkSession, data_dir: str, quarantine_dir: str | N
     are also written, with their reason, to a quarantine table."""
     typed = orders.normalize_orders(orders.order_events(_log(spark, data_dir)))
     path = _out(spark, quarantine_dir, "order-quarantine")
-    files.write_table(orders.quarantined_orders(typed), path)
+    files.write_table(orders.quarantined_orders(_log(spark, data_dir)), path)
     log.info("invalid submissions quarantined in %s", path)
     return typed
 
@@ -151,14 +153,61 @@ def rebuild_day_files_from_orders(spark: SparkSession, data_dir: str, out_dir: s
 
 def rebuild_day_files(spark: SparkSession, log: DataFrame, written: DataFrame, out_dir: str,
                       min_rows: int = 100) -> DataFrame:
-    todo = datasets.pending_days(log, written).select("day_id")
+    todo = materialize(datasets.pending_days(log, written).select("day_id", "regime"), "pending-list")
     pending_log = log.join(todo, "day_id", "left_semi")
     book = materialize(datasets.gate_series(orders.reconstruct_book(pending_log), min_rows), "pending-days")
-    # a day whose listing was lost in a stop is written over, not twice
-    files.write_table(book, out_dir, partition_by=("regime", "day_id"), mode="overwrite")
+    # a day whose listing was lost in a stop is written over, not twice; its folder has the
+    # regime of the whole day, by which its file is listed
+    files.write_table(book.drop("regime").join(todo, "day_id"), out_dir, partition_by=("regime", "day_id"), mode="overwrite")
     return book.select(*BOOK_COLUMNS)
 
 
+def dataset_from_order_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Order log to finished dataset: write the missing day files under ``out_dir/days``,
+    grade every series as read back, split whole days and write each split to a folder of
+    this run.  Returns one row per series; a rerun replays only days without a file."""
+    path = _out(spark, out_dir, "dataset")
+    days_dir = os.path.join(path, "days")
+    rebuild_day_files(spark, _log(spark, data_dir), files.written_day_files(spark, days_dir), days_dir)
+    rows = materialize(files.read_day_files(spark, days_dir), "day-rows")
+
+    keys = ["symbol", "day_id", "regime"]
+    days = rows.groupBy("day_id", "regime").agg(F.count(F.lit(1)).alias("rows")) \
+        .withColumn("file_name", day_file_name(F.col("day_id"), F.col("regime")))
+    assignment = datasets.stratified_split(days)
+    _require_sound_split(assignment, days)
+    splits = days.join(assignment.select("day_id", "split"), "day_id", "left") \
+        .select("day_id", F.coalesce("split", F.lit("TEST_OOD")).alias("split"))
+    split_dir = scratch_path(spark, "splits") if out_dir is None else os.path.join(path, f"splits-{uuid.uuid4().hex[:12]}")
+    files.write_table(rows.join(splits, "day_id"), split_dir, partition_by=("split",))
+    log.info("splits written to %s", split_dir)
+
+    graded = quality.with_score(quality.quality_metrics(rows, by=keys, regime_check=False))
+    return graded.withColumns(quality.warning_kinds()).join(splits, "day_id").select(
+        *keys, "split", "rows", "level5_coverage", "mean_bps", "annual_vol", "depth", "spread", "volatility",
+        "score", "grade")
+
+
+def order_flow_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute arrivals, trade direction, flow imbalance and price path of every series."""
+    return flow.order_flow_bars(_log(spark, data_dir))
+
+
+def quarantine_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep rejected submissions and broker responses, as landed and with their reason, in
+    ``out_dir/order_log`` and ``out_dir/depth_polls``; returns both in one layout.  A rerun
+    adds only records that are not there yet."""
+    path = _out(spark, out_dir, "quarantine")
+    submissions = files.append_new(orders.quarantined_orders(_log(spark, data_dir)), os.path.join(path, "order_log"), "seq")
+    polls = harvest.quarantined_polls(_polls(spark, data_dir)).withColumnRenamed("outcome", "reason")
+    responses = files.append_new(polls, os.path.join(path, "depth_polls"), "poll_id")
+    nothing = F.lit(None)
+    return submissions.select(
+        F.lit("order_log").alias("source"), F.col("seq").alias("record_id"), "symbol", "reason", "limit_price", "quantity",
+        nothing.cast("string").alias("payload")).union(responses.select(
+            F.lit("depth_polls"), "poll_id", "symbol", "reason", nothing.cast("string"), nothing.cast("long"), "payload"))
+
+
 def pending_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.pending_days(_log(spark, data_dir), read_table(spark, data_dir, "output_files"))
 
@@ -241,13 +290,17 @@ def merged_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return files.read_back(spark, path, merged).select(*cols)
 
 
+def _require_sound_split(assignment: DataFrame, catalog: DataFrame) -> None:
+    audit = datasets.split_audit(assignment, catalog).collect()[0]
+    if not audit["complete"] or audit["train_val"] or audit["train_test"] or audit["val_test"]:
+        raise RuntimeError(f"split assignment is not complete and disjoint: {audit.asDict()}")
+
+
 def assemble_training_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write TRAIN / VAL / TEST sets of whole in-distribution days, partitioned by
     split, after auditing the assignment; report days, rows and MiB per split."""
     snaps, catalog, assignment = _assignment(spark, data_dir)
-    audit = datasets.split_audit(assignment, catalog).collect()[0]
-    if not audit["complete"] or audit["train_val"] or audit["train_test"] or audit["val_test"]:
-        raise RuntimeError(f"split assignment is not complete and disjoint: {audit.asDict()}")
+    _require_sound_split(assignment, catalog)
     path = _out(spark, out_dir, "splits")
     rows = datasets.with_day_columns(snaps).join(assignment.select("source_file", "split"), "source_file")
     files.write_table(rows, path, partition_by=("split",))
@@ -354,7 +407,7 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     path = _out(spark, out_dir, "quality-report")
     files.write_table(metrics, os.path.join(path, "metrics"))
     m = spark.read.parquet(os.path.join(path, "metrics"))
-    files.write_table(quality.quality_checks(m), os.path.join(path, "checks"))
+    files.write_table(quality.explained_checks(m), os.path.join(path, "checks"))
     return quality.with_score(m).select(*quality.REPORT_COLUMNS)
 
 
@@ -467,8 +520,18 @@ def harvest_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.harvest_gap_report(_harvested(spark, data_dir))
 
 
+def synthetic_vs_live_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread, imbalance and depth of simulated and live books side by side, per symbol."""
+    return calibration.compare_books(_snaps(spark, data_dir), _harvested(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- modelling
 
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-and-hold and order-book imbalance strategies over all day files, per regime."""
+    return backtest.baseline_backtest(_snaps(spark, data_dir))
+
+
 def lob_price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per regime: train a next-mid-move classifier on TRAIN days, apply it to TEST
     days and report held-out accuracy against the majority-label baseline."""

@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lobspark.functions.columns import grouped_level_columns
+from lobspark.functions.columns import BOOK_COLUMNS, SNAPSHOT_COLUMNS, grouped_level_columns
+from lobspark.functions.filenames import day_file_name
 from lobspark.functions.localtime import local_iso_text
+from lobspark.operators.scans import rank_in_series
+from lobspark.sources.tables import path_status
 
 MIB = 1024.0 * 1024.0
 
@@ -43,6 +46,39 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet, and return
+    the whole table."""
+    spark = df.sparkSession
+    if path_status(spark, path):
+        df = df.join(read_back(spark, path, df).select(key), key, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
+    return read_back(spark, path, df)
+
+
+def _day_folders(spark: SparkSession, path: str) -> DataFrame:
+    types = ", ".join(f"{c} {'double' if '_px_' in c or c == 'mid_price' else 'string' if c in ('symbol', 'regime') else 'long'}"
+                      for c in BOOK_COLUMNS)
+    return spark.read.schema(types).parquet(path) if path_status(spark, path) else spark.createDataFrame([], types)
+
+
+def written_day_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` of every day in a folder of day files; none when it does not exist."""
+    days = _day_folders(spark, path).select("day_id", "regime").distinct()
+    return days.select(day_file_name(F.col("day_id"), F.col("regime")).alias("file_name"))
+
+
+def read_day_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of day files as a snapshot table: each series is one ``source_file``, named
+    after its day, regime (``LEGACY`` when it has none) and symbol, and ``row_in_file`` is
+    the position in time order."""
+    rows = _day_folders(spark, path).withColumn("regime", F.coalesce("regime", F.lit("LEGACY")))
+    name = F.format_string("sim_day_%d_%s_%s.parquet", "day_id", "regime", "symbol")
+    ranked = rank_in_series(rows, ["symbol", "day_id"], "timestamp", "seq", 1_000_000_000)
+    return ranked.withColumns({"source_file": name, "row_in_file": F.col("rank") - 1}) \
+        .select(*SNAPSHOT_COLUMNS, "day_id", "regime")
+
+
 def written_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows and on-disk size in MiB of a written Parquet folder, per partition columns
     ``by``.  Sizes come from the files' metadata (distinct files), rows from a

@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = ("order_log", "book_snapshots", "depth_polls", "harvested_depth", "instruments", "output_files")
 
 
+def path_status(spark: SparkSession, path: str):
+    """Status of a path in the file system that Spark itself reads from, or None."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(found) if store.exists(found) else None
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, bool]:
     """Path of a table and whether it is a folder: ``<name>.parquet``, a file or a folder,
-    else the folder ``<name>``.  Asks the file system that Spark itself reads from."""
+    else the folder ``<name>``."""
     for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"):
-        found = spark._jvm.org.apache.hadoop.fs.Path(path)
-        store = found.getFileSystem(spark._jsc.hadoopConfiguration())
-        if store.exists(found):
-            return path, store.getFileStatus(found).isDirectory()
+        status = path_status(spark, path)
+        if status:
+            return path, status.isDirectory()
     raise FileNotFoundError(f"no table {name} in {data_dir}")
 
 
