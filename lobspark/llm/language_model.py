@@ -2,36 +2,92 @@
 
 Words are counted over all training texts.  A pair of words is modelled when it makes up
 at least ``PAIR_SHARE`` of the training tokens, and so are at most 1 / ``PAIR_SHARE``
-pairs, whatever the size of the corpus: these tables can be broadcast.  Both words of such
-a pair are at least as frequent, so only pairs of frequent words need counting.  Counts
-are discounted by Good-Turing, and what a context saves goes to its other words in
-proportion to their own probability, so each context sums to 1.
+pairs, whatever the size of the corpus: these tables can be sent to every task.  Both
+words of such a pair are at least as frequent, so only pairs of frequent words need
+counting.  Counts are discounted by Good-Turing, and what a context saves goes to its
+other words in proportion to their own probability, so each context sums to 1.
+
+The tables name a word by its 64-bit hash.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lobspark.llm.columns import lower_ascii, read, whole_text
+from lobspark.llm.columns import read, whole_text
 from lobspark.session import materialize
 
-# Closes every text and stands before its first word; no word can equal it.
-EDGE = "\n"
-PAIR_SHARE = 1e-5
+PAIR_SHARE = 1e-6
 # Good-Turing discounts apply to counts up to this; larger ones are reliable.
 MAX_DISCOUNTED = 5
 
 
-def token_rows(docs: DataFrame, *keep: str) -> DataFrame:
-    """One row per token of each text: ``word`` and the word ``before`` it."""
-    words = F.array_remove(F.split(lower_ascii(whole_text()), r"[\x20\x09-\x0D]+", -1), "")
-    both = docs.select(*keep, words.alias("w")).select(*keep, F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(EDGE)), "w").alias("before"), F.concat("w", F.array(F.lit(EDGE))).alias("word")))
-        .alias("t"))
-    return both.select(*keep, "t.before", "t.word")
+def word_keys(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+
+
+# Closes every text and stands before its first word; no word can equal it.
+EDGE = int(word_keys(pa.array(["\n"]))[0])
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, the place of each token among them, and where each
+    text starts in the tokens.  The last distinct word is ``EDGE``."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    flat = split.flatten()
+    real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
+    ends = np.r_[0, np.cumsum(real)][np.cumsum(pc.list_value_length(split).to_numpy())]
+    coded = flat.filter(pa.array(real)).dictionary_encode()
+    distinct = np.r_[word_keys(coded.dictionary), EDGE]
+    places = np.insert(coded.indices.to_numpy().astype(np.int64), ends, len(distinct) - 1)
+    return distinct, places, np.r_[0, ends[:-1] + np.arange(1, len(ends))]
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted value in the sorted ``keys``; -1 where it is missing."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def pair_codes(words: np.ndarray, size: int, edge: int) -> np.ndarray:
+    """One number for each token and the one before it, both places in a table of ``size``
+    words; -1 where either is not in it."""
+    before = np.r_[edge, words[:-1]]
+    return np.where((before >= 0) & (words >= 0), before * size + words, -1)
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            distinct, places, _ = tokens(batch["text"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(distinct), pa.array(np.bincount(places, minlength=len(distinct)))], ["word", "n"])
+
+
+def count_pairs(frequent: np.ndarray) -> Callable:
+    """Counter of the pairs of ``frequent`` words, given as sorted keys."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edge = find(frequent, np.array([EDGE]))[0]
+        for batch in batches:
+            if len(batch):
+                distinct, places, _ = tokens(batch["text"])
+                codes = pair_codes(find(frequent, distinct)[places], len(frequent), edge)
+                found, n = np.unique(codes[codes >= 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
+
+    return count
 
 
 def discounts(counts: DataFrame) -> dict[int, float]:
@@ -51,34 +107,100 @@ def discounted(n: Column, discount: dict[int, float]) -> Column:
     return n * factor
 
 
-def train(tokens: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, dict[str, float]]:
-    """Word table (``word``, ``n``, ``p``), pair table (``before``, ``word``, ``p``),
-    context table (``before``, ``backoff``) and totals, from one row per training token."""
-    counts = materialize(tokens.groupBy("word").agg(F.count("*").alias("n")), "lm-words")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first().asDict()
+@dataclass
+class Model:
+    """``words`` (``word``, ``n``, ``p``), ``pairs`` (``before``, ``word``, ``p``) and
+    ``contexts`` (``before``, ``backoff``).  ``least`` is the count from which words and
+    pairs are frequent, ``unseen`` the probability of all words that training never saw."""
+
+    words: DataFrame
+    pairs: DataFrame
+    contexts: DataFrame
+    n_tokens: int
+    n_words: int
+    least: int
+    unseen: float
+
+
+def train(texts: DataFrame) -> Model:
+    """Fit the model on the column ``text`` of all rows."""
+    texts = texts.select(whole_text().alias("text"))
+    counts = materialize(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "lm-words")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     n = max(total["tokens"], 1)
-    single = discounts(counts)
-    words = counts.withColumn("p", discounted(F.col("n"), single) / n)
+    words = counts.withColumn("p", discounted(F.col("n"), discounts(counts)) / n)
     seen = words.agg(F.sum("p")).first()[0] or 0.0
-    # one class for all words that training never saw
-    total["unseen"] = max(1.0 - seen, 0.5 / n)
 
     least = max(2, math.ceil(PAIR_SHARE * n))
-    frequent = F.broadcast(words.filter(F.col("n") >= least).select("word"))
-    pairs = tokens.join(frequent, "word", "left_semi").join(
-        F.broadcast(words.filter(F.col("n") >= least).select(F.col("word").alias("before"))), "before", "left_semi")
-    kept = materialize(pairs.groupBy("before", "word").agg(F.count("*").alias("n")).filter(F.col("n") >= least),
-                       "lm-pairs")
+    frequent = np.sort(words.filter(F.col("n") >= least).select("word").toPandas()["word"].to_numpy(np.int64))
+    size = max(len(frequent), 1)
+    place = texts.sparkSession.createDataFrame(pd.DataFrame({"place": np.arange(len(frequent)), "word": frequent}),
+                                               "place long, word long").join(words, "word")
+    kept = materialize(texts.mapInArrow(count_pairs(frequent), "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n")).filter(F.col("n") >= least), "lm-pairs")
     # one more occurrence of each context than was seen: its other words never get nothing
-    context = words.select(F.col("word").alias("before"), (F.col("n") + 1).alias("context_n"))
-    modelled = materialize(
-        kept.join(F.broadcast(words.filter(F.col("n") >= least).select("word", F.col("p").alias("p_word"))), "word")
-        .join(F.broadcast(context.filter(F.col("context_n") > least)), "before")
-        .select("before", "word", "p_word", (discounted(kept["n"], discounts(kept)) / F.col("context_n")).alias("p")),
-        "lm-model")
-    backoff = modelled.groupBy("before").agg(
+    pairs = materialize(
+        kept.select((F.floor(F.col("pair") / size)).alias("first"), F.pmod("pair", F.lit(size)).alias("second"),
+                    discounted(F.col("n"), discounts(kept)).alias("pair_n"))
+        .join(place.select(F.col("place").alias("first"), F.col("word").alias("before"),
+                           (F.col("n") + 1).alias("context_n")), "first")
+        .join(place.select(F.col("place").alias("second"), "word", F.col("p").alias("p_word")), "second")
+        .select("before", "word", "p_word", (F.col("pair_n") / F.col("context_n")).alias("p")), "lm-model")
+    contexts = pairs.groupBy("before").agg(
         ((1 - F.sum("p")) / F.greatest(1 - F.sum("p_word"), F.lit(1e-12))).alias("backoff"))
-    return words, modelled.select("before", "word", "p"), backoff, total
+    return Model(words, pairs.select("before", "word", "p"), contexts, total["tokens"], total["types"], least,
+                 max(1.0 - seen, 0.5 / n))
+
+
+def base_share(n: np.ndarray | Column, model: Model) -> np.ndarray | Column:
+    """Smoothed share of a word with count ``n``, before its logarithm is taken."""
+    return (n + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
+
+
+SUMS = "n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
+
+
+def score_frequent(model: Model) -> Callable:
+    """Scorer of texts by the frequent words and pairs of ``model``.  It replaces the column
+    ``text`` by the sums over these, and the other words with their number."""
+    common = model.words.filter(F.col("n") >= model.least).join(
+        model.contexts.withColumnRenamed("before", "word"), "word", "left").toPandas().sort_values("word")
+    keys = common["word"].to_numpy(np.int64)
+    # the last entry stands for words that are not frequent: place -1
+    with_rest = lambda values: np.r_[np.asarray(values, float), 0.0]
+    base = with_rest(np.log10(base_share(common["n"].to_numpy(float), model)))
+    log_p, alpha = with_rest(np.log10(common["p"])), with_rest(np.log10(common["backoff"].fillna(1.0)))
+    pairs = model.pairs.toPandas()
+    codes = find(keys, pairs["before"].to_numpy(np.int64)) * len(keys) + find(keys, pairs["word"].to_numpy(np.int64))
+    order = np.argsort(codes)
+    codes, pair_log_p = codes[order], with_rest(np.log10(pairs["p"].to_numpy(float)[order]))
+    tables = model.words.sparkSession.sparkContext.broadcast((keys, base, log_p, alpha, codes, pair_log_p))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, base, log_p, alpha, codes, pair_log_p = tables.value
+        edge = find(keys, np.array([EDGE]))[0]
+        for batch in batches:
+            if not len(batch):
+                continue
+            distinct, places, starts = tokens(batch["text"])
+            word = find(keys, distinct)[places]
+            pair = find(codes, pair_codes(word, len(keys), edge))
+            katz = np.where(pair >= 0, pair_log_p[pair], alpha[np.r_[edge, word[:-1]]] + log_p[word])
+            per_text = lambda values: pa.array(np.add.reduceat(values, starts))
+            size = np.diff(np.r_[starts, len(places)])
+            text = np.repeat(np.arange(len(starts)), size)[word < 0]
+            rare, times = np.unique(text * len(distinct) + places[word < 0], return_counts=True)
+            offsets = pa.array(np.searchsorted(rare, np.arange(len(starts) + 1) * len(distinct)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(values))
+                     for values in (distinct[rare % len(distinct)], times)]
+            kept = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in kept), pa.array(size), per_text((word >= 0).astype(np.int64)),
+                 per_text(base[word]), per_text(katz), *lists],
+                [*kept, "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+
+    return score
 
 
 def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
@@ -88,37 +210,22 @@ def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
     A null or empty text is its closing token alone.  Repeated rows count as often as they
     occur and score alike.  Without training texts every token is unseen.
     """
-    row_key = F.xxhash64(*keep, whole_text()).alias("row_key")
-    words, pairs, backoff, total = train(token_rows(docs.filter(is_training)))
-    least = max(2, math.ceil(PAIR_SHARE * max(total["tokens"], 1)))
-    smooth = total["tokens"] + 0.5 * (total["types"] + 1)
-    tokens = token_rows(docs.select(row_key, "text"), "row_key")
-    weighed = tokens.join(F.broadcast(backoff), "before", "left")
-    alpha = F.log10(F.coalesce("backoff", F.lit(1.0)))
-
-    common = F.broadcast(words.filter(F.col("n") >= least).select("word", "n", F.col("p").alias("p_word")))
-    known = weighed.join(common, "word", "left").join(F.broadcast(pairs), ["before", "word"], "left")
-    base = lambda n: F.log10((F.coalesce(n, F.lit(0)) + 0.5) / smooth)
-    # rare words, whose own probability is looked up below, add only their backoff weight
-    here = known.groupBy("row_key").agg(
-        F.count("*").alias("n_tokens"), F.count("n").alias("n_known"),
-        F.sum(F.when(F.col("n").isNotNull(), base(F.col("n"))).otherwise(0.0)).alias("base_score"),
-        F.sum(F.when(F.col("p").isNotNull(), F.log10("p")).otherwise(
-            alpha + F.coalesce(F.log10("p_word"), F.lit(0.0)))).alias("score"),
-        F.sum(F.when(F.col("word") == EDGE, 1).otherwise(0)).alias("copies"))
-    rare = tokens.select("row_key", "word").join(common, "word", "left_anti").groupBy("row_key", "word").agg(
-        F.count("*").alias("times")).join(words.filter(F.col("n") < least), "word", "left")
-    looked_up = rare.groupBy("row_key").agg(
-        F.lit(0).cast("long").alias("n_tokens"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * base(F.col("n"))).alias("base_score"),
-        F.sum(F.col("times") * F.log10(F.coalesce("p", F.lit(total["unseen"])))).alias("score"),
-        F.lit(0).cast("long").alias("copies"))
-    sums = ("n_tokens", "n_known", "base_score", "score", "copies")
-    scored = here.unionByName(looked_up).groupBy("row_key").agg(*(F.sum(c).alias(c) for c in sums))
-    per_copy = [(F.col(c) / F.col("copies")).cast(t).alias(c)
-                for c, t in zip(sums, ("long", "long", "double", "double"))]
-    return docs.select(*keep, row_key).join(scored, "row_key").select(
-        *keep, *per_copy, F.lit(total["tokens"]).cast("long").alias("train_tokens"))
+    model = train(docs.filter(is_training))
+    rows = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"),
+                       whole_text().alias("text"))
+    schema = StructType(rows.drop("text").schema.fields + StructType.fromDDL(SUMS).fields)
+    # written once, so that a row keeps its number
+    scored = materialize(rows.mapInArrow(score_frequent(model), schema), "lm-scores")
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
+        "row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
+    looked_up = rare.join(model.words.filter(F.col("n") < model.least), "word", "left").groupBy("row").agg(
+        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+        F.sum(F.col("times") * F.log10(base_share(F.coalesce("n", F.lit(0)), model))).alias("rare_base"),
+        F.sum(F.col("times") * F.log10(F.coalesce("p", F.lit(model.unseen)))).alias("rare_score"))
+    both = lambda name, other: (F.col(name) + F.coalesce(other, F.lit(0))).alias(name)
+    return scored.join(looked_up, "row", "left").select(
+        "kept.*", "n_tokens", both("n_known", "rare_known"), both("base_score", "rare_base"),
+        both("score", "rare_score"), F.lit(model.n_tokens).cast("long").alias("train_tokens"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
