@@ -23,14 +23,13 @@ The replay is written as data-parallel steps, never as a loop over a series:
 2. ``level_volumes`` -- the floored running sum per (series, side, price), computed
    chunk by chunk (``scans.floored_running_sum``).
 3. ``top_of_book`` -- each level volume is live from its change until the level's next
-   change.  Events are cut into consecutive buckets of ``bucket_size`` events; a level
-   interval is copied into the buckets it spans, and in each bucket only the
-   ``depth + bucket_size`` best levels live at the bucket's start can reach the top
-   ``depth`` during that bucket (each event changes at most one level).  Each
-   bucket's candidates are gathered into one best-first sorted array per side, and each
-   event keeps the first ``depth`` entries live at its position.  No step holds a whole
-   series in one task and no event meets more than ``2 * (depth + bucket_size) +
-   bucket_size`` levels.
+   change.  Events are cut into consecutive buckets of ``bucket_size`` events.  A level is
+   a candidate in the two buckets where its interval begins and ends; the whole buckets
+   between are cut into aligned blocks of 1, 16, 256, ... buckets, and only the best
+   ``depth`` levels of a block are candidates in its buckets.  A level that rests all day
+   so costs a few rows, not one per bucket.  Each bucket's candidates are gathered into
+   one best-first sorted array per side, and each event keeps the first ``depth`` entries
+   live at its position.  No step holds a whole series in one task.
 
 The bucketed events are read by two later steps (the order windows and the final
 per-bucket join), so they are written once as a Parquet table in the session's checkpoint folder
@@ -58,6 +57,8 @@ ORDER_EVENT_COLUMNS = ["seq", "symbol", "day_id", "event_time", "event_type", "o
 # Tuning knobs of the replay; results do not depend on them.
 SLICE_NS = 1_000_000_000          # time slice used to number events without a series-wide window
 BUCKET_SIZE = 16                  # events per top-of-book bucket
+BLOCK = 16                        # blocks of buckets hold 1, 16, 256, ... buckets
+BLOCK_RANKS = 5                   # the largest block holds 65,536 buckets, a million events
 LEVEL_CHUNK_NS = 60_000_000_000   # time chunk of the per-level running sums
 
 
@@ -202,12 +203,43 @@ def level_volumes(log: DataFrame) -> DataFrame:
 
 
 def _intervals(r: Replay) -> DataFrame:
+    """Level volumes with the time they are live: from their change to the level's next one,
+    in bucket ``end_b`` (null: to the end of the series, which is before ``stop_b``)."""
     return (r.levels.filter(F.col("volume") > 0)
             .join(r.last_bucket, on=list(SERIES), how="left")
-            .select(*SERIES, "side", "price", "volume", F.col("bucket").alias("start_b"),
-                    F.col("event_time").alias("st_t"), F.col("seq").alias("st_seq"),
-                    F.col("end_event_time").alias("en_t"), F.col("end_seq").alias("en_seq"),
-                    F.coalesce(F.col("end_bucket"), F.col("last_bucket")).alias("end_b")))
+            .select(*SERIES, "side", _candidate(), F.col("bucket").alias("start_b"), F.col("end_bucket").alias("end_b"),
+                    F.coalesce(F.col("end_bucket"), F.col("last_bucket") + 1).alias("stop_b")))
+
+
+def _candidate() -> F.Column:
+    """A live level; sorts best first."""
+    return F.struct(_best_first_key().alias("k"), "price", "volume", F.col("event_time").alias("st_t"),
+                    F.col("seq").alias("st_seq"), F.col("end_event_time").alias("en_t"),
+                    F.col("end_seq").alias("en_seq")).alias("level")
+
+
+def _span(start: F.Column, stop: F.Column) -> F.Column:
+    """The whole numbers from ``start`` up to, but not including, ``stop``."""
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def whole_blocks(intervals: DataFrame) -> DataFrame:
+    """Cut the buckets strictly between ``start_b`` and ``stop_b`` into aligned blocks.
+
+    A block of rank r holds ``BLOCK ** r`` buckets.  Every bucket is covered once, by the
+    largest block that fits, so the number of blocks grows with the logarithm of the span
+    up to the largest rank."""
+    start, stop = (F.col("start_b") + 1).cast("bigint"), F.col("stop_b").cast("bigint")
+    sizes = F.array(*(F.lit(BLOCK ** rank).cast("bigint") for rank in range(BLOCK_RANKS)))
+    size = F.col("block_size")
+    first, last = F.ceil(start / size), F.floor(stop / size)
+    outer_first, outer_last = F.ceil(start / (size * BLOCK)), F.floor(stop / (size * BLOCK))
+    in_larger = (size < BLOCK ** (BLOCK_RANKS - 1)) & (outer_first < outer_last)
+    blocks = F.when(in_larger, F.concat(_span(first, outer_first * BLOCK), _span(outer_last * BLOCK, last))) \
+        .otherwise(_span(first, last))
+    return (intervals.filter(start < stop)
+            .withColumn("block_size", F.explode(F.filter(sizes, lambda s: s <= stop - start)))
+            .withColumn("block", F.explode(blocks)))
 
 
 def _best_first_key() -> F.Column:
@@ -219,26 +251,26 @@ def top_of_book(log: DataFrame, depth: int = LEVELS, bucket_size: int = BUCKET_S
     """Best ``depth`` bid and ask levels after every event except invalid submissions,
     whatever the book holds; ``mid_price`` is 0 unless both sides are present."""
     r = replay(log, slice_ns, bucket_size, level_chunk_ns)
-    return top_from_replay(r, depth, bucket_size)
-
-
-def top_from_replay(r: Replay, depth: int = LEVELS, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    iv = _intervals(r)
-    cols = ["symbol", "day_id", "side", "price", "volume", "st_t", "st_seq", "en_t", "en_seq"]
-    # One pass: each interval in its own bucket plus a copy in every later bucket it
-    # spans; among the copies (live at a bucket's start) only the best
-    # ``depth + bucket_size`` per side can reach the top ``depth`` in that bucket.
-    spans = iv.select(*cols, F.explode(F.sequence(F.col("start_b"), F.col("end_b"))).alias("b"),
-                      "start_b").withColumn("_carried", F.col("b") > F.col("start_b"))
-    w_rank = Window.partitionBy(*SERIES, "b", "side", "_carried").orderBy(_best_first_key())
-    cands = (spans.withColumn("_r", F.row_number().over(w_rank))
-             .filter(~F.col("_carried") | (F.col("_r") <= depth + bucket_size)))
-    # One row per bucket with each side's candidates sorted best first (at most
-    # 2 * (depth + bucket_size) + bucket_size of them, whatever the data size).
-    cand = F.struct(_best_first_key().alias("k"), "price", "volume", "st_t", "st_seq", "en_t", "en_seq")
-    per_bucket = cands.groupBy(*SERIES, "b").agg(
-        F.sort_array(F.collect_list(F.when(F.col("side") == "BID", cand))).alias("_bids"),
-        F.sort_array(F.collect_list(F.when(F.col("side") == "ASK", cand))).alias("_asks"))
+    return top_from_replay(r, depth)
+
+
+def top_from_replay(r: Replay, depth: int = LEVELS) -> DataFrame:
+    intervals = _intervals(r)
+    # Live in part of a bucket: at most two levels for each of its events.
+    ends = F.array_distinct(F.array_compact(F.array("start_b", "end_b")))
+    partly = intervals.select(*SERIES, "side", F.explode(ends.cast("array<bigint>")).alias("b"),
+                              F.array("level").alias("found"))
+    # Live throughout a block: only the best ``depth`` of them can be in the top ``depth``.
+    block = [*SERIES, "side", "block_size", "block"]
+    best = (whole_blocks(intervals)
+            .withColumn("_r", F.row_number().over(Window.partitionBy(*block).orderBy("level.k")))
+            .filter(F.col("_r") <= depth).groupBy(*block).agg(F.collect_list("level").alias("found")))
+    first = F.col("block") * F.col("block_size")
+    throughout = best.select(*SERIES, "side", F.explode(_span(first, first + F.col("block_size"))).alias("b"), "found")
+    # One row per bucket with each side's candidates sorted best first.
+    of_side = lambda side: F.sort_array(F.flatten(F.collect_list(F.when(F.col("side") == side, F.col("found")))))
+    per_bucket = partly.union(throughout).groupBy(*SERIES, "b").agg(
+        of_side("BID").alias("_bids"), of_side("ASK").alias("_asks"))
 
     # Every event meets its bucket's row; the levels live at the event keep their
     # best-first order, so the top ``depth`` are the first ones left.

@@ -138,3 +138,32 @@ def test_random_logs_match_sequential_model(spark, events, bucket_size):
     assert set(got) == set(expected)
     for key, exp in expected.items():
         assert {c: got[key][c] for c in exp} == exp, key
+
+
+def test_blocks_cover_every_whole_bucket_once_in_few_rows(spark):
+    spans = [(0, 1), (0, 2), (3, 40), (15, 33), (0, 1 << 16), (7, 300_000), (65_535, 400_000)]
+    intervals = spark.createDataFrame(spans, "start_b long, stop_b long")
+    blocks = {span: [] for span in spans}
+    for r in orders.whole_blocks(intervals).collect():
+        first = r["block"] * r["block_size"]
+        blocks[r["start_b"], r["stop_b"]].append((first, first + r["block_size"]))
+    for (start, stop), found in blocks.items():
+        at = start + 1
+        for first, end in sorted(found):
+            assert first == at
+            at = end
+        assert at == stop
+        assert len(found) <= 30 * orders.BLOCK_RANKS
+
+
+def test_long_resting_levels_match_sequential_model(spark):
+    # made-up series: 40 levels rest all day under 600 short orders at changing prices
+    resting = [(i, "ORDER_SUBMITTED", i, "BID" if i % 2 else "ASK", str(50 - i if i % 2 else 50 + i), i) for i in range(1, 41)]
+    short = [(41 + i, "ORDER_SUBMITTED" if i % 2 == 0 else "ORDER_CANCELLED", 1000 + i // 2, "BID",
+              str(10 + i // 2 % 37), 5) for i in range(600)]
+    rows = [(s, "S", 1, "STANDARD", s * 1000, t, o, side, price, q, None) for s, t, o, side, price, q in resting + short]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    tops = replay_log([r.asDict() for r in log.collect()])["S", 1][0]
+    got = {r["seq"]: r.asDict() for r in orders.top_of_book(log, bucket_size=1).collect()}
+    assert len(got) == len(tops)
+    assert all({k: got[top["seq"]][k] for k in top} == top for top in tops)
