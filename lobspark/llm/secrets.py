@@ -25,7 +25,8 @@ PATTERNS = {
 BASE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED = 6
 MAX_LIVE_OWNERS = 1
-MIN_DISTINCT_CHARS = 8
+# Fillers such as "xxxxxx" or "0a0a0a" are no credentials.
+MIN_DISTINCT_CHARS = 3
 MASK = "[SECRET]"
 FOUND_TYPE = "array<struct<start:int,kind_no:int,kind:string,end:int,value:bigint,varied:boolean>>"
 
