@@ -1,8 +1,9 @@
 """Secrets in texts, told apart by how widely each value is spread over the corpus.
 
-A credential copied by many owners is a published example; one that a single owner uses
-looks live.  Patterns propose candidates inside each text, the corpus is then grouped by
-the hash of each value, and the count of distinct owners and repositories decides.
+A credential that many owners wrote into texts of their own is a published example; one
+that a few use looks live.  Patterns propose candidates inside each text, the corpus is then
+grouped by the hash of each value, and the count of distinct owners and repositories
+decides.  Copies of one text count once, and so do copies of one repository.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ PATTERNS = {
 }
 BASE_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED = 6
-MAX_LIVE_OWNERS = 1
+# A key shared by a few owners, such as partners or forks, still opens something.
+MAX_LIVE_OWNERS = 4
 # Fillers such as "xxxxxx" or "0a0a0a" are no credentials.
 MIN_DISTINCT_CHARS = 3
 MASK = "[SECRET]"
@@ -61,15 +63,19 @@ def find_candidates(docs: DataFrame, text: str, owner: str, repository: str, *ke
 
 def value_spread(candidates: DataFrame) -> DataFrame:
     """Distinct owners and repositories of every candidate value, and whether it looks
-    live.  Values are first reduced to one row per owner and repository, so a value that
-    fills a third of the corpus is counted in parts.  A null owner counts as one owner."""
-    seen = candidates.select(F.coalesce("owner", F.lit("")).alias("owner"),
+    live.  A text found at several owners counts for one of them, picked by hash.  Values are
+    then reduced to one row per owner and repository, so a value that fills a third of the
+    corpus is counted in parts.  A null owner counts as one owner."""
+    seen = candidates.select("text_hash", F.coalesce("owner", F.lit("")).alias("owner"),
                              F.coalesce("repository", F.lit("")).alias("repository"), F.explode("found").alias("s"))
-    pairs = seen.groupBy(F.col("s.value").alias("value"), "owner", "repository").agg(F.max("s.varied").alias("varied"))
-    per_owner = pairs.groupBy("value", "owner").agg(F.count("*").alias("repositories"), F.max("varied").alias("varied"))
-    return per_owner.groupBy("value").agg(
-        F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.max("varied").alias("varied"),
-    ).withColumn("live", F.col("varied") & (F.col("owners") <= MAX_LIVE_OWNERS))
+    place = F.struct(F.xxhash64("text_hash", "owner", "repository").alias("order"), "owner", "repository")
+    per_text = seen.groupBy(F.col("s.value").alias("value"), "text_hash").agg(
+        F.min(place).alias("place"), F.max("s.varied").alias("varied"))
+    places = per_text.groupBy("value", "place.owner", "place.repository").agg(F.max("varied").alias("varied"))
+    return places.groupBy("value").agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"),
+        F.max("varied").alias("varied"),
+    ).withColumn("live", F.col("varied") & (F.least("owners", "repositories") <= MAX_LIVE_OWNERS))
 
 
 def live_values(candidates: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def mask_live_secrets(docs: DataFrame, text: str = "text", owner: str = "source"
     """``docs`` with live-looking credentials masked in ``text``; all rows and columns stay.
 
     Texts without such a credential, null and empty texts are returned as they are, and
-    repeated rows alike.  Published examples, seen at several owners, are left in place.
+    repeated rows alike.  Published examples, seen at many owners, are left in place.
     """
     candidates = materialize(
         find_candidates(docs, text, owner, repository).filter(F.size("found") > 0), "secret-candidates")
@@ -115,8 +121,8 @@ def mask_live_secrets(docs: DataFrame, text: str = "text", owner: str = "source"
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and spans of secrets in every document, and how many look live."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
-    candidates = materialize(find_candidates(docs, "text", "source", "lang", "doc_id"), "secret-candidates")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
+    candidates = materialize(find_candidates(docs, "text", "source", "source", "doc_id"), "secret-candidates")
     live = live_values(candidates.filter(F.size("found") > 0))
     base = F.filter("found", lambda s: s["kind"] != "format")
     is_live = lambda s: F.array_contains(F.coalesce("live", F.array().cast("array<bigint>")), s["value"])
