@@ -1,19 +1,16 @@
 """A Katz backoff language model of a corpus, and the log probability of every text.
 
-Words are counted over all training texts.  A pair of words is modelled when it makes up
-at least ``PAIR_SHARE`` of the training tokens, and so are at most 1 / ``PAIR_SHARE``
-pairs, whatever the size of the corpus: these tables can be sent to every task.  Both
-words of such a pair are at least as frequent, so only pairs of frequent words need
-counting.  Counts are discounted by Good-Turing, and what a context saves goes to its
-other words in proportion to their own probability, so each context sums to 1.
+Words and pairs of words are counted over all training texts, every pair included.  Counts
+are discounted by Good-Turing, and what a context saves goes to its other words in proportion
+to their own probability, so each context sums to 1.  All tables stay distributed: texts are
+scored by a join of their distinct words and pairs with the model.
 
 The tables name a word by its 64-bit hash.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +24,6 @@ from pyspark.sql.types import StructType
 from lobspark.llm.columns import read, whole_text
 from lobspark.session import materialize
 
-PAIR_SHARE = 1e-6
 # Good-Turing discounts apply to counts up to this; larger ones are reliable.
 MAX_DISCOUNTED = 5
 
@@ -53,19 +49,9 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, places, np.r_[0, ends[:-1] + np.arange(1, len(ends))]
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted value in the sorted ``keys``; -1 where it is missing."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def pair_codes(words: np.ndarray, size: int, edge: int) -> np.ndarray:
-    """One number for each token and the one before it, both places in a table of ``size``
-    words; -1 where either is not in it."""
-    before = np.r_[edge, words[:-1]]
-    return np.where((before >= 0) & (words >= 0), before * size + words, -1)
+def pair_codes(places: np.ndarray, size: int) -> np.ndarray:
+    """One number for each token and the one before it, both places among ``size`` words."""
+    return np.r_[size - 1, places[:-1]] * size + places
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,18 +62,14 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(distinct), pa.array(np.bincount(places, minlength=len(distinct)))], ["word", "n"])
 
 
-def count_pairs(frequent: np.ndarray) -> Callable:
-    """Counter of the pairs of ``frequent`` words, given as sorted keys."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edge = find(frequent, np.array([EDGE]))[0]
-        for batch in batches:
-            if len(batch):
-                distinct, places, _ = tokens(batch["text"])
-                codes = pair_codes(find(frequent, distinct)[places], len(frequent), edge)
-                found, n = np.unique(codes[codes >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
-
-    return count
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            distinct, places, _ = tokens(batch["text"])
+            found, n = np.unique(pair_codes(places, len(distinct)), return_counts=True)
+            before, word = np.divmod(found, len(distinct))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(distinct[before]), pa.array(distinct[word]), pa.array(n)], ["before", "word", "n"])
 
 
 def discounts(counts: DataFrame) -> dict[int, float]:
@@ -109,16 +91,15 @@ def discounted(n: Column, discount: dict[int, float]) -> Column:
 
 @dataclass
 class Model:
-    """``words`` (``word``, ``n``, ``p``), ``pairs`` (``before``, ``word``, ``p``) and
-    ``contexts`` (``before``, ``backoff``).  ``least`` is the count from which words and
-    pairs are frequent, ``unseen`` the probability of all words that training never saw."""
+    """``words`` (``word``, ``n``, ``p``), ``pairs`` (``before``, ``word``, ``p_word``, ``p``)
+    and ``contexts`` (``before``, ``backoff``).  ``unseen`` is the probability of all words
+    that training never saw."""
 
     words: DataFrame
     pairs: DataFrame
     contexts: DataFrame
     n_tokens: int
     n_words: int
-    least: int
     unseen: float
 
 
@@ -132,75 +113,68 @@ def train(texts: DataFrame) -> Model:
     words = counts.withColumn("p", discounted(F.col("n"), discounts(counts)) / n)
     seen = words.agg(F.sum("p")).first()[0] or 0.0
 
-    least = max(2, math.ceil(PAIR_SHARE * n))
-    frequent = np.sort(words.filter(F.col("n") >= least).select("word").toPandas()["word"].to_numpy(np.int64))
-    size = max(len(frequent), 1)
-    place = texts.sparkSession.createDataFrame(pd.DataFrame({"place": np.arange(len(frequent)), "word": frequent}),
-                                               "place long, word long").join(words, "word")
-    kept = materialize(texts.mapInArrow(count_pairs(frequent), "pair long, n long").groupBy("pair").agg(
-        F.sum("n").alias("n")).filter(F.col("n") >= least), "lm-pairs")
+    counted = materialize(texts.mapInArrow(count_pairs, "before long, word long, n long").groupBy("before", "word").agg(
+        F.sum("n").alias("n")), "lm-pairs")
     # one more occurrence of each context than was seen: its other words never get nothing
     pairs = materialize(
-        kept.select((F.floor(F.col("pair") / size)).alias("first"), F.pmod("pair", F.lit(size)).alias("second"),
-                    discounted(F.col("n"), discounts(kept)).alias("pair_n"))
-        .join(place.select(F.col("place").alias("first"), F.col("word").alias("before"),
-                           (F.col("n") + 1).alias("context_n")), "first")
-        .join(place.select(F.col("place").alias("second"), "word", F.col("p").alias("p_word")), "second")
+        counted.select("before", "word", discounted(F.col("n"), discounts(counted)).alias("pair_n"))
+        .join(words.select("word", F.col("p").alias("p_word")), "word")
+        .join(words.select(F.col("word").alias("before"), (F.col("n") + 1).alias("context_n")), "before")
         .select("before", "word", "p_word", (F.col("pair_n") / F.col("context_n")).alias("p")), "lm-model")
-    contexts = pairs.groupBy("before").agg(
-        ((1 - F.sum("p")) / F.greatest(1 - F.sum("p_word"), F.lit(1e-12))).alias("backoff"))
-    return Model(words, pairs.select("before", "word", "p"), contexts, total["tokens"], total["types"], least,
-                 max(1.0 - seen, 0.5 / n))
+    contexts = materialize(pairs.groupBy("before").agg(
+        ((1 - F.sum("p")) / F.greatest(1 - F.sum("p_word"), F.lit(1e-12))).alias("backoff")), "lm-contexts")
+    return Model(words, pairs, contexts, total["tokens"], total["types"], max(1.0 - seen, 0.5 / n))
 
 
-def base_share(n: np.ndarray | Column, model: Model) -> np.ndarray | Column:
+def base_share(n: Column, model: Model) -> Column:
     """Smoothed share of a word with count ``n``, before its logarithm is taken."""
     return (n + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
 
 
-SUMS = "n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
-
-
-def score_frequent(model: Model) -> Callable:
-    """Scorer of texts by the frequent words and pairs of ``model``.  It replaces the column
-    ``text`` by the sums over these, and the other words with their number."""
-    common = model.words.filter(F.col("n") >= model.least).join(
-        model.contexts.withColumnRenamed("before", "word"), "word", "left").toPandas().sort_values("word")
-    keys = common["word"].to_numpy(np.int64)
-    # the last entry stands for words that are not frequent: place -1
-    with_rest = lambda values: np.r_[np.asarray(values, float), 0.0]
-    base = with_rest(np.log10(base_share(common["n"].to_numpy(float), model)))
-    log_p, alpha = with_rest(np.log10(common["p"])), with_rest(np.log10(common["backoff"].fillna(1.0)))
-    pairs = model.pairs.toPandas()
-    codes = find(keys, pairs["before"].to_numpy(np.int64)) * len(keys) + find(keys, pairs["word"].to_numpy(np.int64))
-    order = np.argsort(codes)
-    codes, pair_log_p = codes[order], with_rest(np.log10(pairs["p"].to_numpy(float)[order]))
-    tables = model.words.sparkSession.sparkContext.broadcast((keys, base, log_p, alpha, codes, pair_log_p))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, base, log_p, alpha, codes, pair_log_p = tables.value
-        edge = find(keys, np.array([EDGE]))[0]
-        for batch in batches:
-            if not len(batch):
-                continue
-            distinct, places, starts = tokens(batch["text"])
-            word = find(keys, distinct)[places]
-            pair = find(codes, pair_codes(word, len(keys), edge))
-            katz = np.where(pair >= 0, pair_log_p[pair], alpha[np.r_[edge, word[:-1]]] + log_p[word])
-            per_text = lambda values: pa.array(np.add.reduceat(values, starts))
-            size = np.diff(np.r_[starts, len(places)])
-            text = np.repeat(np.arange(len(starts)), size)[word < 0]
-            rare, times = np.unique(text * len(distinct) + places[word < 0], return_counts=True)
-            offsets = pa.array(np.searchsorted(rare, np.arange(len(starts) + 1) * len(distinct)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(values))
-                     for values in (distinct[rare % len(distinct)], times)]
-            kept = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name] for name in kept), pa.array(size), per_text((word >= 0).astype(np.int64)),
-                 per_text(base[word]), per_text(katz), *lists],
-                [*kept, "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+def pair_term(before: Column, word: Column) -> Column:
+    """Key of a pair: the first word's bits turned by one, then mixed with the second's."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+
+
+def term_scores(model: Model) -> DataFrame:
+    """What each ``term``, a word or a pair, adds to the score of a text per occurrence.
 
-    return score
+    A word stands once as a word and once as a context, so it brings its own probability and
+    its backoff weight.  A pair that training saw replaces both by its own probability.
+    """
+    backoff = model.contexts.select("before", F.log10("backoff").alias("alpha"))
+    words = model.words.join(backoff.withColumnRenamed("before", "word"), "word").select(
+        F.col("word").alias("term"), F.lit(1).alias("known"), F.log10(base_share(F.col("n"), model)).alias("base"),
+        (F.log10("p") + F.col("alpha")).alias("gain"))
+    pairs = model.pairs.join(backoff, "before").select(
+        pair_term(F.col("before"), F.col("word")).alias("term"), F.lit(0).alias("known"), F.lit(0.0).alias("base"),
+        (F.log10("p") - F.log10("p_word") - F.col("alpha")).alias("gain"))
+    return words.union(pairs)
+
+
+def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words and pairs of each text with the ``times`` they occur.  The closing
+    token, which every text has once, carries the text's other columns and its length."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        distinct, places, starts = tokens(batch["text"])
+        size = np.diff(np.r_[starts, len(places)])
+        text = np.repeat(np.arange(len(starts)), size)
+        keys = distinct.view(np.uint64)[places]
+        before = np.r_[keys[-1], keys[:-1]]
+        pairs = ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ keys
+        for terms in (keys, pairs):
+            order = np.lexsort((terms, text))
+            of_text, term = text[order], terms[order].view(np.int64)
+            first = np.flatnonzero(np.r_[True, (of_text[1:] != of_text[:-1]) | (term[1:] != term[:-1])])
+            times, of_text, term = np.diff(np.r_[first, len(term)]), of_text[first], term[first]
+            holder = pa.array(of_text, mask=(term != EDGE) | (terms is pairs))
+            kept = [name for name in batch.schema.names if name not in ("text", "row")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[name].take(holder) for name in kept), batch["row"].take(pa.array(of_text)),
+                 pa.array(size).take(holder), pa.array(term), pa.array(times)],
+                [*kept, "row", "n_tokens", "term", "times"])
 
 
 def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
@@ -211,21 +185,18 @@ def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
     occur and score alike.  Without training texts every token is unseen.
     """
     model = train(docs.filter(is_training))
-    rows = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"),
-                       whole_text().alias("text"))
-    schema = StructType(rows.drop("text").schema.fields + StructType.fromDDL(SUMS).fields)
-    # written once, so that a row keeps its number
-    scored = materialize(rows.mapInArrow(score_frequent(model), schema), "lm-scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select(
-        "row", F.col("r.rare").alias("word"), F.col("r.times").alias("times"))
-    looked_up = rare.join(model.words.filter(F.col("n") < model.least), "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(base_share(F.coalesce("n", F.lit(0)), model))).alias("rare_base"),
-        F.sum(F.col("times") * F.log10(F.coalesce("p", F.lit(model.unseen)))).alias("rare_score"))
-    both = lambda name, other: (F.col(name) + F.coalesce(other, F.lit(0))).alias(name)
-    return scored.join(looked_up, "row", "left").select(
-        "kept.*", "n_tokens", both("n_known", "rare_known"), both("base_score", "rare_base"),
-        both("score", "rare_score"), F.lit(model.n_tokens).cast("long").alias("train_tokens"))
+    rows = docs.select(*keep, F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
+    schema = StructType([*rows.select(*keep).schema.fields, *StructType.fromDDL(
+        "row long, n_tokens long, term long, times long").fields])
+    total = lambda value: F.coalesce(F.sum(F.col("times") * F.col(value)), F.lit(0))
+    sums = rows.mapInArrow(list_terms, schema).join(term_scores(model), "term", "left").groupBy("row").agg(
+        *(F.max(name).alias(name) for name in keep), F.sum("n_tokens").alias("n_tokens"),
+        total("known").alias("n_known"), total("base").alias("base"), total("gain").alias("gain"))
+    unknown = F.col("n_tokens") - F.col("n_known")
+    return sums.select(
+        *keep, "n_tokens", "n_known", (F.col("base") + unknown * F.log10(base_share(F.lit(0), model))).alias("base_score"),
+        (F.col("gain") + unknown * F.log10(F.lit(model.unseen))).alias("score"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
