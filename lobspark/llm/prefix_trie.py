@@ -55,9 +55,12 @@ def turn_blocks(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.struct(F.xxhash64("position", "role", "text").alias("a"),
                  F.xxhash64(F.lit("second"), "text", "position", "role").alias("b"),
                  F.length("text").alias("chars")).alias("turn"))
-    packed = materialize(hashed.groupBy("conv_id", "block").agg(
-        F.array_sort(F.collect_list(F.struct("position", "turn"))).alias("turns"),
-        F.bit_xor("turn.a").alias("x1"), F.bit_xor("turn.b").alias("x2")), "trie-blocks")
+    # a row without a turn, so that every conversation has a first block
+    started = conversations.filter("conv_id is not null").select("conv_id", F.lit(0).cast("bigint").alias("block"))
+    packed = materialize(hashed.unionByName(started, allowMissingColumns=True).groupBy("conv_id", "block").agg(
+        F.array_sort(F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "turn")))).alias("turns"),
+        F.coalesce(F.bit_xor("turn.a"), F.lit(0)).alias("x1"), F.coalesce(F.bit_xor("turn.b"), F.lit(0)).alias("x2")),
+        "trie-blocks")
 
     sliced = packed.withColumn("part", F.floor(F.col("block") / BLOCK_SLICE))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,17 +70,11 @@ def turn_blocks(turns: DataFrame, conversations: DataFrame) -> DataFrame:
         F.max("last").over(Window.partitionBy("conv_id")).alias("last"))
     within = Window.partitionBy("conv_id", "part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     digest = lambda before, own: F.coalesce(before, F.lit(0)).bitwiseXOR(F.coalesce(F.bit_xor(own).over(within), F.lit(0)))
-    blocks = sliced.join(parts, ["conv_id", "part"]).select(
+    return sliced.join(parts, ["conv_id", "part"]).select(
         "conv_id", "block", digest(F.col("before1"), "x1").alias("k1"), digest(F.col("before2"), "x2").alias("k2"),
         *(F.get("turns", F.lit(i))["turn"].alias(name) for i, name in enumerate(COLUMNS)),
         F.size("turns").alias("size"), (F.col("block") < F.col("last")).alias("more"))
 
-    turnless = conversations.select("conv_id").filter("conv_id is not null").distinct().join(
-        packed.select("conv_id"), "conv_id", "left_anti")
-    zeros = [F.lit(0).cast("bigint").alias(name) for name in ("block", "k1", "k2", "size")]
-    empty = turnless.select("conv_id", *zeros, F.lit(False).alias("more"))
-    return blocks.unionByName(empty, allowMissingColumns=True)
-
 
 def roll_up(rows: DataFrame, measures: str) -> DataFrame:
     """``measures`` of every prefix of the turn columns within each block, where ``level``
@@ -121,7 +118,7 @@ def later_blocks(nodes: DataFrame) -> DataFrame:
     ends = nodes.filter(F.col("level") == WIDTH).select("x1", "x2", (F.col("block") + 1).alias("block"),
                                                        F.col("k1").alias("up1"), F.col("k2").alias("up2"))
     sums = materialize(own.join(ends, ["x1", "x2", "block"]), "trie-sums")
-    deepest, step = sums.agg(F.max("block")).first()[0] or 0, 1
+    deepest, step = sums.agg(F.max("block")).first()[0], 1
     while step < deepest:
         below = sums.filter(F.col("block") > step).groupBy(
             F.col("up1").alias("x1"), F.col("up2").alias("x2"), (F.col("block") - step).alias("block")).agg(
@@ -179,9 +176,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     blocks = materialize(turn_blocks(turns, turns if conversations is None else conversations), "trie-paths")
     nodes = materialize(trie_nodes(blocks), "trie-nodes")
-    later = later_blocks(nodes)
-    summed = nodes.join(later, NODE, "left").withColumns({
-        name: F.col(name) + F.coalesce(f"later_{name}", F.lit(0)) for name in ("saved", "leaves")})
+    summed = nodes
+    if nodes.filter("block > 0").head(1):
+        summed = nodes.join(later_blocks(nodes), NODE, "left").withColumns({
+            name: F.col(name) + F.coalesce(f"later_{name}", F.lit(0)) for name in ("saved", "leaves")})
     # the shallowest row of each group is the node itself
     subtrees = roll_up(summed, "min(struct(depth, x1, x2, p1, p2, conv_id, n_convs)) AS node, "
                                "sum(leaves) AS n_leaves, sum(saved) AS saved_tokens").select(
