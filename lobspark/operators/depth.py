@@ -63,17 +63,23 @@ def top_levels(log: DataFrame, depth: int = LEVELS) -> DataFrame:
     return out.select("seq", "symbol", "day_id", "event_type", *cols)
 
 
-def depth_to_snapshots(log: DataFrame, depth: int = LEVELS, chunk_ns: int = CARRY_CHUNK_NS) -> DataFrame:
-    """One snapshot per depth message after the simulated start, the message's side
-    replaced and the other side carried forward."""
-    msgs = depth_events(log, positive_time=True)
+def message_sides(log: DataFrame, depth: int = LEVELS) -> DataFrame:
+    """Best levels of every depth message after the simulated start, on its own side; the
+    other side is null."""
     top = _sorted_levels(depth=depth)
     is_bid = F.col("event_type") == F.lit("BID_DEPTH")
-    staged = msgs.select(*SERIES, "seq", "event_time",
-                         F.when(is_bid, top).alias("bid_side"),
-                         F.when(~is_bid, top).alias("ask_side"))
-    carried = scans.carry_forward(staged, SERIES, list(ORDER), ["bid_side", "ask_side"],
-                                  F.floor(F.col("event_time") / F.lit(chunk_ns)), dedup_on="seq")
+    return depth_events(log, positive_time=True).select(
+        *SERIES, "seq", "event_time", F.when(is_bid, top).alias("bid_side"), F.when(~is_bid, top).alias("ask_side"))
+
+
+def carried_sides(sides: DataFrame, chunk_ns: int = CARRY_CHUNK_NS) -> DataFrame:
+    """Both sides known after each distinct message: its own and the latest other one."""
+    return scans.carry_forward(sides, SERIES, list(ORDER), ["bid_side", "ask_side"],
+                               F.floor(F.col("event_time") / F.lit(chunk_ns)), dedup_on="seq")
+
+
+def snapshots_from_sides(carried: DataFrame, depth: int = LEVELS) -> DataFrame:
+    """Snapshot columns of ``carried_sides``."""
     b, a = F.col("bid_side_carried"), F.col("ask_side_carried")
     cols = []
     for i in range(1, depth + 1):
@@ -84,6 +90,12 @@ def depth_to_snapshots(log: DataFrame, depth: int = LEVELS, chunk_ns: int = CARR
         .select(*DEPTH_BOOK_COLUMNS)
 
 
+def depth_to_snapshots(log: DataFrame, depth: int = LEVELS, chunk_ns: int = CARRY_CHUNK_NS) -> DataFrame:
+    """One snapshot per depth message after the simulated start, the message's side
+    replaced and the other side carried forward."""
+    return snapshots_from_sides(carried_sides(message_sides(log, depth), chunk_ns), depth)
+
+
 def depth_book_summary(snaps: DataFrame) -> DataFrame:
     """Per symbol: messages, two-sided / one-sided / empty book counts, level-5
     coverage and mean spread in basis points over two-sided rows."""

@@ -112,6 +112,7 @@ class Replay:
     last_bucket: DataFrame  # (symbol, day_id, last_bucket)
     regimes: DataFrame     # (symbol, day_id, regime)
     typed: DataFrame       # all order events, one per seq, typed and flagged
+    tracked: DataFrame     # events, and before them the open orders that the replay began with
 
 
 def series_regimes(log: DataFrame) -> DataFrame:
@@ -119,12 +120,19 @@ def series_regimes(log: DataFrame) -> DataFrame:
     return log.groupBy(*SERIES).agg(F.max("regime").alias("regime"))
 
 
+BOOK_STATE = ["symbol", "day_id", "event_time", "seq", "order_id", "is_bid", "price", "quantity"]
+
+
 def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_SIZE,
-           level_chunk_ns: int = LEVEL_CHUNK_NS, materialize: bool = True) -> Replay:
+           level_chunk_ns: int = LEVEL_CHUNK_NS, materialize: bool = True, opening: DataFrame | None = None) -> Replay:
     """Run the replay steps up to level volumes.
 
     With ``materialize`` the bucketed events are written once to the session's
     checkpoint folder because several later steps read them.
+
+    ``opening`` is a ``closing_book`` saved by a replay of earlier events, with the
+    ``event_time`` and ``seq`` of the last of them: the series in it go on from there, the
+    others start with an empty book.
     """
     typed = _typed(order_events(log))
     valid = typed.filter(F.col("valid"))
@@ -140,7 +148,11 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
     w_id = (Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = events.withColumn("is_sub", is_sub) \
+    tracked = events
+    if opening is not None:  # an order open by then acts as one submitted before all events
+        tracked = events.unionByName(opening.filter("order_id is not null").select(
+            *BOOK_STATE, F.lit(SUBMITTED).alias("event_type"), F.lit(True).alias("valid")), allowMissingColumns=True)
+    ev = tracked.withColumn("is_sub", is_sub) \
         .withColumn("life", F.sum(F.col("is_sub").cast("int")).over(w_id))
     w_life = Window.partitionBy(*SERIES, "order_id", "life").orderBy(*ORDER)
     upto = w_life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -171,13 +183,21 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     ev = ev.withColumn("_open_after", F.coalesce(open_after, F.lit(False))) \
         .withColumn("reused_id", F.col("is_sub") & F.coalesce(F.lag("_open_after").over(w_prev), F.lit(False)))
 
+    tracked = ev
+    if opening is not None:
+        ev = ev.filter("bucket is not null")
     deltas = ev.filter(F.col("is_sub") | F.col("is_open")).select(
         *SERIES, "seq", "event_time", "bucket", "order_id", "event_type",
         F.when(F.col("is_sub"), F.col("is_bid")).otherwise(F.col("order_bid")).alias("is_bid"),
         F.when(F.col("is_sub"), F.col("price")).otherwise(F.col("order_px")).alias("price"),
         F.when(F.col("is_sub"), q).otherwise(-F.col("amount")).cast("long").alias("delta"),
         (~F.col("is_sub") & (q > F.col("remainder"))).alias("over_removal"),
-    ).withColumn("side", F.when(F.col("is_bid"), F.lit("BID")).otherwise(F.lit("ASK")))
+    )
+    if opening is not None:
+        deltas = deltas.unionByName(opening.filter("order_id is null").select(
+            *BOOK_STATE[:4], F.lit(0).cast("bigint").alias("bucket"), "is_bid", "price", F.col("quantity").alias("delta")),
+            allowMissingColumns=True)
+    deltas = deltas.withColumn("side", F.when(F.col("is_bid"), F.lit("BID")).otherwise(F.lit("ASK")))
 
     levels = scans.floored_running_sum(
         deltas, [*SERIES, "side", "price"], list(ORDER), "delta",
@@ -185,7 +205,21 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
         lead_cols=["event_time", "seq", "bucket"], lead_prefix="end_")
 
     return Replay(events=ev, deltas=deltas, levels=levels, last_bucket=last_bucket,
-                  regimes=series_regimes(log), typed=typed)
+                  regimes=series_regimes(log), typed=typed, tracked=tracked)
+
+
+def closing_book(r: Replay) -> DataFrame:
+    """State of every series after its last event: one row per open order with what is left
+    of it, and one per level (no ``order_id``) with its volume."""
+    last = lambda value: F.max_by(value, F.struct(*ORDER))
+    left = F.when(F.col("is_sub"), F.col("quantity")).otherwise(F.col("remainder") - F.col("amount"))
+    own = lambda submitted, tracked: F.when(F.col("is_sub"), F.col(submitted)).otherwise(F.col(tracked))
+    orders = r.tracked.groupBy(*SERIES, "order_id").agg(last(F.struct(
+        "_open_after", own("is_bid", "order_bid").alias("is_bid"), own("price", "order_px").alias("price"),
+        left.alias("quantity"))).alias("state")).filter("state._open_after")
+    levels = r.levels.groupBy(*SERIES, "side", "price").agg(last(F.col("volume")).alias("quantity")).filter("quantity > 0")
+    return orders.select(*SERIES, "order_id", "state.is_bid", "state.price", "state.quantity").unionByName(
+        levels.select(*SERIES, (F.col("side") == "BID").alias("is_bid"), "price", "quantity"), allowMissingColumns=True)
 
 
 def order_deltas(log: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ def path_status(spark: SparkSession, path: str):
     return store.getFileStatus(found) if store.exists(found) else None
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller made itself in the same run."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> tuple[str, bool]:
     """Path of a table and whether it is a folder: ``<name>.parquet``, a file or a folder,
     else the folder ``<name>``."""
