@@ -51,6 +51,12 @@ def finite_positive(col: str | Column) -> Column:
         (c > 0) & ~F.isnan(c) & (c != F.lit(float("inf"))), F.lit(False))
 
 
+def whole_number(text: Column) -> Column:
+    """The text of a number as a bigint, exact to 64 bits; a fraction is cut off.  Null for
+    other text and for numbers beyond 64 bits."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+
+
 def guarded_mid(bid: str = "bid_px_1", ask: str = "ask_px_1") -> Column:
     """Mid price of a two-sided book, 0 unless both best prices are positive."""
     return F.when(positive(bid) & positive(ask),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lobspark.functions.columns import whole_number
+
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 _PAIR = r"\(\s*" + _NUM + r"\s*,\s*" + _NUM + r"\s*\)"
 # Whole text: "[", zero or more pairs separated by commas, optional trailing comma, "]".
@@ -33,7 +35,7 @@ def parse_depth_levels(text: str | Column) -> Column:
         pairs,
         lambda x: F.struct(
             x["p"].cast("double").alias("price"),
-            x["q"].cast("double").try_cast("bigint").alias("qty"),
+            whole_number(x["q"]).alias("qty"),
         ),
     )
     empty = F.array().cast(LEVEL_TYPE)

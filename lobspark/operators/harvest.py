@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lobspark.functions.columns import LEVELS, grouped_level_columns, imbalance, pct, positive
+from lobspark.functions.columns import LEVELS, grouped_level_columns, imbalance, pct, positive, whole_number
 from lobspark.functions.localtime import EXCHANGE_OFFSET_SECONDS, in_session, local_date
 
 SMAP = "map<string,string>"
@@ -51,7 +51,7 @@ def payload_outcome(payload: Column, symbol: Column) -> Column:
 def _field(entry: Column, key: str, typ: str) -> Column:
     """0 when the key is missing, null when it is sent as null, else the value."""
     raw = entry[key]
-    val = raw.try_cast("double").try_cast(typ) if typ == "bigint" else raw.try_cast(typ)
+    val = whole_number(raw) if typ == "bigint" else raw.try_cast(typ)
     return F.when(F.map_contains_key(entry, key), val).otherwise(F.lit(0).cast(typ))
 
 
@@ -61,8 +61,7 @@ def _levels(entry: Column, key: str, prefix: str, depth: int) -> list[Column]:
     for i in range(1, depth + 1):
         lv = F.get(arr, i - 1)
         px = F.coalesce(lv["price"].try_cast("double"), F.lit(0.0))
-        qty = F.coalesce(lv["volume"].try_cast("double").try_cast("bigint"),
-                         lv["qty"].try_cast("double").try_cast("bigint"), F.lit(0).cast("bigint"))
+        qty = F.coalesce(whole_number(lv["volume"]), whole_number(lv["qty"]), F.lit(0).cast("bigint"))
         cols += [px.alias(f"{prefix}_px_{i}"), qty.alias(f"{prefix}_qty_{i}")]
     return cols
 

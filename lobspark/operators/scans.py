@@ -78,6 +78,19 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop(*[f"_loc_{c}" for c in cols], *[f"_p_{c}" for c in cols], _CHUNK)
 
 
+def latest_before(left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  cols: Sequence[str], chunk: Column, out: str = "found") -> DataFrame:
+    """Backward as-of join: add to each row of ``left`` the struct ``out`` with ``cols`` of the
+    latest row of ``right`` in the same series that is not after it, null if there is none.
+
+    Both sides are scanned together chunk by chunk, so neither a long series nor a long time
+    without a match needs more than its chunks."""
+    rows = left.withColumn("_left", F.lit(True)).unionByName(
+        right.select(*keys, *order, F.struct(*cols).alias(out)), allowMissingColumns=True)
+    carried = carry_forward(rows, keys, order, [out], chunk)
+    return carried.filter("_left").select(*left.columns, F.col(f"{out}_carried").alias(out))
+
+
 def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                         delta: str, chunk: Column, out: str = "volume",
                         lead_cols: Sequence[str] = (), lead_prefix: str = "next_") -> DataFrame:

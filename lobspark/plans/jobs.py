@@ -19,10 +19,11 @@ from lobspark.functions.columns import (ANNUALISATION_SECONDS, BOOK_COLUMNS, DEP
 from lobspark.functions.filenames import OOD_START_DAY, day_file_name, day_id_from_name, is_ood, regime_from_name
 from lobspark.operators import (backtest, calibration, datasets, depth, flow, harvest, model, orders, quality, scans,
                                 views)
+from lobspark.plans import day_files, summaries
 from lobspark.operators.quantiles import approx_quantiles, value_quantiles
 from lobspark.session import materialize, scratch_path
 from lobspark.sources import files
-from lobspark.sources.tables import read_table
+from lobspark.sources.tables import read_snapshots, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "book_snapshots")
+    return read_snapshots(spark, table_path(spark, data_dir, "book_snapshots")[0])
 
 
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -162,6 +163,23 @@ def rebuild_day_files(spark: SparkSession, log: DataFrame, written: DataFrame, o
     return book.select(*BOOK_COLUMNS)
 
 
+def refresh_day_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the day files under ``out_dir`` up to date with the order log; returns the
+    manifest.  See ``lobspark.plans.day_files``."""
+    return day_files.refresh(_log(spark, data_dir), _out(spark, out_dir, "day-files"))
+
+
+def incremental_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise the day files that ``out_dir`` has no summary of, then report per regime from
+    the stored summaries."""
+    return summaries.report(summaries.add_new(_snaps(spark, data_dir), _out(spark, out_dir, "summaries")))
+
+
+def reconcile_depth_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the book rebuilt from orders showed when each depth message was sent."""
+    return calibration.reconcile_depth_feed(_log(spark, data_dir))
+
+
 def dataset_from_order_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order log to finished dataset: write the missing day files under ``out_dir/days``,
     grade every series as read back, split whole days and write each split to a folder of
@@ -302,9 +320,11 @@ def assemble_training_splits(spark: SparkSession, data_dir: str, out_dir: str |
     snaps, catalog, assignment = _assignment(spark, data_dir)
     _require_sound_split(assignment, catalog)
     path = _out(spark, out_dir, "splits")
-    rows = datasets.with_day_columns(snaps).join(assignment.select("source_file", "split"), "source_file")
+    # written out, so that the planner sees how short the list is and can spare a shuffle of all rows
+    members = materialize(assignment.select("source_file", "split"), "split-members")
+    rows = datasets.with_day_columns(snaps).join(members, "source_file")
     files.write_table(rows, path, partition_by=("split",))
-    sizes = files.written_sizes(spark, path, ["split"])
+    sizes = files.written_sizes(rows, path, ["split"])
     days = assignment.groupBy("split").agg(F.count(F.lit(1)).alias("days"))
     return sizes.join(days, "split").select("split", "days", "rows", "size_mib")
 
@@ -323,8 +343,9 @@ def assemble_ood_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
         raise RuntimeError(f"no out-of-distribution day (day id >= {start_id}) found")
     path = _out(spark, out_dir, "test-ood")
     ood_rows = datasets.with_day_columns(snaps).filter(is_ood(F.col("day_id"), start_id))
-    files.write_table(ood_rows.withColumn("split", F.lit("TEST_OOD")), path)
-    size = files.written_sizes(spark, path).collect()[0]
+    ood_rows = ood_rows.withColumn("split", F.lit("TEST_OOD"))
+    files.write_table(ood_rows, path)
+    size = files.written_sizes(ood_rows, path).collect()[0]
     log.info("TEST_OOD: %d days, %d rows, %.2f MiB written to %s", total_days, size["rows"], size["size_mib"], path)
     return per_regime.select("regime", "days", F.col("rows").cast("long").alias("rows"),
                              (F.col("days") * 100.0 / F.lit(float(total_days))).alias("pct_days"))

@@ -79,11 +79,11 @@ def read_day_files(spark: SparkSession, path: str) -> DataFrame:
         .select(*SNAPSHOT_COLUMNS, "day_id", "regime")
 
 
-def written_sizes(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rows and on-disk size in MiB of a written Parquet folder, per partition columns
-    ``by``.  Sizes come from the files' metadata (distinct files), rows from a
-    zero-column scan."""
-    df = spark.read.parquet(path)
+def written_sizes(like: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rows and on-disk size in MiB of a Parquet folder written from ``like``, per partition
+    columns ``by``.  Sizes come from the files' metadata (distinct files), rows from a
+    zero-column scan.  A folder without files gives no rows, or 0 rows in all."""
+    df = like.sparkSession.read.schema(like.schema).parquet(path)
     rows = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
     files = df.select(*by, F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_s")).distinct()
     sizes = files.groupBy(*by).agg((F.sum("_s") / F.lit(MIB)).alias("size_mib"))

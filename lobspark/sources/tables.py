@@ -9,6 +9,7 @@ filters on them reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("order_log", "book_snapshots", "depth_polls", "harvested_depth", "instruments", "output_files")
 
@@ -41,8 +42,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read one Parquet file, a list of them or a folder as one snapshot table; fails
-    when no path is given."""
+    """Read day files as one snapshot table: one Parquet file, a list of them or a folder.
+
+    Plain day files do not say where a row comes from.  Their rows get ``source_file``, the
+    name of the file, and ``row_in_file``, the row's 0-based position in it; files that have
+    these columns are read as they are.  Fails when there is no file."""
     if not paths:
         raise ValueError("no snapshot path given")
-    return spark.read.parquet(*paths)
+    rows = spark.read.parquet(*paths)
+    origin = {"source_file": F.col("_metadata.file_name"), "row_in_file": F.col("_metadata.row_index")}
+    missing = [column.alias(name) for name, column in origin.items() if name not in rows.columns]
+    return rows.select(*missing, *rows.columns) if missing else rows
