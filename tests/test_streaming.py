@@ -104,7 +104,9 @@ def test_ingest_stream_equals_batch_after_restart(spark, scratch):
     assert got.count() == got.select("poll_id").distinct().count()
 
 
-def test_polls_taken_once_however_late(spark, scratch):
+@pytest.mark.parametrize("merge_every", [2, 3, 100])
+def test_polls_taken_once_however_late(spark, scratch, monkeypatch, merge_every):
+    monkeypatch.setattr(ingest, "MERGE_EVERY", merge_every)
     # Made-up responses: poll 1 comes again hours later, poll 2 lands hours late.
     schema = "poll_id long, polled_at timestamp, landed_at timestamp, symbol string, collector string, payload string"
     payload = '{"s": "ok", "d": {"S": {"ltp": 5}}}'
@@ -124,6 +126,12 @@ def test_polls_taken_once_however_late(spark, scratch):
     got = ingest.stream_depth_ingest(spark, land, os.path.join(scratch, "o"), os.path.join(scratch, "c"),
                                      max_files_per_trigger=1)
     assert sorted(r["poll_id"] for r in got.collect()) == [1, 2, 3]
+    # the last batch again, as after a stop, with one more poll
+    again = part.union(part.withColumn("poll_id", part["poll_id"] + 3))
+    ingest.batch_writer(spark.read.parquet(f"{land}/instruments.parquet"), os.path.join(scratch, "o"))(again, 3)
+    assert sorted(r["poll_id"] for r in ingest.ingested_rows(spark, os.path.join(scratch, "o")).collect()) == [1, 2, 3, 4]
+    folders = [f for f in os.listdir(os.path.join(scratch, "o", "rows", "merged=1")) if f.startswith("batch")]
+    assert len(folders) == {2: 2, 3: 4, 100: 4}[merge_every]
 
 
 def test_quiet_series_and_late_regime(spark, scratch):
