@@ -164,6 +164,8 @@ def compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     edge[0], edge[-1] = 1, 2
     wanted = twin | cousin | (edge > 0)
     found = table.take(pa.array(order[wanted])).combine_chunks()
+    for at, keys in enumerate((lead, rest)):  # only suffixes at the edge are compared again
+        found = found.set_column(at, found.schema[at], pa.array(np.where(edge[wanted] > 0, keys[order[wanted]], 0)))
     bucket = np.full(int(wanted.sum()), TaskContext.get().partitionId())
     for name, column in (("twin", twin), ("cousin", cousin), ("edge", edge)):
         found = found.append_column(name, pa.array(column[wanted]))
