@@ -144,6 +144,16 @@ def with_parsed_time(harvested: DataFrame) -> DataFrame:
         .withColumn("trade_date", F.regexp_extract(text, _LOCAL_TEXT, 1).try_cast("date"))
 
 
+def distinct_readings(harvested: DataFrame) -> DataFrame:
+    """Readable rows, those that differ in ``source_file`` only as one, with ``trade_date``, the
+    number of rows ``landed`` and how many of them lay in another day's file."""
+    rows = with_parsed_time(harvested).filter("ts is not null").drop("ts")
+    own_file = F.concat(F.lit("market_depth_"), F.col("trade_date").cast("string"), F.lit(".csv"))
+    misfiled = ~F.col("source_file").eqNullSafe(own_file)
+    return rows.groupBy(*(c for c in rows.columns if c != "source_file")).agg(
+        F.count("*").alias("landed"), F.count_if(misfiled).alias("misfiled"))
+
+
 def depth_imbalance(harvested: DataFrame) -> DataFrame:
     """Total-quantity and level-1 imbalance of every harvested row."""
     return harvested.select("source_file", "timestamp", "symbol",

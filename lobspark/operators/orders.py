@@ -365,6 +365,29 @@ def replay_anomalies(log: DataFrame) -> DataFrame:
                         for c in ("reused_ids", "idle_removals", "over_removals", "floored")])
 
 
+def order_lifecycles(log: DataFrame) -> DataFrame:
+    """Every valid submission with the volume ``ahead`` of it on its level, what was ``filled``,
+    and how and when it ended: ``FILLED``, ``CANCELLED``, ``REPLACED`` by a submission under the
+    same id, or still ``OPEN``."""
+    r = replay(log)
+    submitted = lambda name: F.max(F.when(F.col("is_sub"), F.col(name)))
+    fill = F.col("is_open") & (F.col("event_type") == "ORDER_EXECUTED")
+    closing = F.when(F.col("is_open") & (F.col("amount") >= F.col("remainder")), F.struct("event_time", "event_type"))
+    lives = r.events.filter("life > 0").groupBy(*SERIES, "order_id", "life").agg(
+        *(submitted(name).alias(name) for name in ("seq", "event_time", "quantity", "is_bid", "price")),
+        F.coalesce(F.sum(F.when(fill, F.least("amount", "remainder"))), F.lit(0)).alias("filled"),
+        F.min(F.when(fill, F.col("event_time"))).alias("first_fill"), F.max(closing).alias("closed"))
+    replaced_at = F.lead("event_time").over(Window.partitionBy(*SERIES, "order_id").orderBy("life"))
+    ended = lives.withColumn("replaced_at", F.when(F.col("closed").isNull(), replaced_at))
+    ahead = r.levels.filter(F.col("event_type") == SUBMITTED).select(*SERIES, "seq", F.col("volume_before").alias("ahead"))
+    outcome = (F.when(F.col("closed.event_type") == "ORDER_EXECUTED", "FILLED").when(F.col("closed").isNotNull(), "CANCELLED")
+               .when(F.col("replaced_at").isNotNull(), "REPLACED").otherwise("OPEN"))
+    return ended.join(ahead, [*SERIES, "seq"]).select(
+        *SERIES, "seq", "order_id", F.when(F.col("is_bid"), "BID").otherwise("ASK").alias("side"), "price", "quantity",
+        "ahead", "filled", (F.col("first_fill") - F.col("event_time")).alias("first_fill_ns"), outcome.alias("outcome"),
+        (F.coalesce("closed.event_time", "replaced_at") - F.col("event_time")).alias("lifetime_ns"))
+
+
 def sequence_events(log: DataFrame, slice_ns: int = SLICE_NS) -> DataFrame:
     """1-based replay position of every distinct ``seq`` within its series, ordered by
     (event_time, seq)."""

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from lobspark.functions.columns import (ANNUALISATION_SECONDS, BOOK_COLUMNS, DEPTH_BOOK_COLUMNS, SNAPSHOT_COLUMNS,
                                         positive)
 from lobspark.functions.filenames import OOD_START_DAY, day_file_name, day_id_from_name, is_ood, regime_from_name
-from lobspark.operators import (backtest, calibration, datasets, depth, flow, harvest, model, orders, quality, scans,
-                                views)
-from lobspark.plans import day_files, summaries
+from lobspark.operators import (backtest, calibration, datasets, depth, flow, harvest, labels, model, orders,
+                                quality, scans, views)
 from lobspark.operators.quantiles import approx_quantiles, value_quantiles
+from lobspark.plans import day_files, summaries
 from lobspark.session import materialize, scratch_path
 from lobspark.sources import files
 from lobspark.sources.tables import read_snapshots, read_table, table_path
@@ -180,6 +180,25 @@ def reconcile_depth_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.reconcile_depth_feed(_log(spark, data_dir))
 
 
+def order_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every limit order from submission to its end."""
+    return orders.order_lifecycles(_log(spark, data_dir))
+
+
+def labelled_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write features and labels of all quoted snapshots, partitioned by the split of their
+    day; returns them as written."""
+    snaps, catalog, assignment = _assignment(spark, data_dir)
+    _require_sound_split(assignment, catalog)
+    held_out = catalog.filter("is_ood").select(F.col("file_name").alias("source_file"), F.lit("TEST_OOD").alias("split"))
+    members = materialize(assignment.select("source_file", "split").union(held_out), "split-members")
+    rows = labels.labelled_snapshots(snaps).join(members, "source_file")
+    path = _out(spark, out_dir, "labelled")
+    files.write_table(rows, path, partition_by=("split",))
+    columns = rows.columns
+    return files.read_back(spark, path, rows).select(*columns[:3], "split", *columns[3:-1])
+
+
 def dataset_from_order_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order log to finished dataset: write the missing day files under ``out_dir/days``,
     grade every series as read back, split whole days and write each split to a folder of
@@ -521,6 +540,20 @@ def read_depth_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.with_parsed_time(_harvested(spark, data_dir))
 
 
+def consolidate_harvest_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the harvested rows as one clean table by trade date under ``out_dir/clean``, each
+    reading once and under its own date, and rows without a readable time to
+    ``out_dir/unreadable``.  Returns what was done per trade date; a rerun leaves the same."""
+    path, harvested = _out(spark, out_dir, "harvest"), _harvested(spark, data_dir)
+    readings = materialize(harvest.distinct_readings(harvested), "readings")
+    files.write_table(readings.drop("landed", "misfiled"), os.path.join(path, "clean"), ("trade_date",), mode="overwrite")
+    unreadable = harvest.with_parsed_time(harvested).filter("ts is null").select(*harvested.columns)
+    files.write_table(unreadable, os.path.join(path, "unreadable"), mode="overwrite")
+    return readings.groupBy("trade_date").agg(
+        F.sum("landed").alias("landed"), F.count("*").alias("kept"), (F.sum("landed") - F.count("*")).alias("repeats"),
+        F.sum("misfiled").alias("misfiled"), F.count_distinct("symbol").alias("symbols"))
+
+
 def basket_depth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.basket_depth_rows(_harvested(spark, data_dir), read_table(spark, data_dir, "instruments"))
 

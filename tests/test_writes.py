@@ -78,3 +78,27 @@ def test_daily_csv_has_one_header_per_file(spark, scratch):
         assert sum(1 for t in text if t.startswith("timestamp,")) == 1
         lines += len(text) - 1
     assert lines == rows.count()
+
+
+def test_consolidated_harvest_days(spark, scratch):
+    # made-up readings: one repeated in the next day's file, one unreadable, one that differs
+    schema = "source_file string, timestamp string, symbol string, ltp double, total_buy_qty long"
+    file, at = "market_depth_2024-01-{:02d}.csv".format, "2024-01-{:02d}T10:00:00+05:30".format
+    rows = [(file(2), at(2), "S", 1.0, None), (file(3), at(2), "S", 1.0, None), (file(2), at(2), "S", 1.5, None),
+            (file(2), at(3), "T", 1.0, 4), (file(3), "soon", "T", 1.0, 4), (file(3), at(3), "t", 1.0, 4)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "harvested_depth.parquet"))
+    out = os.path.join(scratch, "out")
+    for _ in range(2):
+        report = jobs.consolidate_harvest_days(spark, scratch, out)
+        assert sorted(tuple(r)[1:] for r in report.collect()) == [(2, 2, 0, 1, 2), (3, 2, 1, 1, 1)]
+        clean = spark.read.parquet(os.path.join(out, "clean"))
+        assert sorted((str(r["trade_date"]), r["symbol"], r["ltp"], r["total_buy_qty"]) for r in clean.collect()) == [
+            ("2024-01-02", "S", 1.0, None), ("2024-01-02", "S", 1.5, None), ("2024-01-03", "T", 1.0, 4), ("2024-01-03", "t", 1.0, 4)]
+        assert [tuple(r) for r in spark.read.parquet(os.path.join(out, "unreadable")).collect()] == [rows[4]]
+
+
+def test_training_splits_of_held_out_days_only(spark, scratch):
+    stored = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "book_snapshots.parquet"))
+    stored.withColumn("source_file", F.lit("sim_day_20001_STANDARD.parquet")).write.parquet(
+        os.path.join(scratch, "book_snapshots.parquet"))
+    assert jobs.assemble_training_splits(spark, scratch, os.path.join(scratch, "out")).collect() == []
