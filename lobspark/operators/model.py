@@ -1,7 +1,7 @@
 """Mid-price direction model on five-level book snapshots.
 
-Each snapshot with a positive mid is labelled by the direction of the next mid change
-in its day file (``row_in_file`` order): 0 down, 1 unchanged, 2 up.  Features are
+Each snapshot with a positive mid is labelled by the direction of the mid on the next row
+of its day file (``row_in_file`` order): 0 down, 1 unchanged, 2 up.  Features are
 computed in Spark SQL from the book alone: spread in bps, level-1 and five-level
 quantity imbalance, the micro-price's distance from the mid, the depth of each side in
 bps, and the previous mid return.  A multinomial logistic regression (Spark ML) is
