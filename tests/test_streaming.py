@@ -10,7 +10,7 @@ import pytest
 
 from lobspark.operators import depth, harvest, orders
 from lobspark.plans import jobs
-from lobspark.streaming import ingest, replay
+from lobspark.streaming import bars, ingest, replay
 from lobspark.sources.tables import read_table
 
 
@@ -155,3 +155,29 @@ def test_quiet_series_and_late_regime(spark, scratch):
                                          max_files_per_trigger=1).collect()
     assert [(r["seq"], r["regime"], r["bid_px_1"], r["bid_px_2"], r["ask_px_1"]) for r in got] == [
         (5_000_000, "VOLATILE", 101.0, 100.0, 102.0)]
+
+
+def test_bars_are_corrected_by_late_polls(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "MERGE_EVERY", 2)
+    src, land = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(scratch, "land")
+    os.makedirs(os.path.join(land, "depth_polls"))
+    read_table(spark, src, "instruments").write.parquet(os.path.join(land, "instruments.parquet"))
+    polls, out, ck = os.path.join(src, "depth_polls.parquet"), os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _land(polls, os.path.join(land, "depth_polls"), 4, 0, 2, "landed_at")
+    bars.stream_live_bars(spark, land, out, ck, max_files_per_trigger=1)
+    _land(polls, os.path.join(land, "depth_polls"), 4, 2, 4, "landed_at")
+    got = bars.stream_live_bars(spark, land, out, ck, max_files_per_trigger=1)
+    minutes = {}
+    for r in jobs.ingest_depth_polls(spark, src, os.path.join(scratch, "batch")).collect():
+        if r["ltp"] and r["ltp"] > 0:
+            minutes.setdefault((r["symbol"], r["polled_at"].replace(second=0, microsecond=0)), []).append(r)
+    expected = []
+    for key, rows in minutes.items():
+        rows.sort(key=lambda r: (r["polled_at"], r["poll_id"]))
+        prices = [r["ltp"] for r in rows]
+        spreads = [(r["ask_px_1"] - r["bid_px_1"]) / ((r["ask_px_1"] + r["bid_px_1"]) / 2) * 10000
+                   for r in rows if r["ask_px_1"] > 0 and r["bid_px_1"] > 0]
+        mean = round(sum(spreads) / len(spreads), 6) if spreads else None
+        expected.append((*key, len(rows), prices[0], max(prices), min(prices), prices[-1], mean))
+    found = [(*r[:7], None if r[7] is None else round(r[7], 6)) for r in got.collect()]
+    assert expected and sorted(found, key=str) == sorted(expected, key=str)
