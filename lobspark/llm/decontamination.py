@@ -147,8 +147,8 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     found, windows = find_windows(docs, benchmark)
     hit = found.select("text_hash", F.explode("hits.gram").alias("gram")).join(windows, "gram", "left_semi")
-    dirty = hit.select(F.col("text_hash").alias("_text_hash")).distinct()
-    return docs.join(dirty, F.xxhash64(whole_text("text")) == F.col("_text_hash"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(whole_text("text")).alias("text_hash"))
+    return rows.join(hit.select("text_hash").distinct(), "text_hash", "left_anti").select("row.*")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

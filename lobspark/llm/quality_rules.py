@@ -74,15 +74,16 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     """All columns but the text, with measures, ``base_failed``, ``host_rate`` and ``kept``.
 
     A null host is a host of its own.  Repeated rows are judged alike and each counts.
-    Columns of ``docs`` with the name of a measure are replaced.
+    Columns of ``docs`` with the name of a new one are replaced.
     """
-    others = [c for c in docs.columns if c != text and c not in MEASURES]
-    measured = docs.select(*others, measures(text).alias("m")).select(*others, "m.*")
+    others = [c for c in docs.columns if c not in (text, *MEASURES, "base_failed", "host_rate", "kept")]
+    measured = docs.select(F.struct(F.lit(0), *others).alias("row"), F.col(host).alias("host"), measures(text).alias("m"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    tested = materialize(measured.withColumn("base_failed", failed), "quality-measures")
-    rates = host_rates(tested, host).withColumnRenamed(host, "_host")
-    return tested.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host").withColumn(
-        "kept", ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_RATE))
+    tested = materialize(measured.select("row", "host", "m.*").withColumn("base_failed", failed), "quality-measures")
+    rates = host_rates(tested, "host").withColumnRenamed("host", "rated")
+    kept = ~F.col("base_failed") & (F.col("host_rate") <= MAX_HOST_RATE)
+    return tested.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").select(
+        *(F.col("row")[c].alias(c) for c in others), *MEASURES, "base_failed", "host_rate", kept.alias("kept"))
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,10 +113,11 @@ def mask_live_secrets(docs: DataFrame, text: str = "text", owner: str = "source"
     """
     candidates = materialize(
         find_candidates(docs, text, owner, repository).filter(F.size("found") > 0), "secret-candidates")
-    live = live_values(candidates).select(F.col("text_hash").alias("_text_hash"), F.col("live").alias("_live"))
-    joined = docs.join(live, F.xxhash64(whole_text(text)) == F.col("_text_hash"), "left")
-    changed = F.when(F.col("_live").isNull(), F.col(text)).otherwise(mask_values(F.col(text), F.col("_live")))
-    return joined.withColumn(text, changed).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.xxhash64(whole_text(text)).alias("text_hash"))
+    joined = rows.join(live_values(candidates), "text_hash", "left")
+    changed = F.when(F.col("live").isNull(), F.col("text")).otherwise(mask_values(F.col("text"), F.col("live")))
+    return joined.select(F.col("row"), changed.alias("changed")).select(
+        *(F.col("changed").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
