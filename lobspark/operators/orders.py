@@ -31,7 +31,7 @@ The replay is written as data-parallel steps, never as a loop over a series:
    one best-first sorted array per side, and each event keeps the first ``depth`` entries
    live at its position.  No step holds a whole series in one task.
 
-The bucketed events are read by two later steps (the order windows and the final
+The numbered events are read by two later steps (the order windows and the final
 per-bucket join), so they are written once as a Parquet table in the session's checkpoint folder
 rather than recomputed; this also bounds the work lost when an executor goes away.
 """
@@ -59,7 +59,7 @@ SLICE_NS = 1_000_000_000          # time slice used to number events without a s
 BUCKET_SIZE = 16                  # events per top-of-book bucket
 BLOCK = 16                        # blocks of buckets hold 1, 16, 256, ... buckets
 BLOCK_RANKS = 5                   # the largest block holds 65,536 buckets, a million events
-LEVEL_CHUNK_NS = 60_000_000_000   # time chunk of the per-level running sums
+LEVEL_CHUNK = 1 << 18             # events of a series per chunk of the per-level running sums
 
 
 def order_events(log: DataFrame) -> DataFrame:
@@ -106,9 +106,10 @@ def quarantined_orders(log: DataFrame) -> DataFrame:
 class Replay:
     """Intermediate tables of one order-log replay."""
 
-    events: DataFrame      # valid events, one per seq, with their bucket
+    events: DataFrame      # valid events, one per seq, with their position in the series
     deltas: DataFrame      # one row per event that moves the book, with its flags
     levels: DataFrame      # level volume after every delta
+    bucket_size: int       # events per bucket of positions
     last_bucket: DataFrame  # (symbol, day_id, last_bucket)
     regimes: DataFrame     # (symbol, day_id, regime)
     typed: DataFrame       # all order events, one per seq, typed and flagged
@@ -124,10 +125,10 @@ BOOK_STATE = ["symbol", "day_id", "event_time", "seq", "order_id", "is_bid", "pr
 
 
 def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_SIZE,
-           level_chunk_ns: int = LEVEL_CHUNK_NS, materialize: bool = True, opening: DataFrame | None = None) -> Replay:
+           level_chunk: int = LEVEL_CHUNK, materialize: bool = True, opening: DataFrame | None = None) -> Replay:
     """Run the replay steps up to level volumes.
 
-    With ``materialize`` the bucketed events are written once to the session's
+    With ``materialize`` the numbered events are written once to the session's
     checkpoint folder because several later steps read them.
 
     ``opening`` is a ``closing_book`` saved by a replay of earlier events, with the
@@ -136,14 +137,13 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     """
     typed = _typed(order_events(log))
     valid = typed.filter(F.col("valid"))
-    events, last_bucket = scans.bucket_in_series(
-        valid, SERIES, "event_time", "seq", slice_ns, bucket_size, out="bucket", dedup=True)
+    events = scans.rank_in_series(valid, SERIES, "event_time", "seq", slice_ns, out="pos", dedup=True)
     if materialize:
-        # The bucketed events feed both the order windows (and through them the level
+        # The numbered events feed both the order windows (and through them the level
         # scan) and the final per-event join; they are written once to the shared
         # checkpoint folder instead of recomputing the numbering for each branch.
         events = write_and_read(events, "replay-events")
-        last_bucket = events.groupBy(*SERIES).agg(F.max("bucket").alias("last_bucket"))
+    last_bucket = events.groupBy(*SERIES).agg(_bucket(F.max("pos"), bucket_size).alias("last_bucket"))
 
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
     w_id = (Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
@@ -185,9 +185,9 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
 
     tracked = ev
     if opening is not None:
-        ev = ev.filter("bucket is not null")
+        ev = ev.filter("pos is not null")
     deltas = ev.filter(F.col("is_sub") | F.col("is_open")).select(
-        *SERIES, "seq", "event_time", "bucket", "order_id", "event_type",
+        *SERIES, "seq", "event_time", "pos", "order_id", "event_type",
         F.when(F.col("is_sub"), F.col("is_bid")).otherwise(F.col("order_bid")).alias("is_bid"),
         F.when(F.col("is_sub"), F.col("price")).otherwise(F.col("order_px")).alias("price"),
         F.when(F.col("is_sub"), q).otherwise(-F.col("amount")).cast("long").alias("delta"),
@@ -195,19 +195,23 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     )
     if opening is not None:
         deltas = deltas.unionByName(opening.filter("order_id is null").select(
-            *BOOK_STATE[:4], F.lit(0).cast("bigint").alias("bucket"), "is_bid", "price", F.col("quantity").alias("delta")),
+            *BOOK_STATE[:4], F.lit(0).cast("bigint").alias("pos"), "is_bid", "price", F.col("quantity").alias("delta")),
             allowMissingColumns=True)
     deltas = deltas.withColumn("side", F.when(F.col("is_bid"), F.lit("BID")).otherwise(F.lit("ASK")))
 
     levels = scans.floored_running_sum(
-        deltas, [*SERIES, "side", "price"], list(ORDER), "delta",
-        F.floor(F.col("event_time") / F.lit(level_chunk_ns)), out="volume",
-        lead_cols=["event_time", "seq", "bucket"], lead_prefix="end_")
+        deltas, [*SERIES, "side", "price"], ["pos"], "delta", F.floor(F.col("pos") / F.lit(level_chunk)),
+        out="volume", lead_cols=["pos"], lead_prefix="end_")
 
-    return Replay(events=ev, deltas=deltas, levels=levels, last_bucket=last_bucket,
+    return Replay(events=ev, deltas=deltas, levels=levels, bucket_size=bucket_size, last_bucket=last_bucket,
                   regimes=series_regimes(log), typed=typed, tracked=tracked)
 
 
+def _bucket(pos: F.Column, size: int) -> F.Column:
+    """Bucket of a position; the opening book (position 0) is in the first one."""
+    return F.floor((F.greatest(pos, F.lit(1)) - 1) / F.lit(size)).cast("long")
+
+
 def closing_book(r: Replay) -> DataFrame:
     """State of every series after its last event: one row per open order with what is left
     of it, and one per level (no ``order_id``) with its volume."""
@@ -217,7 +221,7 @@ def closing_book(r: Replay) -> DataFrame:
     orders = r.tracked.groupBy(*SERIES, "order_id").agg(last(F.struct(
         "_open_after", own("is_bid", "order_bid").alias("is_bid"), own("price", "order_px").alias("price"),
         left.alias("quantity"))).alias("state")).filter("state._open_after")
-    levels = r.levels.groupBy(*SERIES, "side", "price").agg(last(F.col("volume")).alias("quantity")).filter("quantity > 0")
+    levels = r.levels.groupBy(*SERIES, "side", "price").agg(F.max_by("volume", "pos").alias("quantity")).filter("quantity > 0")
     return orders.select(*SERIES, "order_id", "state.is_bid", "state.price", "state.quantity").unionByName(
         levels.select(*SERIES, (F.col("side") == "BID").alias("is_bid"), "price", "quantity"), allowMissingColumns=True)
 
@@ -241,15 +245,17 @@ def _intervals(r: Replay) -> DataFrame:
     in bucket ``end_b`` (null: to the end of the series, which is before ``stop_b``)."""
     return (r.levels.filter(F.col("volume") > 0)
             .join(r.last_bucket, on=list(SERIES), how="left")
-            .select(*SERIES, "side", _candidate(), F.col("bucket").alias("start_b"), F.col("end_bucket").alias("end_b"),
-                    F.coalesce(F.col("end_bucket"), F.col("last_bucket") + 1).alias("stop_b")))
+            .select(*SERIES, "side", _candidate(), _bucket(F.col("pos"), r.bucket_size).alias("start_b"),
+                    F.when(F.col("end_pos").isNotNull(), _bucket(F.col("end_pos"), r.bucket_size)).alias("end_b"),
+                    "last_bucket")
+            .withColumn("stop_b", F.coalesce(F.col("end_b"), F.col("last_bucket") + 1)).drop("last_bucket"))
 
 
 def _candidate() -> F.Column:
-    """A live level; sorts best first."""
-    return F.struct(_best_first_key().alias("k"), "price", "volume", F.col("event_time").alias("st_t"),
-                    F.col("seq").alias("st_seq"), F.col("end_event_time").alias("en_t"),
-                    F.col("end_seq").alias("en_seq")).alias("level")
+    """A live level: its price, negative for bids, so that it sorts best first, its volume
+    and the positions from which and before which it is live."""
+    return F.struct(_best_first_key().alias("k"), "volume", F.col("pos").alias("from"),
+                    F.col("end_pos").alias("until")).alias("level")
 
 
 def _span(start: F.Column, stop: F.Column) -> F.Column:
@@ -281,10 +287,10 @@ def _best_first_key() -> F.Column:
 
 
 def top_of_book(log: DataFrame, depth: int = LEVELS, bucket_size: int = BUCKET_SIZE,
-                slice_ns: int = SLICE_NS, level_chunk_ns: int = LEVEL_CHUNK_NS) -> DataFrame:
+                slice_ns: int = SLICE_NS, level_chunk: int = LEVEL_CHUNK) -> DataFrame:
     """Best ``depth`` bid and ask levels after every event except invalid submissions,
     whatever the book holds; ``mid_price`` is 0 unless both sides are present."""
-    r = replay(log, slice_ns, bucket_size, level_chunk_ns)
+    r = replay(log, slice_ns, bucket_size, level_chunk)
     return top_from_replay(r, depth)
 
 
@@ -308,14 +314,10 @@ def top_from_replay(r: Replay, depth: int = LEVELS) -> DataFrame:
 
     # Every event meets its bucket's row; the levels live at the event keep their
     # best-first order, so the top ``depth`` are the first ones left.
-    t, s = F.col("event_time"), F.col("seq")
-
     def live(c: F.Column) -> F.Column:
-        started = (c["st_t"] < t) | ((c["st_t"] == t) & (c["st_seq"] <= s))
-        not_ended = c["en_t"].isNull() | (t < c["en_t"]) | ((t == c["en_t"]) & (s < c["en_seq"]))
-        return started & not_ended
+        return (c["from"] <= F.col("pos")) & (c["until"].isNull() | (F.col("pos") < c["until"]))
 
-    ev = r.events.select(*SERIES, F.col("bucket").alias("b"), "seq", "event_time")
+    ev = r.events.select(*SERIES, _bucket(F.col("pos"), r.bucket_size).alias("b"), "pos", "seq", "event_time")
     top = ev.join(per_bucket, [*SERIES, "b"], "left").select(
         *SERIES, "seq", "event_time",
         F.slice(F.filter(F.col("_bids"), live), 1, depth).alias("_tb"),
@@ -324,7 +326,7 @@ def top_from_replay(r: Replay, depth: int = LEVELS) -> DataFrame:
     for i in range(depth):
         for arr, name in (("_tb", "bid"), ("_ta", "ask")):
             lvl = F.get(F.col(arr), i)
-            levels.append(F.coalesce(lvl["price"], F.lit(0.0)).alias(f"{name}_px_{i + 1}"))
+            levels.append(F.coalesce(F.abs(lvl["k"]), F.lit(0.0)).alias(f"{name}_px_{i + 1}"))
             levels.append(F.coalesce(lvl["volume"], F.lit(0)).cast("long").alias(f"{name}_qty_{i + 1}"))
     top = top.select(*SERIES, "seq", "event_time", *levels).join(r.regimes, on=list(SERIES), how="left")
     return top.select(*SERIES, "regime", "seq", F.col("event_time").alias("timestamp"),
@@ -337,9 +339,9 @@ def two_sided(book: DataFrame) -> DataFrame:
 
 
 def reconstruct_book(log: DataFrame, depth: int = LEVELS, bucket_size: int = BUCKET_SIZE,
-                     slice_ns: int = SLICE_NS, level_chunk_ns: int = LEVEL_CHUNK_NS) -> DataFrame:
+                     slice_ns: int = SLICE_NS, level_chunk: int = LEVEL_CHUNK) -> DataFrame:
     """Two-sided five-level snapshots, one per order event, from the raw order log."""
-    return two_sided(top_of_book(log, depth, bucket_size, slice_ns, level_chunk_ns))
+    return two_sided(top_of_book(log, depth, bucket_size, slice_ns, level_chunk))
 
 
 def replay_anomalies(log: DataFrame) -> DataFrame:

@@ -167,19 +167,3 @@ def rank_in_series(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: s
     counts = counts.withColumn("_base", F.coalesce(F.sum("_n").over(wp), F.lit(0)))
     joined = numbered.join(counts.select(*keys, _CHUNK, "_base"), on=[*keys, _CHUNK], how="left")
     return joined.withColumn(out, (F.col("_base") + F.col("_rn")).cast("long")).drop("_rn", "_base", _CHUNK)
-
-
-def bucket_in_series(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str,
-                     slice_width: int, size: int, out: str = "bucket",
-                     dedup: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Cut each series, in (time, tie) order, into consecutive buckets of exactly
-    ``size`` rows (the last may be shorter), numbered densely from 0.
-
-    The position in the series comes from ``rank_in_series`` (slice-local numbering
-    plus slice offsets), so buckets are full whatever the time density.  Returns the
-    rows with ``out`` and a per-series table ``(keys, last_bucket)``.
-    """
-    ranked = rank_in_series(df, keys, time_col, tie_col, slice_width, out="_pos", dedup=dedup)
-    rows = ranked.withColumn(out, F.floor((F.col("_pos") - 1) / F.lit(size)).cast("long")).drop("_pos")
-    last = rows.groupBy(*keys).agg(F.max(out).alias("last_bucket"))
-    return rows, last

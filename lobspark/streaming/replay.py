@@ -54,7 +54,8 @@ class Replay:
 def replay_orders(events: DataFrame, opening: DataFrame) -> tuple[DataFrame, DataFrame]:
     log = events.withColumn("regime", F.lit(None).cast("string"))
     replayed = orders.replay(log, opening=opening)
-    replayed.levels = materialize(replayed.levels, "stream-levels")
+    replayed.levels = materialize(replayed.levels.select(
+        *SERIES, "side", "price", "volume", "pos", "end_pos"), "stream-levels")
     return orders.two_sided(orders.top_from_replay(replayed)).drop("regime"), orders.closing_book(replayed)
 
 

@@ -167,3 +167,15 @@ def test_long_resting_levels_match_sequential_model(spark):
     got = {r["seq"]: r.asDict() for r in orders.top_of_book(log, bucket_size=1).collect()}
     assert len(got) == len(tops)
     assert all({k: got[top["seq"]][k] for k in top} == top for top in tops)
+
+
+def test_replay_shuffles_positions_instead_of_times(spark):
+    # made-up log: one order a second on one level, the book of a short trading day
+    rows = [(i, "A", 1, "STANDARD", i * 10 ** 9, "ORDER_SUBMITTED", i, "BID", "5", 1, None) for i in range(1, 40)]
+    log = spark.createDataFrame(rows, "seq long, symbol string, day_id long, regime string, event_time long, "
+                                      "event_type string, order_id long, side string, limit_price string, quantity long, "
+                                      "depth_text string")
+    intervals = orders._intervals(orders.replay(log))
+    assert intervals.schema["level"].dataType.names == ["k", "volume", "from", "until"]
+    levels = [r["level"] for r in intervals.orderBy("level.from").collect()]
+    assert [(r["from"], r["until"]) for r in levels] == [(i, i + 1 if i < 39 else None) for i in range(1, 40)]
