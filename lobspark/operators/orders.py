@@ -55,7 +55,7 @@ ORDER_EVENT_COLUMNS = ["seq", "symbol", "day_id", "event_time", "event_type", "o
                        "side", "limit_price", "quantity"]
 
 # Tuning knobs of the replay; results do not depend on them.
-SLICE_NS = 1_000_000_000          # time slice used to number events without a series-wide window
+SLICE_NS = 600_000_000_000        # time slice used to number events without a series-wide window
 BUCKET_SIZE = 16                  # events per top-of-book bucket
 BLOCK = 16                        # blocks of buckets hold 1, 16, 256, ... buckets
 BLOCK_RANKS = 5                   # the largest block holds 65,536 buckets, a million events

@@ -74,7 +74,7 @@ def read_day_files(spark: SparkSession, path: str) -> DataFrame:
     the position in time order."""
     rows = _day_folders(spark, path).withColumn("regime", F.coalesce("regime", F.lit("LEGACY")))
     name = F.format_string("sim_day_%d_%s_%s.parquet", "day_id", "regime", "symbol")
-    ranked = rank_in_series(rows, ["symbol", "day_id"], "timestamp", "seq", 1_000_000_000)
+    ranked = rank_in_series(rows, ["symbol", "day_id"], "timestamp", "seq", TIME_SLICE_NS)
     return ranked.withColumns({"source_file": name, "row_in_file": F.col("rank") - 1}) \
         .select(*SNAPSHOT_COLUMNS, "day_id", "regime")
 
@@ -92,6 +92,7 @@ def written_sizes(like: DataFrame, path: str, by: Sequence[str] = ()) -> DataFra
     return rows.withColumn("_k", F.lit(1)).join(sizes.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
+TIME_SLICE_NS = 600_000_000_000
 HARVEST_CSV_SCHEMA = ("timestamp string, symbol string, ltp double, total_buy_qty bigint, total_sell_qty bigint, "
                       + ", ".join(f"{c} {'double' if '_px_' in c else 'bigint'}" for c in grouped_level_columns()))
 

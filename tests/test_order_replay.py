@@ -179,3 +179,8 @@ def test_replay_shuffles_positions_instead_of_times(spark):
     assert intervals.schema["level"].dataType.names == ["k", "volume", "from", "until"]
     levels = [r["level"] for r in intervals.orderBy("level.from").collect()]
     assert [(r["from"], r["until"]) for r in levels] == [(i, i + 1 if i < 39 else None) for i in range(1, 40)]
+
+
+def test_time_slices_hold_many_events():
+    # an event a second: slices of a second would make one row each in the table of slices
+    assert orders.SLICE_NS >= 100 * 10 ** 9
