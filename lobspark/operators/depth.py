@@ -22,7 +22,7 @@ from lobspark.operators import scans, views
 DEPTH_TYPES = ("BID_DEPTH", "ASK_DEPTH")
 SERIES = ("symbol", "day_id")
 ORDER = ("event_time", "seq")
-CARRY_CHUNK_NS = 60_000_000_000
+CARRY_CHUNK_NS = 600_000_000_000
 
 
 def depth_events(log: DataFrame, positive_time: bool = True) -> DataFrame:

@@ -40,7 +40,7 @@ from lobspark.operators.quantiles import value_quantiles
 
 FILE = "source_file"
 ROW_CHUNK = 65536
-GAP_CHUNK_NS = 60_000_000_000
+GAP_CHUNK_NS = 600_000_000_000
 MIN_SNAPSHOTS = 1_000_000
 BASIC_COLUMNS = ("bid_px_1", "bid_qty_1", "ask_px_1", "ask_qty_1", "mid_price", "timestamp")
 
