@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lobspark.functions.filenames import OOD_START_DAY, day_file_name, day_id_from_name, is_ood, regime_from_name
+from lobspark.session import materialize
 
 SPLITS = ("TRAIN", "VAL", "TEST")
 
@@ -114,7 +115,8 @@ def day_row_gate(log: DataFrame, book: DataFrame, min_rows: int = 100) -> DataFr
 
 def gate_series(book: DataFrame, min_rows: int = 100) -> DataFrame:
     """Keep the rows of series with more than ``min_rows`` snapshots (a semi-join
-    against the per-series counts)."""
+    against the per-series counts).  ``book`` is read twice, so it should be a written table."""
     counts = book.groupBy("symbol", "day_id").agg(F.count(F.lit(1)).alias("_n")) \
         .filter(F.col("_n") > min_rows).select("symbol", "day_id")
-    return book.join(counts, ["symbol", "day_id"], "left_semi")
+    # written out, so that the planner knows its size: a short list spares a shuffle of the book
+    return book.join(materialize(counts, "kept-series"), ["symbol", "day_id"], "left_semi")

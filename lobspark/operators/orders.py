@@ -146,15 +146,15 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     last_bucket = events.groupBy(*SERIES).agg(_bucket(F.max("pos"), bucket_size).alias("last_bucket"))
 
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
-    w_id = (Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
+    w_id = (Window.partitionBy(*SERIES, "order_id").orderBy("pos")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tracked = events
     if opening is not None:  # an order open by then acts as one submitted before all events
         tracked = events.unionByName(opening.filter("order_id is not null").select(
-            *BOOK_STATE, F.lit(SUBMITTED).alias("event_type"), F.lit(True).alias("valid")), allowMissingColumns=True)
+            *BOOK_STATE, F.lit(0).cast("bigint").alias("pos"), F.lit(SUBMITTED).alias("event_type"), F.lit(True).alias("valid")), allowMissingColumns=True)
     ev = tracked.withColumn("is_sub", is_sub) \
         .withColumn("life", F.sum(F.col("is_sub").cast("int")).over(w_id))
-    w_life = Window.partitionBy(*SERIES, "order_id", "life").orderBy(*ORDER)
+    w_life = Window.partitionBy(*SERIES, "order_id", "life").orderBy("pos")
     upto = w_life.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w_life.rowsBetween(Window.unboundedPreceding, -1)
     q = F.col("quantity")
@@ -179,13 +179,13 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     # an order that was still open.
     open_after = F.when(F.col("is_sub"), F.lit(True)) \
         .otherwise(F.col("is_open") & (F.col("amount") < F.col("remainder")))
-    w_prev = Window.partitionBy(*SERIES, "order_id").orderBy(*ORDER)
+    w_prev = Window.partitionBy(*SERIES, "order_id").orderBy("pos")
     ev = ev.withColumn("_open_after", F.coalesce(open_after, F.lit(False))) \
         .withColumn("reused_id", F.col("is_sub") & F.coalesce(F.lag("_open_after").over(w_prev), F.lit(False)))
 
     tracked = ev
     if opening is not None:
-        ev = ev.filter("pos is not null")
+        ev = ev.filter("pos > 0")
     deltas = ev.filter(F.col("is_sub") | F.col("is_open")).select(
         *SERIES, "seq", "event_time", "pos", "order_id", "event_type",
         F.when(F.col("is_sub"), F.col("is_bid")).otherwise(F.col("order_bid")).alias("is_bid"),
@@ -215,13 +215,13 @@ def _bucket(pos: F.Column, size: int) -> F.Column:
 def closing_book(r: Replay) -> DataFrame:
     """State of every series after its last event: one row per open order with what is left
     of it, and one per level (no ``order_id``) with its volume."""
-    last = lambda value: F.max_by(value, F.struct(*ORDER))
+    last = lambda value: F.max_by(value, "pos")
     left = F.when(F.col("is_sub"), F.col("quantity")).otherwise(F.col("remainder") - F.col("amount"))
     own = lambda submitted, tracked: F.when(F.col("is_sub"), F.col(submitted)).otherwise(F.col(tracked))
     orders = r.tracked.groupBy(*SERIES, "order_id").agg(last(F.struct(
         "_open_after", own("is_bid", "order_bid").alias("is_bid"), own("price", "order_px").alias("price"),
         left.alias("quantity"))).alias("state")).filter("state._open_after")
-    levels = r.levels.groupBy(*SERIES, "side", "price").agg(F.max_by("volume", "pos").alias("quantity")).filter("quantity > 0")
+    levels = r.levels.groupBy(*SERIES, "side", "price").agg(last("volume").alias("quantity")).filter("quantity > 0")
     return orders.select(*SERIES, "order_id", "state.is_bid", "state.price", "state.quantity").unionByName(
         levels.select(*SERIES, (F.col("side") == "BID").alias("is_bid"), "price", "quantity"), allowMissingColumns=True)
 

@@ -156,7 +156,7 @@ def rebuild_day_files(spark: SparkSession, log: DataFrame, written: DataFrame, o
                       min_rows: int = 100) -> DataFrame:
     todo = materialize(datasets.pending_days(log, written).select("day_id", "regime"), "pending-list")
     pending_log = log.join(todo, "day_id", "left_semi")
-    book = materialize(datasets.gate_series(orders.reconstruct_book(pending_log), min_rows), "pending-days")
+    book = datasets.gate_series(materialize(orders.reconstruct_book(pending_log), "pending-days"), min_rows)
     # a day whose listing was lost in a stop is written over, not twice; its folder has the
     # regime of the whole day, by which its file is listed
     files.write_table(book.drop("regime").join(todo, "day_id"), out_dir, partition_by=("regime", "day_id"), mode="overwrite")
@@ -216,7 +216,8 @@ def dataset_from_order_log(spark: SparkSession, data_dir: str, out_dir: str | No
     splits = days.join(assignment.select("day_id", "split"), "day_id", "left") \
         .select("day_id", F.coalesce("split", F.lit("TEST_OOD")).alias("split"))
     split_dir = scratch_path(spark, "splits") if out_dir is None else os.path.join(path, f"splits-{uuid.uuid4().hex[:12]}")
-    files.write_table(rows.join(splits, "day_id"), split_dir, partition_by=("split",))
+    # few splits, and rows in files of even size: no need to shuffle them by split
+    rows.join(splits, "day_id").write.partitionBy("split").parquet(split_dir)
     log.info("splits written to %s", split_dir)
 
     graded = quality.with_score(quality.quality_metrics(rows, by=keys, regime_check=False))
