@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lobspark.operators import orders, scans
+from lobspark.operators import orders
 
 MINUTE_NS = 60_000_000_000
 BAR = [*orders.SERIES, "minute"]
@@ -35,8 +35,9 @@ def price_bars(book: DataFrame) -> DataFrame:
     """First, highest, lowest and last mid of each minute and the deviation of its log
     changes between consecutive snapshots."""
     rows = book.select(*orders.SERIES, _minute("timestamp"), "timestamp", "seq", "mid_price")
-    lagged = scans.lag_in_order(rows, BAR, ["timestamp", "seq"], ["mid_price"],
-                                F.floor(F.col("timestamp") / F.lit(orders.SLICE_NS)))
+    # a bar is short enough for one window, which also deals the rows out for the averages
+    previous = F.lag("mid_price").over(Window.partitionBy(*BAR).orderBy("timestamp", "seq"))
+    lagged = rows.withColumn("prev_mid_price", previous)
     at = F.struct("timestamp", "seq")
     return lagged.groupBy(*BAR).agg(
         F.min_by("mid_price", at).alias("open_mid"), F.max("mid_price").alias("high_mid"),

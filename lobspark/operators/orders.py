@@ -143,7 +143,10 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
         # scan) and the final per-event join; they are written once to the shared
         # checkpoint folder instead of recomputing the numbering for each branch.
         events = write_and_read(events, "replay-events")
-    last_bucket = events.groupBy(*SERIES).agg(_bucket(F.max("pos"), bucket_size).alias("last_bucket"))
+    lengths = events.groupBy(*SERIES).agg(F.max("pos").alias("length"))
+    if materialize:  # one row per series: once written, the planner knows how short it is
+        lengths = write_and_read(lengths, "replay-lengths")
+    last_bucket = lengths.select(*SERIES, _bucket(F.col("length"), bucket_size).alias("last_bucket"))
 
     is_sub = F.col("event_type") == F.lit(SUBMITTED)
     w_id = (Window.partitionBy(*SERIES, "order_id").orderBy("pos")
@@ -201,7 +204,8 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
 
     levels = scans.floored_running_sum(
         deltas, [*SERIES, "side", "price"], ["pos"], "delta", F.floor(F.col("pos") / F.lit(level_chunk)),
-        out="volume", lead_cols=["pos"], lead_prefix="end_")
+        out="volume", lead_cols=["pos"], lead_prefix="end_",
+        chunked=lengths.filter(F.col("length") >= level_chunk).select(*SERIES))
 
     return Replay(events=ev, deltas=deltas, levels=levels, bucket_size=bucket_size, last_bucket=last_bucket,
                   regimes=series_regimes(log), typed=typed, tracked=tracked)

@@ -93,7 +93,8 @@ def latest_before(left: DataFrame, right: DataFrame, keys: Sequence[str], order:
 
 def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                         delta: str, chunk: Column, out: str = "volume",
-                        lead_cols: Sequence[str] = (), lead_prefix: str = "next_") -> DataFrame:
+                        lead_cols: Sequence[str] = (), lead_prefix: str = "next_",
+                        chunked: DataFrame | None = None) -> DataFrame:
     """Running sum of ``delta`` that never goes below zero:
     ``v_k = max(0, v_{k-1} + delta_k)``, ``v_0 = 0``.
 
@@ -102,20 +103,25 @@ def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     shifted by its predecessors' total and minimum, taken from the per-chunk table.
     Adds ``out`` (value after the row) and ``<out>_before``.  ``lead_cols`` are also
     looked up on the next row of the series (``next_<c>``) in the same pass.
+
+    ``chunked`` may list, by some of ``keys``, all series with more than one chunk.  The others
+    need no shift, so only the rows of the listed ones are read again for the per-chunk table.
     """
     df = _with_chunk(df, chunk)
     wo = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
     w = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wprev = wo.rowsBetween(Window.unboundedPreceding, -1)
-    local = df.select("*", F.sum(delta).over(w).alias("_s"),
-                      *[F.lead(c).over(wo).alias(f"{lead_prefix}{c}") for c in lead_cols],
-                      *([F.lead(F.lit(1)).over(wo).isNull().alias("_last")] if lead_cols else []))
-    local = local.select("*", F.min("_s").over(w).alias("_m"), F.min("_s").over(wprev).alias("_mp"))
+    summed = df.select("*", F.sum(delta).over(w).alias("_s"),
+                       *[F.lead(c).over(wo).alias(f"{lead_prefix}{c}") for c in lead_cols],
+                       *([F.lead(F.lit(1)).over(wo).isNull().alias("_last")] if lead_cols else []))
+    local = summed.select("*", F.min("_s").over(w).alias("_m"), F.min("_s").over(wprev).alias("_mp"))
     ordkey = F.struct(*[F.col(o) for o in order])
     chunk_aggs = [F.sum(delta).alias("_tot"), F.min("_s").alias("_cmin")]
     if lead_cols:
         chunk_aggs.append(F.min_by(F.struct(*[F.col(c) for c in lead_cols]), ordkey).alias("_head"))
-    chunks = local.groupBy(*keys, _CHUNK).agg(*chunk_aggs)
+    if chunked is not None:
+        summed = summed.join(chunked, chunked.columns, "left_semi")
+    chunks = summed.groupBy(*keys, _CHUNK).agg(*chunk_aggs)
     wc = Window.partitionBy(*keys).orderBy(_CHUNK)
     wp = wc.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(wp), F.lit(0)))
@@ -124,11 +130,12 @@ def floored_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str]
                            F.least(F.lit(0), F.min(F.col("_off") + F.col("_cmin")).over(wp)).alias("_pmin"),
                            *extra)
     joined = local.join(chunks, on=[*keys, _CHUNK], how="left")
-    s_now = F.col("_off") + F.col("_s")
+    offset, least_before = F.coalesce("_off", F.lit(0)), F.coalesce("_pmin", F.lit(0))
+    s_now = offset + F.col("_s")
     s_prev = s_now - F.col(delta)
     # least() skips nulls, so the first row of a chunk uses the predecessors' minimum.
-    m_now = F.least(F.col("_pmin"), F.col("_off") + F.col("_m"))
-    m_prev = F.least(F.col("_pmin"), F.col("_off") + F.col("_mp"))
+    m_now = F.least(least_before, offset + F.col("_m"))
+    m_prev = F.least(least_before, offset + F.col("_mp"))
     joined = joined.withColumn(out, (s_now - m_now).cast("long")) \
         .withColumn(f"{out}_before", (s_prev - m_prev).cast("long"))
     for c in lead_cols:

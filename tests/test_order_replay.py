@@ -5,8 +5,9 @@ import os
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from lobspark.operators import orders
+from lobspark.operators import flow, orders, scans
 from tests.sequential_model import replay_log
 
 LOG_SCHEMA = ("seq long, symbol string, day_id long, regime string, event_time long, "
@@ -184,3 +185,34 @@ def test_replay_shuffles_positions_instead_of_times(spark):
 def test_time_slices_hold_many_events():
     # an event a second: slices of a second would make one row each in the table of slices
     assert orders.SLICE_NS >= 100 * 10 ** 9
+
+
+def test_only_series_of_several_chunks_are_stitched(spark):
+    # made-up changes: "long" has 40 of them in chunks of 7, "short" has 6 in one chunk
+    changes = {"long": [(i * 37) % 11 - 5 for i in range(40)], "short": [3, -5, 4, -1, -9, 2]}
+    rows = [(name, i, change) for name, all_of in changes.items() for i, change in enumerate(all_of)]
+    got = scans.floored_running_sum(
+        spark.createDataFrame(rows, "series string, pos long, delta long"), ["series"], ["pos"], "delta",
+        F.floor(F.col("pos") / 7), lead_cols=["pos"], chunked=spark.createDataFrame([("long",)], "series string"))
+    found = {(r["series"], r["pos"]): (r["volume_before"], r["volume"], r["next_pos"]) for r in got.collect()}
+    assert len(found) == len(rows)
+    for name, all_of in changes.items():
+        volume = 0
+        for i, change in enumerate(all_of):
+            before, volume = volume, max(0, volume + change)
+            assert found[name, i] == (before, volume, i + 1 if i + 1 < len(all_of) else None)
+
+
+@pytest.mark.parametrize("level_chunk", [5, 90])
+def test_chunks_of_levels_do_not_change_result(spark, small_dir, level_chunk):
+    log = spark.read.parquet(os.path.join(small_dir, "order_log.parquet"))
+    whole, cut = orders.top_of_book(log), orders.top_of_book(log, level_chunk=level_chunk)
+    assert sorted(map(str, cut.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_price_bars_shuffle_the_book_once(spark):
+    book = spark.createDataFrame([("S", 1, 10 ** 9, 1, 5.0), ("S", 1, 2 * 10 ** 9, 2, 6.0), ("S", 1, 61 * 10 ** 9, 3, 4.0)],
+                                 "symbol string, day_id long, timestamp long, seq long, mid_price double")
+    bars = flow.price_bars(book)
+    assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r["minute"], r["open_mid"], r["close_mid"]) for r in bars.orderBy("minute").collect()] == [(0, 5.0, 6.0), (1, 4.0, 4.0)]
