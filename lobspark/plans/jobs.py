@@ -104,11 +104,13 @@ def series_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol-day of the rebuilt book: snapshots, time span, level-5 coverage, mean
     spread in bps, annualised volatility of consecutive mid log returns and crossed
     books."""
-    book = orders.reconstruct_book(_log(spark, data_dir))
     keys = ["symbol", "day_id"]
+    # written once: the summary and both sides of the lag come from one replay
+    book = materialize(orders.reconstruct_book(_log(spark, data_dir)).select(
+        *keys, "seq", "timestamp", "bid_px_1", "ask_px_1", "bid_px_5", "ask_px_5", "mid_price"), "series-book")
     lagged = scans.lag_in_order(book.select(*keys, "seq", "timestamp", "mid_price"), keys,
                                 ["timestamp", "seq"], ["mid_price"],
-                                F.floor(F.col("timestamp") / F.lit(60_000_000_000)))
+                                F.floor(F.col("timestamp") / F.lit(orders.SLICE_NS)))
     rets = lagged.filter(positive("prev_mid_price") & positive("mid_price")).select(
         *keys, (F.log("mid_price") - F.log("prev_mid_price")).alias("r"))
     vol = rets.groupBy(*keys).agg(

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lobspark.operators import flow, orders, scans
+from lobspark.plans import jobs
 from tests.sequential_model import replay_log
 
 LOG_SCHEMA = ("seq long, symbol string, day_id long, regime string, event_time long, "
@@ -216,3 +217,8 @@ def test_price_bars_shuffle_the_book_once(spark):
     bars = flow.price_bars(book)
     assert bars._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r["minute"], r["open_mid"], r["close_mid"]) for r in bars.orderBy("minute").collect()] == [(0, 5.0, 6.0), (1, 4.0, 4.0)]
+
+
+def test_series_summary_reads_one_written_replay(spark, small_dir):
+    summary = jobs.series_book_summary(spark, small_dir)
+    assert summary.inputFiles() and all("series-book" in path for path in summary.inputFiles())
