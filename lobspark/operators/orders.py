@@ -106,12 +106,11 @@ def quarantined_orders(log: DataFrame) -> DataFrame:
 class Replay:
     """Intermediate tables of one order-log replay."""
 
-    events: DataFrame      # valid events, one per seq, with their position in the series
+    events: DataFrame      # valid events, one per seq, with their position in the series and its regime
     deltas: DataFrame      # one row per event that moves the book, with its flags
     levels: DataFrame      # level volume after every delta
     bucket_size: int       # events per bucket of positions
     last_bucket: DataFrame  # (symbol, day_id, last_bucket)
-    regimes: DataFrame     # (symbol, day_id, regime)
     typed: DataFrame       # all order events, one per seq, typed and flagged
     tracked: DataFrame     # events, and before them the open orders that the replay began with
 
@@ -137,7 +136,8 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
     """
     typed = _typed(order_events(log))
     valid = typed.filter(F.col("valid"))
-    events = scans.rank_in_series(valid, SERIES, "event_time", "seq", slice_ns, out="pos", dedup=True)
+    events = scans.rank_in_series(valid, SERIES, "event_time", "seq", slice_ns, out="pos", dedup=True,
+                                  facts=series_regimes(log))
     if materialize:
         # The numbered events feed both the order windows (and through them the level
         # scan) and the final per-event join; they are written once to the shared
@@ -208,7 +208,7 @@ def replay(log: DataFrame, slice_ns: int = SLICE_NS, bucket_size: int = BUCKET_S
         chunked=lengths.filter(F.col("length") >= level_chunk).select(*SERIES))
 
     return Replay(events=ev, deltas=deltas, levels=levels, bucket_size=bucket_size, last_bucket=last_bucket,
-                  regimes=series_regimes(log), typed=typed, tracked=tracked)
+                  typed=typed, tracked=tracked)
 
 
 def _bucket(pos: F.Column, size: int) -> F.Column:
@@ -321,9 +321,9 @@ def top_from_replay(r: Replay, depth: int = LEVELS) -> DataFrame:
     def live(c: F.Column) -> F.Column:
         return (c["from"] <= F.col("pos")) & (c["until"].isNull() | (F.col("pos") < c["until"]))
 
-    ev = r.events.select(*SERIES, _bucket(F.col("pos"), r.bucket_size).alias("b"), "pos", "seq", "event_time")
+    ev = r.events.select(*SERIES, _bucket(F.col("pos"), r.bucket_size).alias("b"), "pos", "seq", "event_time", "regime")
     top = ev.join(per_bucket, [*SERIES, "b"], "left").select(
-        *SERIES, "seq", "event_time",
+        *SERIES, "regime", "seq", "event_time",
         F.slice(F.filter(F.col("_bids"), live), 1, depth).alias("_tb"),
         F.slice(F.filter(F.col("_asks"), live), 1, depth).alias("_ta"))
     levels = []
@@ -332,9 +332,9 @@ def top_from_replay(r: Replay, depth: int = LEVELS) -> DataFrame:
             lvl = F.get(F.col(arr), i)
             levels.append(F.coalesce(F.abs(lvl["k"]), F.lit(0.0)).alias(f"{name}_px_{i + 1}"))
             levels.append(F.coalesce(lvl["volume"], F.lit(0)).cast("long").alias(f"{name}_qty_{i + 1}"))
-    top = top.select(*SERIES, "seq", "event_time", *levels).join(r.regimes, on=list(SERIES), how="left")
-    return top.select(*SERIES, "regime", "seq", F.col("event_time").alias("timestamp"),
-                      *BOOK_COLUMNS[5:-1], guarded_mid().alias("mid_price"))
+    # the regime came with the events: the wide book is not joined, so never shuffled, again
+    top = top.select(*SERIES, "regime", "seq", F.col("event_time").alias("timestamp"), *levels)
+    return top.select(*BOOK_COLUMNS[:-1], guarded_mid().alias("mid_price"))
 
 
 def two_sided(book: DataFrame) -> DataFrame:

@@ -156,12 +156,16 @@ def _drop_adjacent_copies(df: DataFrame, w: Window, tie_col: str) -> DataFrame:
 
 
 def rank_in_series(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: str,
-                   slice_width: int, out: str = "rank", dedup: bool = False) -> DataFrame:
+                   slice_width: int, out: str = "rank", dedup: bool = False,
+                   facts: DataFrame | None = None) -> DataFrame:
     """1-based position of each row in its series ordered by (time, tie).
 
     Rows are numbered inside (series, time slice); the slice offsets are running
     sums over the per-slice counts.  With ``dedup``, repeated ``tie_col`` values
     (exact copies) count once.
+
+    ``facts`` may hold one row per series.  Its other columns are added by way of the slice
+    offsets, so the rows are not shuffled once more to meet them.
     """
     sl = F.floor(F.col(time_col) / F.lit(slice_width))
     df = _with_chunk(df, sl)
@@ -172,5 +176,7 @@ def rank_in_series(df: DataFrame, keys: Sequence[str], time_col: str, tie_col: s
     counts = numbered.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     wp = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_base", F.coalesce(F.sum("_n").over(wp), F.lit(0)))
-    joined = numbered.join(counts.select(*keys, _CHUNK, "_base"), on=[*keys, _CHUNK], how="left")
+    if facts is not None:
+        counts = counts.join(facts, on=list(keys), how="left")
+    joined = numbered.join(counts.drop("_n"), on=[*keys, _CHUNK], how="left")
     return joined.withColumn(out, (F.col("_base") + F.col("_rn")).cast("long")).drop("_rn", "_base", _CHUNK)

@@ -183,6 +183,18 @@ def test_replay_shuffles_positions_instead_of_times(spark):
     assert [(r["from"], r["until"]) for r in levels] == [(i, i + 1 if i < 39 else None) for i in range(1, 40)]
 
 
+def test_finished_book_is_not_shuffled_for_its_regime(spark, small_dir):
+    # as with so many series that no list of them is broadcast
+    log = spark.read.parquet(os.path.join(small_dir, "order_log.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = orders.top_of_book(log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "_bids" in plan.split("Exchange")[0]  # levels are picked after the last shuffle
+
+
 def test_time_slices_hold_many_events():
     # an event a second: slices of a second would make one row each in the table of slices
     assert orders.SLICE_NS >= 100 * 10 ** 9
