@@ -74,10 +74,10 @@ def materialize(df, job: str):
     and return a DataFrame reading it back.
 
     This cuts the lineage like a reliable checkpoint, but in one job (a reliable RDD
-    checkpoint computes its input twice), with columnar compression, and with file
+    checkpoint computes its input twice), with close columnar compression, and with file
     sizes the adaptive planner can use.  The folder belongs to this run.
     """
     spark = df.sparkSession
     path = scratch_path(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

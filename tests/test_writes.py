@@ -4,12 +4,14 @@ import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lobspark.functions.filenames import day_file_name
 from lobspark.operators import datasets
 from lobspark.plans import jobs
+from lobspark.session import materialize
 
 
 @pytest.fixture()
@@ -102,3 +104,11 @@ def test_training_splits_of_held_out_days_only(spark, scratch):
     stored.withColumn("source_file", F.lit("sim_day_20001_STANDARD.parquet")).write.parquet(
         os.path.join(scratch, "book_snapshots.parquet"))
     assert jobs.assemble_training_splits(spark, scratch, os.path.join(scratch, "out")).collect() == []
+
+
+def test_working_tables_are_closely_compressed(spark):
+    table = materialize(spark.range(100), "numbers")
+    assert sorted(r["id"] for r in table.collect()) == list(range(100))
+    for path in table.inputFiles():
+        written = pq.ParquetFile(path.removeprefix("file://")).metadata
+        assert all(written.row_group(i).column(0).compression == "ZSTD" for i in range(written.num_row_groups))
