@@ -2,16 +2,22 @@
 
 Words and pairs of words are counted over all training texts, every pair included.  Counts
 are discounted by Good-Turing, and what a context saves goes to its other words in proportion
-to their own probability, so each context sums to 1.  All tables stay distributed: texts are
-scored by a join of their distinct words and pairs with the model.
+to their own probability, so each context sums to 1.
+
+Texts are kept in blocks, each with a list of its distinct words.  A block asks for the count
+of each of its distinct words and pairs once, however many of its texts hold them: its sorted
+keys go to buckets by key, where the counts of all blocks are added up, and the totals come
+back in the order of the keys.  Backoff weights are found in the same way.  So the keys, by far
+the largest part, are shuffled once, and no task holds more than one block or one bucket.
 
 The tables name a word by its 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -19,13 +25,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lobspark.llm.columns import read, whole_text
-from lobspark.session import materialize
+from lobspark.session import materialize, materialize_by
 
 # Good-Turing discounts apply to counts up to this; larger ones are reliable.
 MAX_DISCOUNTED = 5
+# Bytes of text in a block, and tokens of the corpus for each bucket of keys; results do not
+# depend on them.
+BLOCK_BYTES = 1 << 23
+BUCKET_TOKENS = 1 << 20
+WORDS, PAIRS, BACKOFFS = range(3)
 
 
 def word_keys(words: pa.Array) -> np.ndarray:
@@ -49,132 +60,253 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, places, np.r_[0, ends[:-1] + np.arange(1, len(ends))]
 
 
-def pair_codes(places: np.ndarray, size: int) -> np.ndarray:
-    """One number for each token and the one before it, both places among ``size`` words."""
-    return np.r_[size - 1, places[:-1]] * size + places
+def pack(values: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed with their equal bytes side by side."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            distinct, places, _ = tokens(batch["text"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct), pa.array(np.bincount(places, minlength=len(distinct)))], ["word", "n"])
+def unpack(data: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    raw = pa.input_stream(data.as_buffer(), compression="zstd").read()
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            distinct, places, _ = tokens(batch["text"])
-            found, n = np.unique(pair_codes(places, len(distinct)), return_counts=True)
-            before, word = np.divmod(found, len(distinct))
+def make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each few megabytes of texts; other columns become lists."""
+    for whole in batches:
+        part = np.cumsum(pc.binary_length(whole["text"]).to_numpy().astype(np.int64)) // BLOCK_BYTES
+        cuts = [*np.flatnonzero(np.diff(part, prepend=-1)), len(whole)]
+        for batch in (whole.slice(a, b - a) for a, b in zip(cuts, cuts[1:])):
+            distinct, places, starts = tokens(batch["text"])
+            kept = [name for name in batch.schema.names if name not in ("text", "block")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct[before]), pa.array(distinct[word]), pa.array(n)], ["before", "word", "n"])
+                [*(pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), batch[name]) for name in kept),
+                 batch["block"][:1], pa.array([len(places)]),
+                 *(pa.array([pack(values)], pa.binary()) for values in (distinct, places, starts))],
+                [*kept, "block", "n_tokens", "words", "places", "starts"])
+
+
+class Block:
+    """The tokens of a block with its distinct words and pairs, each in the order of its keys."""
+
+    def __init__(self, row: pa.RecordBatch | pa.Table, at: int = 0):
+        words, places, self.starts = (unpack(row[name][at]) for name in ("words", "places", "starts"))
+        self.sizes = np.diff(np.r_[self.starts, len(places)])
+        self.training = np.repeat(row["_training"][at].values.to_numpy(zero_copy_only=False), self.sizes)
+        order = np.argsort(words.view(np.uint64))
+        self.words = words.view(np.uint64)[order]
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        self.word = rank[places]
+        self.before = np.r_[rank[-1], self.word[:-1]]
+
+        codes, pair = np.unique(self.before * len(order) + self.word, return_inverse=True)
+        before, word = np.divmod(codes, len(order))
+        keys = ((self.words[before] << np.uint64(1)) | (self.words[before] >> np.uint64(63))) ^ self.words[word]
+        order = np.argsort(keys)
+        self.pairs, self.pair_before, self.pair_word = keys[order], before[order], word[order]
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        self.pair = rank[pair]
+
+
+def ask(block: pa.Scalar, kind: int, keys: np.ndarray, buckets: int, *values: np.ndarray) -> pa.Table:
+    """What a block sends to the buckets: a slice of its sorted keys and their values to each."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    used = np.flatnonzero(np.diff(edges))
+    cut = lambda column: pa.array([pack(column[edges[b]:edges[b + 1]]) for b in used], pa.binary())
+    steps = lambda b: np.diff(keys[edges[b]:edges[b + 1]], prepend=np.uint64(0))
+    return pa.table({
+        "block": pa.array([block.as_py()] * len(used), pa.int64()), "kind": pa.array([kind] * len(used), pa.int32()),
+        "bucket": pa.array(used, pa.int32()), "keys": pa.array([pack(steps(b)) for b in used], pa.binary()),
+        **{f"value{i}": cut(column) for i, column in enumerate(values)}})
+
+
+def ask_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(len(batch)):
+            block = Block(batch, at)
+            for kind, keys, places in ((WORDS, block.words, block.word), (PAIRS, block.pairs, block.pair)):
+                n = np.bincount(places[block.training], minlength=len(keys))
+                yield from ask(batch["block"][at], kind, keys, buckets, n).to_batches()
 
 
-def discounts(counts: DataFrame) -> dict[int, float]:
-    """Good-Turing discount per count, from how many entries have each count.  Where the
-    next count is too rare to give a ratio below 1, a hundredth is taken off."""
-    having = {r["n"]: r["entries"] for r in counts.filter(F.col("n") <= MAX_DISCOUNTED + 1)
-              .groupBy("n").agg(F.count("*").alias("entries")).collect()}
-    ratio = {n: (n + 1) * having.get(n + 1, 0) / (n * entries) for n, entries in having.items()}
-    return {n: r if 0.1 < r < 1 else 0.99 for n, r in ratio.items() if n <= MAX_DISCOUNTED}
+def gather(asked: pa.Table, *kinds: type) -> tuple[np.ndarray, ...]:
+    """Of all keys sent to a bucket: where each block's begin, which of them are the first of
+    their kind, the place of each among the distinct ones, and the sums of their values."""
+    keys = [np.cumsum(unpack(data, np.uint64), dtype=np.uint64) for data in asked["keys"]]
+    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = [np.bincount(place, np.concatenate([unpack(data, kind) for data in asked[f"value{i}"]]))
+            for i, kind in enumerate(kinds)]
+    return np.cumsum([len(k) for k in keys])[:-1], first, place, *sums
 
 
-def discounted(n: Column, discount: dict[int, float]) -> Column:
-    """A count less its Good-Turing discount."""
-    factor = F.lit(1.0)
-    for count, d in discount.items():
-        factor = F.when(n == count, d).otherwise(factor)
-    return n * factor
+def answer(asked: pa.Table, values: np.ndarray, cuts: np.ndarray) -> pa.Table:
+    return asked.select(["block", "kind", "bucket"]).append_column(
+        "answer", pa.array([pack(part) for part in np.split(values, cuts)], pa.binary()))
 
 
-@dataclass
-class Model:
-    """``words`` (``word``, ``n``, ``p``), ``pairs`` (``before``, ``word``, ``p_word``, ``p``)
-    and ``contexts`` (``before``, ``backoff``).  ``unseen`` is the probability of all words
-    that training never saw."""
+def answer_counts(asked: pa.Table) -> pa.Table:
+    """The total of every key, doubled; one more for the block that is to list the key.  The
+    first row also has how many keys there are, their sum, and how many have each low total."""
+    cuts, first, place, total = gather(asked, np.int64)
+    total = total.astype(np.int64)
+    lists = np.zeros(len(place), np.int64)
+    lists[first] = total > 0
+    low = np.bincount(total[total <= MAX_DISCOUNTED + 1], minlength=MAX_DISCOUNTED + 2)
+    facts = [[np.count_nonzero(total), total.sum(), *low[1:]], *[None] * (len(asked) - 1)]
+    return answer(asked, 2 * total[place] + lists, cuts).append_column("facts", pa.array(facts, pa.list_(pa.int64())))
 
-    words: DataFrame
-    pairs: DataFrame
-    contexts: DataFrame
-    n_tokens: int
-    n_words: int
-    unseen: float
 
+def answer_backoffs(asked: pa.Table) -> pa.Table:
+    """What a context leaves to words that never followed it, over their own probability."""
+    cuts, _, place, given, own = gather(asked, np.float64, np.float64)
+    return answer(asked, ((1 - given) / np.maximum(1 - own, 1e-12))[place], cuts)
 
-def train(texts: DataFrame) -> Model:
-    """Fit the model on the column ``text`` of all rows."""
-    texts = texts.select(whole_text().alias("text"))
-    counts = materialize(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "lm-words")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    n = max(total["tokens"], 1)
-    words = counts.withColumn("p", discounted(F.col("n"), discounts(counts)) / n)
-    seen = words.agg(F.sum("p")).first()[0] or 0.0
 
-    counted = materialize(texts.mapInArrow(count_pairs, "before long, word long, n long").groupBy("before", "word").agg(
-        F.sum("n").alias("n")), "lm-pairs")
-    # one more occurrence of each context than was seen: its other words never get nothing
-    pairs = materialize(
-        counted.select("before", "word", discounted(F.col("n"), discounts(counted)).alias("pair_n"))
-        .join(words.select("word", F.col("p").alias("p_word")), "word")
-        .join(words.select(F.col("word").alias("before"), (F.col("n") + 1).alias("context_n")), "before")
-        .select("before", "word", "p_word", (F.col("pair_n") / F.col("context_n")).alias("p")), "lm-model")
-    contexts = materialize(pairs.groupBy("before").agg(
-        ((1 - F.sum("p")) / F.greatest(1 - F.sum("p_word"), F.lit(1e-12))).alias("backoff")), "lm-contexts")
-    return Model(words, pairs, contexts, total["tokens"], total["types"], max(1.0 - seen, 0.5 / n))
+def discounts(having: list[int]) -> list[float]:
+    """Good-Turing discount of each count from 0, given how many entries have each count from 1.
+    Where the next count is too rare to give a ratio below 1, a hundredth is taken off."""
+    ratio = [(n + 1) * having[n] / (n * having[n - 1]) if having[n - 1] else 0 for n in range(1, MAX_DISCOUNTED + 1)]
+    return [1.0, *(r if 0.1 < r < 1 else 0.99 for r in ratio)]
 
 
-def base_share(n: Column, model: Model) -> Column:
-    """Smoothed share of a word with count ``n``, before its logarithm is taken."""
-    return (n + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1))
+def discounted(n: np.ndarray, discount: list[float]) -> np.ndarray:
+    """Counts less their Good-Turing discounts."""
+    return n * np.r_[discount, 1.0][np.minimum(n, MAX_DISCOUNTED + 1)]
 
 
-def pair_term(before: Column, word: Column) -> Column:
-    """Key of a pair: the first word's bits turned by one, then mixed with the second's."""
-    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+@dataclass
+class Facts:
+    """Numbers of the whole model.  ``unseen`` is the probability of all words that training
+    never saw."""
 
+    n_tokens: int
+    n_words: int
+    unseen: float
+    word_discounts: list[float]
+    pair_discounts: list[float]
+
+
+class Counted(Block):
+    """A block with the totals of its words and pairs and, if known, the backoff weights."""
+
+    def __init__(self, row: pa.Table, answers: pa.Table, facts: Facts):
+        super().__init__(row)
+        answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
+        of_kind = lambda kind, number: np.concatenate([np.empty(0, number), *(
+            unpack(data, number) for data in answers.filter(pc.field("kind") == kind)["answer"])])
+        n, self.lists_word = np.divmod(of_kind(WORDS, np.int64), 2)
+        self.n_pair, self.lists_pair = np.divmod(of_kind(PAIRS, np.int64), 2)
+        self.n_word, self.known = n, n > 0
+        self.p_word = np.where(self.known, discounted(n, facts.word_discounts) / max(facts.n_tokens, 1), facts.unseen)
+        # one more occurrence of each context than was seen: its other words never get nothing
+        self.p_pair = discounted(self.n_pair, facts.pair_discounts) / (n[self.pair_before] + 1)
+        self.backoff = np.ones(len(n))
+        weights = of_kind(BACKOFFS, np.float64)
+        if len(weights):
+            self.backoff[self.known] = weights
+
+
+def ask_backoffs(row: pa.Table, answers: pa.Table, facts: Facts, buckets: int) -> pa.Table:
+    block = Counted(row, answers, facts)
+    listed = block.lists_pair == 1
+    before, size = block.pair_before[listed], len(block.words)
+    given = np.bincount(before, block.p_pair[listed], size)
+    own = np.bincount(before, block.p_word[block.pair_word[listed]], size)
+    return ask(row["block"][0], BACKOFFS, block.words[block.known], buckets, given[block.known], own[block.known])
+
+
+def list_words(row: pa.Table, answers: pa.Table, facts: Facts) -> pa.Table:
+    block = Counted(row, answers, facts)
+    listed = block.lists_word == 1
+    return pa.table({"word": block.words.view(np.int64)[listed], "n": block.n_word[listed], "p": block.p_word[listed],
+                     "backoff": block.backoff[listed]})
+
+
+def list_pairs(row: pa.Table, answers: pa.Table, facts: Facts) -> pa.Table:
+    block = Counted(row, answers, facts)
+    listed, words = block.lists_pair == 1, block.words.view(np.int64)
+    before, word = block.pair_before[listed], block.pair_word[listed]
+    return pa.table({"before": words[before], "word": words[word], "p_word": block.p_word[word], "p": block.p_pair[listed]})
+
+
+def score_block(row: pa.Table, answers: pa.Table, facts: Facts, keep: tuple[str, ...]) -> pa.Table:
+    """A pair that training saw counts with its own probability, any other with that of its
+    word times the backoff weight of the word before."""
+    block = Counted(row, answers, facts)
+    base = np.log10((block.n_word + 0.5) / (facts.n_tokens + 0.5 * (facts.n_words + 1)))
+    p = np.where(block.n_pair > 0, block.p_pair, block.p_word[block.pair_word] * block.backoff[block.pair_before])
+    of_text = lambda values: np.add.reduceat(values, block.starts)
+    return pa.table({
+        **{name: row[name].combine_chunks().flatten() for name in keep}, "n_tokens": block.sizes,
+        "n_known": of_text(block.known[block.word].astype(np.int64)), "base_score": of_text(base[block.word]),
+        "score": of_text(np.log10(p)[block.pair])})
 
-def term_scores(model: Model) -> DataFrame:
-    """What each ``term``, a word or a pair, adds to the score of a text per occurrence.
 
-    A word stands once as a word and once as a context, so it brings its own probability and
-    its backoff weight.  A pair that training saw replaces both by its own probability.
-    """
-    backoff = model.contexts.select("before", F.log10("backoff").alias("alpha"))
-    words = model.words.join(backoff.withColumnRenamed("before", "word"), "word").select(
-        F.col("word").alias("term"), F.lit(1).alias("known"), F.log10(base_share(F.col("n"), model)).alias("base"),
-        (F.log10("p") + F.col("alpha")).alias("gain"))
-    pairs = model.pairs.join(backoff, "before").select(
-        pair_term(F.col("before"), F.col("word")).alias("term"), F.lit(0).alias("known"), F.lit(0.0).alias("base"),
-        (F.log10("p") - F.log10("p_word") - F.col("alpha")).alias("gain"))
-    return words.union(pairs)
-
-
-def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and pairs of each text with the ``times`` they occur.  The closing
-    token, which every text has once, carries the text's other columns and its length."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        distinct, places, starts = tokens(batch["text"])
-        size = np.diff(np.r_[starts, len(places)])
-        text = np.repeat(np.arange(len(starts)), size)
-        keys = distinct.view(np.uint64)[places]
-        before = np.r_[keys[-1], keys[:-1]]
-        pairs = ((before << np.uint64(1)) | (before >> np.uint64(63))) ^ keys
-        for terms in (keys, pairs):
-            order = np.lexsort((terms, text))
-            of_text, term = text[order], terms[order].view(np.int64)
-            first = np.flatnonzero(np.r_[True, (of_text[1:] != of_text[:-1]) | (term[1:] != term[:-1])])
-            times, of_text, term = np.diff(np.r_[first, len(term)]), of_text[first], term[first]
-            holder = pa.array(of_text, mask=(term != EDGE) | (terms is pairs))
-            kept = [name for name in batch.schema.names if name not in ("text", "row")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[name].take(holder) for name in kept), batch["row"].take(pa.array(of_text)),
-                 pa.array(size).take(holder), pa.array(term), pa.array(times)],
-                [*kept, "row", "n_tokens", "term", "times"])
+@dataclass
+class Model:
+    """The tables ``words`` (``word``, ``n``, ``p``), ``pairs`` (``before``, ``word``, ``p_word``,
+    ``p``) and ``contexts`` (``before``, ``backoff``) of a model, listed when they are read, and
+    the blocks that it was made of, with the ``answers`` they got."""
+
+    blocks: DataFrame
+    answers: DataFrame
+    facts: Facts
+
+    def per_block(self, work: Callable[..., pa.Table], schema: StructType | str, *more: object) -> DataFrame:
+        """The rows that ``work`` makes of each block and its answers."""
+        facts = self.facts
+        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(
+            lambda row, answers: work(row, answers, facts, *more), schema)
+
+    @property
+    def unseen(self) -> float:
+        return self.facts.unseen
+
+    @cached_property
+    def words(self) -> DataFrame:
+        return self.per_block(list_words, "word long, n long, p double, backoff double")
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return self.per_block(list_pairs, "before long, word long, p_word double, p double")
+
+    @cached_property
+    def contexts(self) -> DataFrame:
+        return self.words.select(F.col("word").alias("before"), "backoff")
+
+
+ASKED = "block long, kind int, bucket int, keys binary, value0 binary"
+ANSWER = "block long, kind int, bucket int, answer binary"
+
+
+def train(texts: DataFrame, is_training: Column | None = None, *keep: str) -> Model:
+    """Fit the model on the column ``text`` of all rows, or of those where ``is_training``
+    holds.  The blocks have all rows, with their columns ``keep``."""
+    chosen = F.lit(True) if is_training is None else F.coalesce(is_training, F.lit(False))
+    rows = texts.select(*keep, chosen.alias("_training"), F.monotonically_increasing_id().alias("block"),
+                        whole_text().alias("text"))
+    lists = [StructField(f.name, ArrayType(f.dataType)) for f in rows.schema.fields[:-2]]
+    blocks = materialize_by(rows.mapInArrow(make_blocks, StructType([*lists, *StructType.fromDDL(
+        "block long, n_tokens long, words binary, places binary, starts binary").fields])), "block", "lm-blocks")
+    buckets = 1 + (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // BUCKET_TOKENS
+
+    counts = materialize(blocks.mapInArrow(partial(ask_counts, buckets=buckets), ASKED).groupBy("kind", "bucket")
+                         .applyInArrow(answer_counts, f"{ANSWER}, facts array<long>"), "lm-counts")
+    found = {r["kind"]: [*r][1:] for r in counts.filter("facts is not null").groupBy("kind").agg(
+        *(F.sum(F.get("facts", F.lit(i))) for i in range(MAX_DISCOUNTED + 3))).collect()}
+    (n_words, n_tokens, *having), (_, _, *pairs_having) = (
+        found.get(kind, [0] * (MAX_DISCOUNTED + 3)) for kind in (WORDS, PAIRS))
+    discount = discounts(having)
+    saved = sum((1 - d) * n * entries for n, (d, entries) in enumerate(zip(discount[1:], having), 1))
+    n = max(n_tokens, 1)
+    facts = Facts(n_tokens, n_words, max(saved / n if n_tokens else 1.0, 0.5 / n), discount, discounts(pairs_having))
+
+    counts = counts.drop("facts")
+    backoffs = materialize(Model(blocks, counts, facts).per_block(ask_backoffs, f"{ASKED}, value1 binary", buckets)
+                           .groupBy("bucket").applyInArrow(answer_backoffs, ANSWER), "lm-backoffs")
+    return Model(blocks, counts.union(backoffs), facts)
 
 
 def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
@@ -184,19 +316,11 @@ def score_texts(docs: DataFrame, is_training: Column, *keep: str) -> DataFrame:
     A null or empty text is its closing token alone.  Repeated rows count as often as they
     occur and score alike.  Without training texts every token is unseen.
     """
-    model = train(docs.filter(is_training))
-    rows = docs.select(*keep, F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    schema = StructType([*rows.select(*keep).schema.fields, *StructType.fromDDL(
-        "row long, n_tokens long, term long, times long").fields])
-    total = lambda value: F.coalesce(F.sum(F.col("times") * F.col(value)), F.lit(0))
-    sums = rows.mapInArrow(list_terms, schema).join(term_scores(model), "term", "left").groupBy("row").agg(
-        *(F.max(name).alias(name) for name in keep), F.sum("n_tokens").alias("n_tokens"),
-        total("known").alias("n_known"), total("base").alias("base"), total("gain").alias("gain"))
-    unknown = F.col("n_tokens") - F.col("n_known")
-    return sums.select(
-        *keep, "n_tokens", "n_known", (F.col("base") + unknown * F.log10(base_share(F.lit(0), model))).alias("base_score"),
-        (F.col("gain") + unknown * F.log10(F.lit(model.unseen))).alias("score"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"))
+    model = train(docs, is_training, *keep)
+    schema = StructType([*docs.select(*keep).schema.fields, *StructType.fromDDL(
+        "n_tokens long, n_known long, base_score double, score double").fields])
+    return model.per_block(score_block, schema, keep).withColumn(
+        "train_tokens", F.lit(model.facts.n_tokens).cast("long"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

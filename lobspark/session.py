@@ -81,3 +81,18 @@ def materialize(df, job: str):
     path = scratch_path(spark, job)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_by(df, key: str, job: str):
+    """Like ``materialize``, for few rows of many megabytes: the files are bucketed by ``key``,
+    so that later joins and groups by it leave these rows where they are."""
+    spark = df.sparkSession
+    path = scratch_path(spark, job)
+    table = os.path.basename(path).replace("-", "_")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # pages are measured at every row, not first after a hundred
+    (df.write.option("compression", "zstd").option("parquet.page.size.row.check.min", 1)
+     .option("parquet.page.size.row.check.max", 1).bucketBy(n, key).option("path", path).saveAsTable(table))
+    bucketed = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry: the files stay, as the table has a path of its own
+    return bucketed
