@@ -56,9 +56,9 @@ ORDER_EVENT_COLUMNS = ["seq", "symbol", "day_id", "event_time", "event_type", "o
 
 # Tuning knobs of the replay; results do not depend on them.
 SLICE_NS = 600_000_000_000        # time slice used to number events without a series-wide window
-BUCKET_SIZE = 16                  # events per top-of-book bucket
+BUCKET_SIZE = 64                  # events per top-of-book bucket
 BLOCK = 16                        # blocks of buckets hold 1, 16, 256, ... buckets
-BLOCK_RANKS = 5                   # the largest block holds 65,536 buckets, a million events
+BLOCK_RANKS = 5                   # the largest block holds 65,536 buckets, 4 million events
 LEVEL_CHUNK = 1 << 18             # events of a series per chunk of the per-level running sums
 
 

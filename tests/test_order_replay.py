@@ -234,3 +234,18 @@ def test_price_bars_shuffle_the_book_once(spark):
 def test_series_summary_reads_one_written_replay(spark, small_dir):
     summary = jobs.series_book_summary(spark, small_dir)
     assert summary.inputFiles() and all("series-book" in path for path in summary.inputFiles())
+
+
+def test_short_lived_orders_are_candidates_where_they_begin_and_end(spark):
+    """Orders that rest for 40 events each: their levels need no rows for whole buckets between."""
+    n = F.col("id")
+    order = F.floor(n / 80) * 40 + n % 40
+    submits = n % 80 < 40
+    log = spark.range(1600).select(
+        n.alias("seq"), F.lit("S").alias("symbol"), F.lit(1).cast("long").alias("day_id"), F.lit(None).cast("string").alias("regime"),
+        (n * 1000).alias("event_time"), F.when(submits, "ORDER_SUBMITTED").otherwise("ORDER_CANCELLED").alias("event_type"),
+        order.alias("order_id"), F.when(submits, "BID").alias("side"),
+        F.when(submits, (order + 100).cast("string")).alias("limit_price"), F.when(submits, F.lit(5).cast("long")).alias("quantity"))
+    r = orders.replay(log)
+    assert r.levels.filter("volume > 0").count() == 800
+    assert orders.whole_blocks(orders._intervals(r)).count() == 0
